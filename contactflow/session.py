@@ -52,3 +52,28 @@ def run_dir(spark: SparkSession, label: str) -> str:
     """A new folder path below the shared folder, unique to one run of one job."""
     base = shared_dir(spark)
     return os.path.join(base, f"{label}-{uuid.uuid4().hex[:12]}")
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make this package importable in Python workers (once per SparkContext).
+
+    Jobs that run Python inside tasks (workbook codecs, grouped Arrow functions) call this;
+    when the package is already installed on the executors the shipped copy is harmless."""
+    import zipfile
+
+    import contactflow
+
+    sc = spark.sparkContext
+    if getattr(sc, "_contactflow_shipped", False):
+        return
+    pkg_dir = os.path.dirname(os.path.abspath(contactflow.__file__))
+    archive = os.path.join(run_dir(spark, "pyfiles"), "contactflow.zip")
+    os.makedirs(os.path.dirname(archive), exist_ok=True)
+    with zipfile.ZipFile(archive, "w", zipfile.ZIP_DEFLATED) as zf:
+        for root, _, files in os.walk(pkg_dir):
+            for name in files:
+                if name.endswith(".py") or name.endswith(".sql"):
+                    full = os.path.join(root, name)
+                    zf.write(full, os.path.relpath(full, os.path.dirname(pkg_dir)))
+    sc.addPyFile(archive)
+    sc._contactflow_shipped = True
