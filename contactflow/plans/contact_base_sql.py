@@ -229,3 +229,77 @@ SELECT b.phone, b.network AS old_network, r.network AS new_network, r.apto,
 FROM contact_base b JOIN refreshed r ON b.phone = r.phone
 WHERE b.network IS DISTINCT FROM r.network
 """
+
+_BASE_DIFF_COLUMNS = (
+    "network", "apto", "motivo_no_apto", "exclusion_ventas", "exclusion_blacklist", "exclusion_pospago", "sms",
+    "cto_sms", "no_cto_sms", "date_last_sms", "last_status_sms", "ivr", "cto_ivr", "no_cto_ivr", "date_last_ivr",
+    "date_last_cto_ivr", "last_status_ivr", "inb", "cto_inb", "no_cto_inb", "date_last_inb", "date_last_cto_inb",
+    "last_status_inb", "out", "cto_out", "no_cto_out", "date_last_out", "date_last_cto_out", "last_status_out",
+    "blaster", "cto_blaster", "no_cto_blaster", "date_last_blaster", "date_last_cto_blaster", "last_status_blaster",
+    "whatsapp", "cto_whatsapp", "no_cto_whatsapp", "date_last_whastapp", "date_last_cto_whastapp", "trx", "cto_trx",
+    "no_cto_trx", "ratio_trx", "ratio_cto_trx", "date_last_trx", "date_last_cto_trx",
+)
+
+
+def _differs(c: str) -> str:
+    if c.startswith("ratio_"):
+        return f"round(b.{c}, 4) IS DISTINCT FROM round(r.{c}, 4)"
+    return f"b.{c} IS DISTINCT FROM r.{c}"
+
+
+BASE_REFRESH_DIFF_SQL = f"""
+WITH {REFRESH_CTES},
+counts AS (
+  SELECT {', '.join(f"CAST(COUNT(*) FILTER (WHERE {_differs(c)}) AS BIGINT) AS {c}" for c in _BASE_DIFF_COLUMNS)}
+  FROM contact_base b JOIN refreshed r ON b.phone = r.phone
+)
+SELECT column_name, changed FROM counts UNPIVOT (changed FOR column_name IN ({', '.join(_BASE_DIFF_COLUMNS)}))
+"""
+
+_REACHED = f"""
+reached AS (
+  SELECT phone, bool_or(ch = 'sms') AS r_sms, bool_or(ch = 'ivr') AS r_ivr, bool_or(ch = 'calls') AS r_calls,
+         bool_or(ch = 'inb') AS r_inb, bool_or(ch = 'out') AS r_out, bool_or(ch = 'blaster') AS r_blaster,
+         bool_or(ch = 'whatsapp') AS r_whatsapp
+  FROM (
+    SELECT phone, 'sms' AS ch FROM sms_log WHERE {WINDOW_PREDICATE.format(ts='date_last_sms')}
+    UNION ALL SELECT phone, 'ivr' FROM ivr_log WHERE {WINDOW_PREDICATE.format(ts='date_last_ivr')}
+    UNION ALL SELECT phone, 'calls' FROM call_log WHERE {WINDOW_PREDICATE.format(ts='date_last_call')}
+    UNION ALL SELECT phone, CASE plataforma WHEN 'INBOUND' THEN 'inb' WHEN 'PREDICTIVO' THEN 'out'
+                                            WHEN 'BLASTER' THEN 'blaster' END
+      FROM call_log WHERE {WINDOW_PREDICATE.format(ts='date_last_call')} AND plataforma IN ('INBOUND', 'PREDICTIVO', 'BLASTER')
+    UNION ALL SELECT right(MES_FROM, 10), 'whatsapp' FROM whatsapp_log WHERE {WINDOW_PREDICATE.format(ts='MES_CREATION_DATE')}
+  ) WHERE phone IS NOT NULL GROUP BY phone
+)"""
+
+CHANNEL_OVERLAP_SQL = f"""
+WITH {_REACHED}
+SELECT COALESCE(r.r_sms, false) AS sms, COALESCE(r.r_ivr, false) AS ivr, COALESCE(r.r_calls, false) AS calls,
+       COALESCE(r.r_whatsapp, false) AS whatsapp, CAST(COUNT(*) AS BIGINT) AS phones
+FROM contact_base b LEFT JOIN reached r ON b.phone = r.phone
+GROUP BY 1, 2, 3, 4
+"""
+
+STALE_ACTIVITY_ROWS_SQL = f"""
+WITH {_REACHED},
+j AS (SELECT b.*, r.* EXCLUDE (phone) FROM contact_base b LEFT JOIN reached r ON b.phone = r.phone)
+{' UNION ALL '.join(
+    f"SELECT '{c}' AS channel, CAST(COUNT(*) FILTER (WHERE NOT COALESCE(r_{c}, false)) AS BIGINT) AS unmatched, "
+    f"CAST(COUNT(*) FILTER (WHERE NOT COALESCE(r_{c}, false) AND {c} > 0) AS BIGINT) AS stale FROM j"
+    for c in ('sms', 'ivr', 'inb', 'out', 'blaster', 'whatsapp'))}
+"""
+
+MULTI_MATCH_AUDIT_SQL = f"""
+WITH s AS ({SMS_SUMMARY_SQL}), i AS ({IVR_SUMMARY_SQL}), w AS ({WHATSAPP_SUMMARY_SQL}),
+u AS (
+  SELECT 'sms' AS channel, phone, CAST(provider AS VARCHAR) AS source, provider AS ord, sms AS attempts,
+         date_last_sms AS last FROM s
+  UNION ALL SELECT 'ivr', phone, CAST(provider AS VARCHAR), provider, ivr, date_last_ivr FROM i
+  UNION ALL SELECT 'whatsapp', phone, MES_FROM, 0, cant_msg, msg_date FROM w
+)
+SELECT channel, phone, CAST(COUNT(*) AS BIGINT) AS sources,
+       first(source ORDER BY last DESC, ord ASC, source ASC) AS winner,
+       first(attempts ORDER BY last DESC, ord ASC, source ASC) AS attempts_winner,
+       CAST(SUM(attempts) AS BIGINT) AS attempts_sum
+FROM u WHERE phone IS NOT NULL GROUP BY channel, phone HAVING COUNT(*) >= 2
+"""

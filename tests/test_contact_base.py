@@ -17,6 +17,10 @@ CASES = [
     (cb.low_pressure_targets, sql.LOW_PRESSURE_TARGETS_SQL),
     (cb.pressure_distribution, sql.PRESSURE_DISTRIBUTION_SQL),
     (cb.carrier_drift, sql.CARRIER_DRIFT_SQL),
+    (cb.base_refresh_diff, sql.BASE_REFRESH_DIFF_SQL),
+    (cb.channel_overlap, sql.CHANNEL_OVERLAP_SQL),
+    (cb.stale_activity_rows, sql.STALE_ACTIVITY_ROWS_SQL),
+    (cb.multi_match_audit, sql.MULTI_MATCH_AUDIT_SQL),
 ]
 
 
@@ -25,3 +29,21 @@ CASES = [
 def test_matches_reference_sql(spark, request, folder, query, reference):
     tables_dir = request.getfixturevalue(folder)
     assert_same(query(spark, tables_dir), tables_dir, reference)
+
+
+@pytest.mark.parametrize("folder", ["sf001", "odd"])
+def test_approx_quantiles_within_rank_error(spark, request, folder):
+    from tests.oracle import duck
+    tables_dir = request.getfixturevalue(folder)
+    got = {r.q: r.value for r in cb.approx_pressure_quantiles(spark, tables_dir).collect()}
+    _, rows = duck(tables_dir, f"WITH {sql.REFRESH_CTES} SELECT ratio_trx FROM refreshed "
+                               "WHERE apto = 1 AND ratio_trx IS NOT NULL")
+    values = [r[0] for r in rows]
+    n = len(values)
+    assert set(got) == {0.5, 0.9, 0.99}
+    for q, v in got.items():
+        assert v in values
+        below = sum(x < v for x in values)
+        at_or_below = sum(x <= v for x in values)
+        assert below <= q * n + 0.01 * n
+        assert at_or_below >= q * n - 0.01 * n
