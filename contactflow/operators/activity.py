@@ -111,6 +111,11 @@ def whatsapp_summary(whatsapp_log: DataFrame, window: Window,
     )
 
 
+def newest_first(ts: Column) -> Column:
+    """A key that sorts later times first: minus the microseconds since 1970-01-01."""
+    return -F.timestamp_diff("MICROSECOND", F.lit("1970-01-01 00:00:00").cast("timestamp_ntz"), ts)
+
+
 def pick_latest(summaries: DataFrame, date_col: str, source_col: str, mode: str = "latest",
                 counters: Sequence[str] = (), dates: Sequence[str] = ()) -> DataFrame:
     """Reduce several summaries of one phone to one.
@@ -119,27 +124,27 @@ def pick_latest(summaries: DataFrame, date_col: str, source_col: str, mode: str
     mode 'sum': counters are added over all summaries and every date is the latest one,
     while labels come from the winning summary.
 
-    Done as: max date per phone, then the lowest source among summaries at that date. Both
-    steps group by phone on the (already aggregated) summaries, so one shuffle serves both.
-    """
-    rows = summaries.where(F.col("phone").isNotNull())
-    best = rows.groupBy("phone").agg(F.max(date_col).alias("_best"))
-    value_cols = [c for c in rows.columns if c not in ("phone",)]
-    winners = (
-        rows.join(best, on="phone")
-        .where(F.col(date_col) == F.col("_best"))
-        .groupBy("phone")
-        .agg(F.min(F.struct(source_col, *[c for c in value_cols if c != source_col])).alias("_w"))
-        .select("phone", *[F.col(f"_w.{c}").alias(c) for c in value_cols])
-    )
-    if mode == "latest":
-        return winners
-    if mode != "sum":
+    One aggregation: the winner is the min of a struct led by (newest first, source), so the
+    summaries are read and shuffled once."""
+    if mode not in ("latest", "sum"):
         raise ValueError(f"unknown multi-match mode: {mode}")
-    sums = rows.groupBy("phone").agg(
-        *[F.sum(c).alias(c) for c in counters], *[F.max(c).alias(c) for c in dates])
-    keep = [c for c in winners.columns if c not in set(counters) | set(dates)]
-    return winners.select(*keep).join(sums, on="phone")
+    rows = summaries.where(F.col("phone").isNotNull())
+    value_cols = [c for c in rows.columns if c != "phone"]
+    others = [c for c in value_cols if c != source_col]
+    aggs = [F.min(F.struct(newest_first(F.col(date_col)).alias("_k"), F.col(source_col),
+                           *[F.col(c) for c in others])).alias("_w")]
+    if mode == "sum":
+        aggs += [F.sum(c).alias(f"_sum_{c}") for c in counters] + [F.max(c).alias(f"_max_{c}") for c in dates]
+    out = rows.groupBy("phone").agg(*aggs)
+    cols = []
+    for c in value_cols:
+        if mode == "sum" and c in counters:
+            cols.append(F.col(f"_sum_{c}").alias(c))
+        elif mode == "sum" and c in dates:
+            cols.append(F.col(f"_max_{c}").alias(c))
+        else:
+            cols.append(F.col(f"_w.{c}").alias(c))
+    return out.select("phone", *cols)
 
 
 def overwrite_matched(base: DataFrame, updates: DataFrame, mapping: Mapping[str, str],

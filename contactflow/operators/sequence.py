@@ -7,7 +7,8 @@ that does not grow with the data), whose running sums are each partition's offse
 offsets are broadcast back, so every task numbers its own rows.
 
 The order must be unique (add tie-breaking columns) so that the numbering is the same on
-every run and after a task retry.
+every run. The numbered rows are checkpointed (a reliable checkpoint in the shared folder),
+so a lost executor does not renumber rows that were already counted.
 """
 
 from __future__ import annotations
@@ -27,7 +28,12 @@ def number_rows(df: DataFrame, order: Sequence[Column | str], name: str = "seq",
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     order_cols = [F.col(c) if isinstance(c, str) else c for c in order]
     ordered = df.repartitionByRange(n, *order_cols).sortWithinPartitions(*order_cols)
-    ided = ordered.withColumn("_mid", F.monotonically_increasing_id()).withColumns({
+    # Checkpointed once to the shared folder: the per-partition counts and the numbering
+    # then read the same rows without running the input plan twice.
+    from contactflow.session import shared_dir
+
+    shared_dir(spark)
+    ided = ordered.withColumn("_mid", F.monotonically_increasing_id()).checkpoint(eager=True).withColumns({
         "_pid": F.shiftright(F.col("_mid"), _SHIFT),
         "_pos": F.col("_mid").bitwiseAND(F.lit((1 << _SHIFT) - 1)),
     })

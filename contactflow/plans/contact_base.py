@@ -144,10 +144,10 @@ def pressure_distribution(spark: SparkSession, tables_dir: str) -> DataFrame:
     eligible = refreshed_base(spark, tables_dir).where(F.col("apto") == 1)
     exact = F.col("ratio_trx").cast("decimal(18,4)")
     bucket = (F.floor(exact * 10) / 10).cast("double")
-    total = eligible.select(F.count(F.lit(1))).scalar()
-    return (eligible.groupBy(bucket.alias("bucket_low"))
-            .agg(F.count(F.lit(1)).alias("phones"))
-            .withColumn("share", F.col("phones") / total))
+    per = eligible.groupBy(bucket.alias("bucket_low")).agg(F.count(F.lit(1)).alias("phones"))
+    # One row per 0.1-wide bucket: the total is taken over that small table, not the base.
+    from pyspark.sql import Window as W
+    return per.withColumn("share", F.col("phones") / F.sum("phones").over(W.partitionBy()))
 
 
 def approx_pressure_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -207,14 +207,13 @@ def multi_match_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.lit("whatsapp").alias("channel"), "phone", F.col("MES_FROM").alias("source"),
         F.lit(0).alias("_order"), F.col("cant_msg").alias("attempts"), F.col("msg_date").alias("last"))
     allsum = sms.unionByName(ivr).unionByName(wpp).where(F.col("phone").isNotNull())
-    best = allsum.groupBy("channel", "phone").agg(
-        F.count(F.lit(1)).alias("sources"), F.sum("attempts").alias("attempts_sum"), F.max("last").alias("_best"))
-    winners = (allsum.join(best.where(F.col("sources") >= 2), on=["channel", "phone"])
-               .where(F.col("last") == F.col("_best"))
-               .groupBy("channel", "phone", "sources", "attempts_sum")
-               .agg(F.min(F.struct("_order", "source", "attempts")).alias("_w")))
-    return winners.select("channel", "phone", "sources", F.col("_w.source").alias("winner"),
-                          F.col("_w.attempts").alias("attempts_winner"), "attempts_sum")
+    winner = F.min(F.struct(A.newest_first(F.col("last")).alias("_k"), F.col("_order"), F.col("source"),
+                            F.col("attempts")))
+    per = allsum.groupBy("channel", "phone").agg(
+        F.count(F.lit(1)).alias("sources"), F.sum("attempts").alias("attempts_sum"), winner.alias("_w"))
+    return per.where(F.col("sources") >= 2).select(
+        "channel", "phone", "sources", F.col("_w.source").alias("winner"),
+        F.col("_w.attempts").alias("attempts_winner"), "attempts_sum")
 
 
 def stale_activity_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
