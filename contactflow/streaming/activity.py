@@ -18,8 +18,22 @@ from pyspark.sql import types as T
 from contactflow.operators.logs import LOGS, log_attempts
 from contactflow.session import run_dir
 from contactflow.sources.tables import table
-from contactflow.streaming.common import (latest_per_key, read_batches, run_until_caught_up, stream_table,
-                                          use_rocksdb_state, write_batch)
+from contactflow.streaming.common import (changelog_writer, read_batches, read_latest, run_until_caught_up,
+                                          stream_table, use_rocksdb_state, write_batch)
+
+TOTALS_SCHEMA = T.StructType([
+    T.StructField("source", T.StringType()), T.StructField("phone", T.StringType()),
+    T.StructField("attempts", T.LongType()), T.StructField("contacts", T.LongType()),
+    T.StructField("last_ts", T.TimestampNTZType()),
+])
+STATUS_SCHEMA = T.StructType([
+    T.StructField("day", T.DateType()), T.StructField("MES_SMS_STATUS", T.StringType()),
+    T.StructField("MES_FROM", T.StringType()), T.StructField("messages", T.LongType()),
+])
+DAILY_SCHEMA = T.StructType([
+    T.StructField("phone", T.StringType()), T.StructField("day", T.DateType()),
+    T.StructField("attempts", T.LongType()),
+])
 
 ALERT_LIMIT = 50
 
@@ -44,16 +58,14 @@ def start_channel_totals(spark: SparkSession, tables_dir: str, out_dir: str, ava
                    F.max("ts").alias("last_ts")))
     changelog = os.path.join(out_dir, "changelog")
     writer = (totals.writeStream.outputMode("update")
-              .foreachBatch(lambda df, batch_id: write_batch(df, changelog, batch_id))
+              .foreachBatch(changelog_writer(spark, changelog, TOTALS_SCHEMA, ["source", "phone"]))
               .option("checkpointLocation", os.path.join(out_dir, "checkpoint")))
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
     return writer.start()
 
 
 def channel_totals_result(spark: SparkSession, out_dir: str) -> DataFrame:
-    schema = T.StructType.fromDDL("source string, phone string, attempts bigint, contacts bigint, last_ts timestamp_ntz")
-    changelog = read_batches(spark, os.path.join(out_dir, "changelog"), schema)
-    return latest_per_key(changelog, ["source", "phone"])
+    return read_latest(spark, os.path.join(out_dir, "changelog"), TOTALS_SCHEMA, ["source", "phone"])
 
 
 def streaming_channel_totals(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -73,16 +85,15 @@ def start_whatsapp_status(spark: SparkSession, tables_dir: str, out_dir: str, av
         F.count(F.lit(1)).alias("messages"))
     changelog = os.path.join(out_dir, "changelog")
     writer = (counts.writeStream.outputMode("update")
-              .foreachBatch(lambda df, batch_id: write_batch(df, changelog, batch_id))
+              .foreachBatch(changelog_writer(spark, changelog, STATUS_SCHEMA, ["day", "MES_SMS_STATUS", "MES_FROM"]))
               .option("checkpointLocation", os.path.join(out_dir, "checkpoint")))
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
     return writer.start()
 
 
 def whatsapp_status_result(spark: SparkSession, out_dir: str) -> DataFrame:
-    schema = T.StructType.fromDDL("day date, MES_SMS_STATUS string, MES_FROM string, messages bigint")
-    per_sender = latest_per_key(read_batches(spark, os.path.join(out_dir, "changelog"), schema),
-                                ["day", "MES_SMS_STATUS", "MES_FROM"])
+    per_sender = read_latest(spark, os.path.join(out_dir, "changelog"), STATUS_SCHEMA,
+                             ["day", "MES_SMS_STATUS", "MES_FROM"])
     return per_sender.groupBy("day", "MES_SMS_STATUS").agg(F.sum("messages").alias("messages"),
                                                            F.count("MES_FROM").alias("senders"))
 
@@ -96,14 +107,13 @@ def streaming_whatsapp_status(spark: SparkSession, tables_dir: str, out_dir: str
 # ------------------------------------------------------------------ pressure alerts
 
 def _alert_batch(spark: SparkSession, out_dir: str, limit: int):
-    alert_schema = T.StructType.fromDDL("phone string, day date, attempts bigint")
-    changelog = os.path.join(out_dir, "changelog")
+    changelog = changelog_writer(spark, os.path.join(out_dir, "changelog"), DAILY_SCHEMA, ["phone", "day"])
     alerts = os.path.join(out_dir, "alerts")
 
     def handle(df: DataFrame, batch_id: int) -> None:
-        write_batch(df, changelog, batch_id)
+        changelog(df, batch_id)
         # Alerts raised by earlier batches only, so a replayed batch makes the same decision.
-        raised = read_batches(spark, alerts, alert_schema, before=batch_id).select("phone", "day")
+        raised = read_batches(spark, alerts, DAILY_SCHEMA, before=batch_id).select("phone", "day")
         new = df.where(F.col("attempts") > limit).join(raised, on=["phone", "day"], how="left_anti")
         write_batch(new.select("phone", "day", "attempts"), alerts, batch_id)
 
@@ -125,15 +135,13 @@ def start_pressure_alerts(spark: SparkSession, tables_dir: str, out_dir: str, li
 
 def pressure_alerts_result(spark: SparkSession, out_dir: str, limit: int = ALERT_LIMIT) -> DataFrame:
     """Current attempts of every (phone, day) above the limit."""
-    schema = T.StructType.fromDDL("phone string, day date, attempts bigint")
-    latest = latest_per_key(read_batches(spark, os.path.join(out_dir, "changelog"), schema), ["phone", "day"])
+    latest = read_latest(spark, os.path.join(out_dir, "changelog"), DAILY_SCHEMA, ["phone", "day"])
     return latest.where(F.col("attempts") > limit)
 
 
 def raised_alerts(spark: SparkSession, out_dir: str) -> DataFrame:
     """Alerts as raised, one per (phone, day), with the attempts at the time and the batch."""
-    return read_batches(spark, os.path.join(out_dir, "alerts"),
-                        T.StructType.fromDDL("phone string, day date, attempts bigint"))
+    return read_batches(spark, os.path.join(out_dir, "alerts"), DAILY_SCHEMA)
 
 
 def streaming_pressure_alerts(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:

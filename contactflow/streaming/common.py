@@ -68,3 +68,60 @@ def run_until_caught_up(writer_start: Callable[[], object]) -> None:
     query.awaitTermination()
     if query.exception() is not None:
         raise query.exception()
+
+
+# ------------------------------------------------------------------ changelog compaction
+
+SNAPSHOTS = "_snapshots"
+
+
+def _snapshot_ids(root: str) -> list[int]:
+    folder = os.path.join(root, SNAPSHOTS)
+    if not os.path.isdir(folder):
+        return []
+    return sorted(int(n.split("=", 1)[1]) for n in os.listdir(folder) if n.startswith("upto=") and
+                  os.path.exists(os.path.join(folder, n, "_SUCCESS")))
+
+
+def read_latest(spark: SparkSession, root: str, schema: T.StructType, keys: Sequence[str]) -> DataFrame:
+    """Latest row per key: the newest snapshot plus the batches written after it."""
+    snaps = _snapshot_ids(root)
+    batches = read_batches(spark, root, schema)
+    if not snaps:
+        return latest_per_key(batches, keys)
+    upto = snaps[-1]
+    snap = spark.read.schema(schema).parquet(os.path.join(root, SNAPSHOTS, f"upto={upto}")).withColumn(
+        "batch_id", F.lit(upto).cast("long"))
+    return latest_per_key(snap.unionByName(batches.where(F.col("batch_id") > upto)), keys)
+
+
+def compact(spark: SparkSession, root: str, schema: T.StructType, keys: Sequence[str], upto: int) -> None:
+    """Fold every batch up to `upto` into one snapshot, so reads stop growing with the number
+    of micro-batches. Older batch folders stay until their owner removes them; the snapshot
+    is only used once complete (its _SUCCESS marker exists)."""
+    snaps = _snapshot_ids(root)
+    if snaps and snaps[-1] >= upto:
+        return
+    if snaps:
+        # Rows from batches after `upto` must not enter this snapshot.
+        base = spark.read.schema(schema).parquet(os.path.join(root, SNAPSHOTS, f"upto={snaps[-1]}")).withColumn(
+            "batch_id", F.lit(snaps[-1]).cast("long"))
+        rows = base.unionByName(read_batches(spark, root, schema).where(
+            (F.col("batch_id") > snaps[-1]) & (F.col("batch_id") <= upto)))
+    else:
+        rows = read_batches(spark, root, schema).where(F.col("batch_id") <= upto)
+    latest_rows = latest_per_key(rows, keys).select(*schema.fieldNames())
+    latest_rows.write.mode("overwrite").parquet(os.path.join(root, SNAPSHOTS, f"upto={upto}"))
+
+
+def changelog_writer(spark: SparkSession, root: str, schema: T.StructType, keys: Sequence[str],
+                     compact_every: int = 100):
+    """foreachBatch function appending a micro-batch's updated keys to the changelog and
+    compacting it every `compact_every` batches."""
+
+    def handle(df: DataFrame, batch_id: int) -> None:
+        write_batch(df, root, batch_id)
+        if compact_every and batch_id % compact_every == compact_every - 1:
+            compact(spark, root, schema, keys, batch_id)
+
+    return handle

@@ -31,12 +31,16 @@ def start_lead_intake(spark: SparkSession, tables_dir: str, out_dir: str, as_of:
     schema = table(spark, tables_dir, "lead_rows").schema
     rows = stream_table(spark, tables_dir, "lead_rows", schema, max_files_per_trigger)
     lead_table = os.path.join(out_dir, "leads")
+    done_files = os.path.join(out_dir, "files_done")
+    done_schema = T.StructType([T.StructField("source_file", T.StringType())])
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        leads = L.intake(batch, as_of)
-        done = read_batches(spark, lead_table, leads.schema, before=batch_id).select("source_file").distinct()
-        # A workbook already appended by an earlier batch is not appended again.
-        write_batch(leads.join(done, on="source_file", how="left_anti"), lead_table, batch_id)
+        # Workbooks appended by earlier batches (one small row per file) are not appended again.
+        done = read_batches(spark, done_files, done_schema, before=batch_id).select("source_file")
+        leads = L.intake(batch, as_of).join(done, on="source_file", how="left_anti").persist()
+        write_batch(leads, lead_table, batch_id)
+        write_batch(leads.select("source_file").distinct(), done_files, batch_id)
+        leads.unpersist()
 
     writer = (rows.writeStream.foreachBatch(handle)
               .option("checkpointLocation", os.path.join(out_dir, "checkpoint")))
@@ -79,9 +83,12 @@ def start_mail_intake(spark: SparkSession, tables_dir: str, out_dir: str, as_of:
     cells = table(spark, tables_dir, "report_cells")
     kept_root = os.path.join(out_dir, "attachments")
     store_root = os.path.join(out_dir, "stored")
+    high_root = os.path.join(out_dir, "sequence_high")
+    high_schema = T.StructType([T.StructField("seq", T.LongType())])
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        earlier = read_batches(spark, kept_root, ATTACHMENT_SCHEMA, before=batch_id)
+        # The last sequence number used by earlier batches: one row per batch, not their rows.
+        earlier = read_batches(spark, high_root, high_schema, before=batch_id)
         offset = earlier.agg(F.coalesce(F.max("seq"), F.lit(0))).first()[0]
         kept = M.kept_attachments(M.route(batch, routes, as_of))
         kept = kept.withColumn("seq", F.col("seq") + F.lit(offset))
@@ -93,6 +100,8 @@ def start_mail_intake(spark: SparkSession, tables_dir: str, out_dir: str, as_of:
         stored = (kept.select("campaign", "saved_name", "message_id", "attachment_no")
                   .join(cells, on=["message_id", "attachment_no"]))
         stored.write.mode("overwrite").partitionBy("campaign").parquet(os.path.join(store_root, f"batch_id={batch_id}"))
+        high = kept.agg(F.coalesce(F.max("seq"), F.lit(offset)).cast("long").alias("seq"))
+        write_batch(high, high_root, batch_id)
         kept.unpersist()
 
     writer = (messages.writeStream.foreachBatch(handle)

@@ -79,3 +79,18 @@ def test_mail_sequence_continues_across_restarts(spark, sf001, tmp_path):
         piece.coalesce(1).write.mode("append").parquet(os.path.join(tables, "mail_messages.parquet"))
         SI.start_mail_intake(spark, tables, run).awaitTermination()
     assert_same(SI.mail_intake_result(spark, run), sf001, sales_sql.ATTACHMENT_INTAKE_SQL)
+
+
+def test_changelog_compaction_keeps_latest(spark, tmp_path):
+    from pyspark.sql import types as T
+
+    from contactflow.streaming.common import changelog_writer, read_latest
+    schema = T.StructType([T.StructField("k", T.StringType()), T.StructField("v", T.LongType())])
+    root = str(tmp_path / "log")
+    write = changelog_writer(spark, root, schema, ["k"], compact_every=2)
+    batches = [[("a", 1), ("b", 1)], [("a", 2)], [("c", 5)], [("b", 7), ("c", 6)], [("a", 9)]]
+    for i, rows in enumerate(batches):
+        write(spark.createDataFrame(rows, schema), i)
+    assert os.path.isdir(os.path.join(root, "_snapshots", "upto=3"))
+    got = sorted(tuple(r) for r in read_latest(spark, root, schema, ["k"]).collect())
+    assert got == [("a", 9), ("b", 7), ("c", 6)]
