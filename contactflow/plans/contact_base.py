@@ -77,6 +77,15 @@ def contact_base_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
     return refreshed_base(spark, tables_dir)
 
 
+def contact_base_refresh_summed(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The refresh with counters added over every provider or sender reporting a phone.
+
+    The default refresh keeps only the latest summary of a phone reported by several SMS or
+    IVR providers (or WhatsApp senders), which undercounts its attempts; this variant adds
+    their counters, takes the latest of each date and keeps the latest summary's labels."""
+    return refreshed_base(spark, tables_dir, multi_match="sum")
+
+
 def eligibility_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Eligibility and exclusion flags after the ordered suppression rules."""
     t = _inputs(spark, tables_dir)

@@ -303,3 +303,31 @@ SELECT channel, phone, CAST(COUNT(*) AS BIGINT) AS sources,
        CAST(SUM(attempts) AS BIGINT) AS attempts_sum
 FROM u WHERE phone IS NOT NULL GROUP BY channel, phone HAVING COUNT(*) >= 2
 """
+
+
+def _summed(cte: str, counters: tuple[str, ...], dates: tuple[str, ...], source: str) -> str:
+    """A winner CTE turned into its 'sum' form: counters added over all of the phone's
+    summaries, dates the latest of each, labels still from the latest summary."""
+    sums = ", ".join([f"CAST(SUM({c}) AS BIGINT) AS {c}" for c in counters] + [f"MAX({d}) AS {d}" for d in dates])
+    repl = ", ".join(f"t.{c} AS {c}" for c in (*counters, *dates))
+    return (f"SELECT w.* REPLACE ({repl}) FROM ({cte}) w JOIN "
+            f"(SELECT phone, {sums} FROM {source} WHERE phone IS NOT NULL GROUP BY phone) t ON w.phone = t.phone")
+
+
+_SMS_W = ("SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY phone ORDER BY date_last_sms DESC, provider ASC) AS rn\n"
+          "                 FROM sms_s WHERE phone IS NOT NULL) WHERE rn = 1")
+_IVR_W = ("SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY phone ORDER BY date_last_ivr DESC, provider ASC) AS rn\n"
+          "                 FROM ivr_s WHERE phone IS NOT NULL) WHERE rn = 1")
+_WPP_W = ("SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY phone ORDER BY msg_date DESC, MES_FROM ASC) AS rn\n"
+          "                 FROM wpp_s WHERE phone IS NOT NULL) WHERE rn = 1")
+
+_SUMMED_CTES = (REFRESH_CTES
+                .replace(_SMS_W, _summed(_SMS_W, ("sms", "cto_sms", "no_cto_sms"), ("date_last_sms",), "sms_s"))
+                .replace(_IVR_W, _summed(_IVR_W, ("ivr", "transferred", "no_cto_ivr"), ("date_last_ivr",), "ivr_s"))
+                .replace(_WPP_W, _summed(_WPP_W, ("cant_msg", "cto_wpp", "no_cto_wpp"), ("msg_date", "cto_date_max"),
+                                         "wpp_s")))
+
+CONTACT_BASE_REFRESH_SUMMED_SQL = f"""
+WITH {_SUMMED_CTES}
+SELECT * FROM refreshed
+"""

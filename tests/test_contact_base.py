@@ -14,6 +14,7 @@ CASES = [
     (cb.channel_activity_refresh, sql.CHANNEL_ACTIVITY_REFRESH_SQL),
     (cb.contact_pressure_refresh, sql.CONTACT_PRESSURE_REFRESH_SQL),
     (cb.contact_base_refresh, sql.CONTACT_BASE_REFRESH_SQL),
+    (cb.contact_base_refresh_summed, sql.CONTACT_BASE_REFRESH_SUMMED_SQL),
     (cb.low_pressure_targets, sql.LOW_PRESSURE_TARGETS_SQL),
     (cb.pressure_distribution, sql.PRESSURE_DISTRIBUTION_SQL),
     (cb.carrier_drift, sql.CARRIER_DRIFT_SQL),
