@@ -1,6 +1,7 @@
 import glob
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
 from contactflow.plans import exports
@@ -8,9 +9,11 @@ from contactflow.plans import exports_sql as sql
 from tests.oracle import assert_same
 
 
-def test_csv_export_round_trip(spark, sf001, tmp_path):
-    back = exports.csv_export(spark, sf001, str(tmp_path / "out"))
-    assert_same(back, sf001, sql.CSV_EXPORT_SQL)
+@pytest.mark.parametrize("folder", ["sf001", "odd"])
+def test_csv_export_round_trip(spark, request, folder, tmp_path):
+    tables_dir = request.getfixturevalue(folder)
+    back = exports.csv_export(spark, tables_dir, str(tmp_path / "out"))
+    assert_same(back, tables_dir, sql.CSV_EXPORT_SQL)
 
 
 def test_csv_export_keeps_odd_text(spark, tmp_path):
@@ -38,10 +41,12 @@ def test_csv_export_chunked(spark, sf001, tmp_path):
     assert back.where(F.col("ratio_trx") == "null").count() == 0
 
 
-def test_dialer_list_export(spark, sf001, tmp_path):
+@pytest.mark.parametrize("folder", ["sf001", "odd"])
+def test_dialer_list_export(spark, request, folder, tmp_path):
+    tables_dir = request.getfixturevalue(folder)
     dest = str(tmp_path / "dialler")
-    back = exports.dialer_list_export(spark, sf001, dest)
-    assert_same(back, sf001, sql.DIALER_LIST_EXPORT_SQL)
+    back = exports.dialer_list_export(spark, tables_dir, dest)
+    assert_same(back, tables_dir, sql.DIALER_LIST_EXPORT_SQL)
     for f in glob.glob(os.path.join(dest, "block=*", "*.csv")):
         with open(f, encoding="utf-8") as fh:
             lines = fh.read().splitlines()
@@ -49,10 +54,12 @@ def test_dialer_list_export(spark, sf001, tmp_path):
         assert len(lines) - 1 <= 10_000
 
 
-def test_workbook_export_round_trip(spark, sf001, tmp_path):
+@pytest.mark.parametrize("folder", ["sf001", "odd"])
+def test_workbook_export_round_trip(spark, request, folder, tmp_path):
+    tables_dir = request.getfixturevalue(folder)
     dest = str(tmp_path / "books")
-    back = exports.workbook_export(spark, sf001, dest, rows_per_file=400)
-    assert_same(back, sf001, sql.WORKBOOK_EXPORT_SQL)
+    back = exports.workbook_export(spark, tables_dir, dest, rows_per_file=400)
+    assert_same(back, tables_dir, sql.WORKBOOK_EXPORT_SQL)
     books = sorted(glob.glob(os.path.join(dest, "*.xlsx")))
     assert len(books) >= 3
     assert os.path.isdir(os.path.join(dest, "_manifest.csv"))
