@@ -48,11 +48,13 @@ def connected_components(edges: DataFrame, max_rounds: int = 64) -> DataFrame:
     current = _canonical(edges).checkpoint()
     for _ in range(max_rounds):
         nxt = _small_star(_large_star(current)).checkpoint()
-        changed = nxt.join(current, on=["a", "b"], how="left_anti").limit(1).count()
-        if changed == 0 and nxt.count() == current.count():
-            current = nxt
-            break
+        # Converged when the edge set no longer changes: one job over both checkpoints.
+        diff = (nxt.withColumn("_new", F.lit(True)).join(current.withColumn("_old", F.lit(True)),
+                                                         on=["a", "b"], how="full")
+                .where(F.col("_new").isNull() | F.col("_old").isNull()))
         current = nxt
+        if diff.limit(1).count() == 0:
+            break
     else:
         raise RuntimeError(f"connected components did not converge in {max_rounds} rounds")
     # Converged: every component is a star around its smallest node.

@@ -9,11 +9,12 @@ that phone graph are the clusters.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import Window as W
 from pyspark.sql import functions as F
 
+from contactflow import settings as S
+from contactflow.functions.phones import normalize_phone
 from contactflow.operators.graph import connected_components
-from contactflow.operators.leads import included_files, normalized_cells
+from contactflow.operators.leads import included_files
 from contactflow.session import shared_dir
 from contactflow.sources.tables import table
 
@@ -24,18 +25,25 @@ def clean_id(raw: F.Column) -> F.Column:
     return F.when(cleaned != "", cleaned)
 
 
+def row_phone_sets(rows: DataFrame) -> DataFrame:
+    """Per lead row of an intake workbook: its cleaned ID and the distinct valid phones of its
+    seven slots, computed within the record (no shuffle)."""
+    slots = F.array(*[normalize_phone(F.col(s)) for s in S.LEAD_PHONE_SLOTS])
+    phones = F.array_distinct(F.filter(slots, lambda p: p.isNotNull() & (p != "")))
+    return (included_files(rows)
+            .select(clean_id(F.col("numeroidentificacion")).alias("ident"), phones.alias("phones"))
+            .where(F.size("phones") > 0))
+
+
 def clusters(rows: DataFrame) -> DataFrame:
-    cells = normalized_cells(included_files(rows), keep=["numeroidentificacion"]).where(F.col("phone") != "")
-    row_phones = cells.select("source_file", "source_row", "phone",
-                              clean_id(F.col("numeroidentificacion")).alias("ident")).distinct()
-    # A row holds at most seven phones, so this window's groups are bounded.
-    row_min = F.min("phone").over(W.partitionBy("source_file", "source_row"))
-    row_edges = row_phones.select(F.col("phone").alias("a"), row_min.alias("b"))
-    id_phone = row_phones.where(F.col("ident").isNotNull()).select("ident", "phone").distinct()
+    sets = row_phone_sets(rows)
+    # Each row becomes a star around its smallest phone; each ID a star around its smallest.
+    row_edges = sets.select(F.explode("phones").alias("a"), F.array_min("phones").alias("b"))
+    id_phone = sets.where(F.col("ident").isNotNull()).select("ident", F.explode("phones").alias("phone")).distinct()
     id_min = id_phone.groupBy("ident").agg(F.min("phone").alias("b"))
     id_edges = id_phone.join(id_min, on="ident").select(F.col("phone").alias("a"), "b")
     labels = connected_components(row_edges.unionByName(id_edges))
-    phones = row_phones.select("phone").distinct()
+    phones = sets.select(F.explode("phones").alias("phone")).distinct()
     labelled = phones.join(labels.withColumnRenamed("node", "phone"), on="phone", how="left").select(
         "phone", F.coalesce(F.col("component"), F.col("phone")).alias("cluster_id"))
     sizes = labelled.groupBy("cluster_id").agg(F.count(F.lit(1)).alias("cluster_phones"))
