@@ -26,7 +26,7 @@ from contactflow.functions.dates import ntz
 
 @dataclass(frozen=True)
 class PropensityModel:
-    overall: DataFrame   # one row: p0
+    p0: float            # overall training contact rate
     contexts: DataFrame  # plataforma, hour, rate
     phones: DataFrame    # phone, factor
 
@@ -42,21 +42,24 @@ def usable_calls(calls: DataFrame, start: date, end: date) -> DataFrame:
 
 
 def fit(training: DataFrame, context_prior: float = 50.0, phone_prior: float = 10.0) -> PropensityModel:
-    overall = training.agg((F.sum("cto_calls") / F.sum("calls")).alias("p0"))
-    p0 = overall.select("p0").scalar()
+    # One number, fetched once and used as a literal by every later step; with no training
+    # rows the model knows nothing and starts from even odds.
+    rate = training.agg((F.sum("cto_calls") / F.sum("calls")).alias("p0")).first()["p0"]
+    overall_rate = 0.5 if rate is None else float(rate)
+    p0 = F.lit(overall_rate)
     contexts = training.groupBy("plataforma", "hour").agg(
         ((F.sum("cto_calls") + F.lit(context_prior) * p0) / (F.sum("calls") + F.lit(context_prior))).alias("rate"))
     expected = training.join(contexts, on=["plataforma", "hour"]).withColumn("expected", F.col("calls") * F.col("rate"))
     phones = expected.groupBy("phone").agg(
         ((F.sum("cto_calls") + F.lit(phone_prior)) / (F.sum("expected") + F.lit(phone_prior))).alias("factor"))
-    return PropensityModel(overall, contexts, phones)
+    return PropensityModel(overall_rate, contexts, phones)
 
 
 def score(model: PropensityModel, rows: DataFrame, eps: float = 1e-4) -> DataFrame:
     """p_contact per (phone, plataforma, hour) of `rows`; unseen contexts use the overall
     rate and unseen phones a factor of 1."""
     keys = rows.select("phone", "plataforma", "hour").distinct()
-    p0 = model.overall.select("p0").scalar()
+    p0 = F.lit(model.p0)
     j = (keys.join(model.contexts, on=["plataforma", "hour"], how="left")
          .join(model.phones, on="phone", how="left"))
     raw = F.coalesce(F.col("rate"), p0) * F.coalesce(F.col("factor"), F.lit(1.0))

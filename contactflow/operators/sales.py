@@ -48,18 +48,22 @@ def decode_reports(cells: DataFrame, strict: bool = True) -> DataFrame:
                     *[v.alias(k) for k, v in values.items()])
 
 
-def report_sizes(decoded: DataFrame, cutoff: date) -> DataFrame:
-    """Per report: data rows and rows dated on or after `cutoff`."""
-    cut = ntz(cutoff)
-    return decoded.groupBy(*REPORT_KEY).agg(
+def report_sizes(cells: DataFrame, reports: DataFrame, cutoff: date) -> DataFrame:
+    """Per report of `reports`: data rows and rows dated on or after `cutoff`. Every date cell
+    is parsed strictly (the date is the first cell in both layouts), so an unreadable one
+    fails the job before anything is written."""
+    data = cells.where(F.col("row_no") > 1).join(reports.select(*REPORT_KEY).distinct(), on=list(REPORT_KEY),
+                                                 how="left_semi")
+    when_sold = parse_sale_time(F.get(F.col("cells"), 0))
+    return data.groupBy(*REPORT_KEY).agg(
         F.count(F.lit(1)).alias("data_rows"),
-        F.count(F.when(F.col("fecha_de_venta") >= cut, 1)).alias("month_rows"))
+        F.count(F.when(when_sold >= ntz(cutoff), 1)).alias("month_rows"))
 
 
-def latest_reports(picked: DataFrame, decoded: DataFrame, as_of: date | str) -> DataFrame:
+def latest_reports(picked: DataFrame, cells: DataFrame, as_of: date | str) -> DataFrame:
     """Per campaign, the last picked report (by received_ts, message_id, attachment_no) with at
     least one data row. A report holding only older sales still wins, and empties the month."""
-    sizes = report_sizes(decoded, month_start(as_of))
+    sizes = report_sizes(cells, picked, month_start(as_of))
     reports = picked.select("campaign", *REPORT_KEY, "received_ts").join(sizes, on=list(REPORT_KEY))
     last = reports.where(F.col("data_rows") >= 1).groupBy("campaign").agg(
         F.max(F.struct("received_ts", "message_id", "attachment_no", "data_rows", "month_rows")).alias("_r"))
@@ -67,6 +71,12 @@ def latest_reports(picked: DataFrame, decoded: DataFrame, as_of: date | str) ->
                                      for c in ("message_id", "attachment_no", "received_ts", "data_rows", "month_rows")])
 
 
+def decode_picked(cells: DataFrame, reports: DataFrame, strict: bool = True) -> DataFrame:
+    """Decode only the rows of the given reports (a semi join on the report key first)."""
+    mine = cells.join(reports.select(*REPORT_KEY).distinct(), on=list(REPORT_KEY), how="left_semi")
+    return decode_reports(mine, strict)
+
+
 def campaign_rows(decoded: DataFrame, picked: DataFrame, upload_at: datetime,
                   cut_mobile_account: bool = False) -> DataFrame:
     """Decoded rows with their campaign (a report routed to two campaigns counts for both),
@@ -77,7 +87,7 @@ def campaign_rows(decoded: DataFrame, picked: DataFrame, upload_at: datetime,
     return rows.withColumn("upload_at", ntz(upload_at))
 
 
-def refresh_month(loaded: DataFrame, decoded: DataFrame, picked: DataFrame, as_of: date | str,
+def refresh_month(loaded: DataFrame, cells: DataFrame, picked: DataFrame, as_of: date | str,
                   run_ts: datetime) -> DataFrame:
     """The whole new sales table: for each campaign with a deciding report, its rows dated
     before the month start (or undated) plus the report's rows dated in the month; other
@@ -85,8 +95,8 @@ def refresh_month(loaded: DataFrame, decoded: DataFrame, picked: DataFrame, as_o
     from contactflow.operators.tables import replace_since
 
     start = month_start(as_of)
-    winners = latest_reports(picked, decoded, as_of)
-    rows = campaign_rows(decoded, winners, run_ts, cut_mobile_account=True)
+    winners = latest_reports(picked, cells, as_of)
+    rows = campaign_rows(decode_picked(cells, winners), winners, run_ts, cut_mobile_account=True)
     kept = rows.where(F.col("fecha_de_venta") >= ntz(start)).select(*SALES_TABLE_COLUMNS)
     return replace_since(loaded.select(*SALES_TABLE_COLUMNS), kept, "fecha_de_venta", start,
                          scope=winners, scope_keys=("campaign",))

@@ -36,7 +36,8 @@ def row_phone_sets(rows: DataFrame) -> DataFrame:
 
 
 def clusters(rows: DataFrame) -> DataFrame:
-    sets = row_phone_sets(rows)
+    # Checkpointed once: the edges, the phones and the ID counts all read these sets.
+    sets = row_phone_sets(rows).checkpoint()
     # Each row becomes a star around its smallest phone; each ID a star around its smallest.
     row_edges = sets.select(F.explode("phones").alias("a"), F.array_min("phones").alias("b"))
     id_phone = sets.where(F.col("ident").isNotNull()).select("ident", F.explode("phones").alias("phone")).distinct()

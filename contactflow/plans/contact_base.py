@@ -169,14 +169,25 @@ def approx_pressure_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame
                                             for i, q in enumerate(qs)])))
 
 
+def refreshed_with_previous(spark: SparkSession, tables_dir: str, columns: list[str]) -> DataFrame:
+    """The refreshed base carrying each row's stored values of `columns` as `prev_<column>`.
+
+    The copies ride through the refresh untouched (every step keeps the base's columns), so
+    old and new values are compared without a second scan of the base or a join."""
+    t = _inputs(spark, tables_dir)
+    base = t["contact_base"]
+    extended = base.select(*base.columns, *[F.col(c).alias(f"prev_{c}") for c in columns])
+    return refresh(extended, t["suppression_entries"], t["sms_log"], t["ivr_log"], t["call_log"],
+                   t["whatsapp_log"], S.SAMPLE_AS_OF, S.SAMPLE_DAYS)
+
+
 def carrier_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Phones whose network this run's SMS/IVR reports change, and whether the next run's
     carrier rule would exclude them."""
-    base = table(spark, tables_dir, "contact_base").select("phone", F.col("network").alias("old_network"))
-    r = refreshed_base(spark, tables_dir).select("phone", F.col("network").alias("new_network"), "apto")
+    r = refreshed_with_previous(spark, tables_dir, ["network"]).select(
+        "phone", F.col("prev_network").alias("old_network"), F.col("network").alias("new_network"), "apto")
     allowed = F.col("new_network").isin(*S.ALLOWED_CARRIERS)
-    return (base.join(r, on="phone")
-            .where(~F.col("old_network").eqNullSafe(F.col("new_network")))
+    return (r.where(~F.col("old_network").eqNullSafe(F.col("new_network")))
             .select("phone", "old_network", "new_network", "apto",
                     ((F.col("apto") == 1) & F.col("new_network").isNotNull() & ~allowed).alias("excluded_next")))
 
@@ -185,14 +196,11 @@ def base_refresh_diff(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rows changed per column by the refresh (NULL-safe; doubles compared at 4 decimals)."""
     base = table(spark, tables_dir, "contact_base")
     cols = [c for c in base.columns if c != "phone"]
-    r = refreshed_base(spark, tables_dir)
-    old = base.select("phone", *[F.col(c).alias(f"o_{c}") for c in cols])
-    new = r.select("phone", *[F.col(c).alias(f"n_{c}") for c in cols])
-    j = old.join(new, on="phone")
+    j = refreshed_with_previous(spark, tables_dir, cols)
     doubles = {f.name for f in base.schema.fields if f.dataType.typeName() == "double"}
 
     def differs(c: str):
-        o, n = F.col(f"o_{c}"), F.col(f"n_{c}")
+        o, n = F.col(f"prev_{c}"), F.col(c)
         if c in doubles:
             o, n = F.round(o, 4), F.round(n, 4)
         return F.count(F.when(~o.eqNullSafe(n), 1)).alias(c)

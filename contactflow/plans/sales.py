@@ -34,6 +34,10 @@ def _decoded(spark: SparkSession, tables_dir: str) -> DataFrame:
     return SA.decode_reports(table(spark, tables_dir, "report_cells"))
 
 
+def _cells(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return table(spark, tables_dir, "report_cells")
+
+
 def mail_route(spark: SparkSession, tables_dir: str, as_of: date | str = S.SAMPLE_AS_OF) -> DataFrame:
     """Run-date messages paired with every campaign that lists their sender."""
     routed = M.route(table(spark, tables_dir, "mail_messages"), table(spark, tables_dir, "mail_routes"), as_of)
@@ -59,22 +63,25 @@ def reporting_calendar(spark: SparkSession, tables_dir: str, days: int = S.SAMPL
 
 
 def mail_intake_audit(spark: SparkSession, tables_dir: str, as_of: date | str = S.SAMPLE_AS_OF) -> DataFrame:
-    """Per run-date message: campaigns reached, attachments, workbooks, kept and skipped."""
+    """Per run-date message: campaigns reached, attachments, workbooks, kept and skipped.
+
+    One pass over the mailbox: each message is outer-joined to the route addresses (a few
+    rows) and grouped back to one row; its campaign list is bounded by the number of routes."""
     messages = M.messages_on(table(spark, tables_dir, "mail_messages"), as_of)
-    routed = M.route(table(spark, tables_dir, "mail_messages"), table(spark, tables_dir, "mail_routes"), as_of)
-    # At most one row per route per message: bounded by the number of campaigns.
-    per_msg = routed.groupBy("message_id").agg(F.sort_array(F.collect_set("campaign")).alias("campaigns"))
+    addresses = M.route_addresses(table(spark, tables_dir, "mail_routes"))
+    routed = messages.join(addresses, F.lower(messages["sender"]) == addresses["address"], "left")
+    per_msg = routed.groupBy("message_id").agg(
+        F.first("sender").alias("sender"), F.first("attachments").alias("attachments"),
+        F.sort_array(F.collect_set("campaign")).alias("campaigns"))
 
     def is_book(a):
         return F.lower(M.extension(a["file_name"])) == S.REPORT_EXTENSION
 
-    j = messages.join(per_msg, on="message_id", how="left").withColumn(
-        "campaigns", F.coalesce(F.col("campaigns"), F.array().cast("array<string>")))
     attachments = F.size("attachments")
     workbooks = F.size(F.filter("attachments", is_book))
-    return j.select("message_id", "sender", "campaigns", attachments.alias("attachments"),
-                    workbooks.alias("workbooks"), (workbooks * F.size("campaigns")).alias("kept"),
-                    (attachments - workbooks).alias("skipped"))
+    return per_msg.select("message_id", "sender", "campaigns", attachments.alias("attachments"),
+                          workbooks.alias("workbooks"), (workbooks * F.size("campaigns")).alias("kept"),
+                          (attachments - workbooks).alias("skipped"))
 
 
 def sales_report_decode(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -85,12 +92,12 @@ def sales_report_decode(spark: SparkSession, tables_dir: str) -> DataFrame:
 def latest_report_per_campaign(spark: SparkSession, tables_dir: str,
                                as_of: date | str = S.SAMPLE_AS_OF) -> DataFrame:
     """Per campaign, the run date's last non-empty report: the one that decides the month."""
-    return SA.latest_reports(_picked(spark, tables_dir, as_of), _decoded(spark, tables_dir), as_of)
+    return SA.latest_reports(_picked(spark, tables_dir, as_of), _cells(spark, tables_dir), as_of)
 
 
 def refreshed_sales(spark: SparkSession, tables_dir: str, as_of: date | str = S.SAMPLE_AS_OF,
                     run_ts: datetime = S.SAMPLE_RUN_TS) -> DataFrame:
-    return SA.refresh_month(table(spark, tables_dir, "sales_loaded"), _decoded(spark, tables_dir),
+    return SA.refresh_month(table(spark, tables_dir, "sales_loaded"), _cells(spark, tables_dir),
                             _picked(spark, tables_dir, as_of), as_of, run_ts)
 
 
@@ -113,7 +120,8 @@ def run_sales_refresh(spark: SparkSession, tables_dir: str, output_path: str, at
 
 
 def _batch(spark: SparkSession, tables_dir: str, as_of: date | str, run_ts: datetime) -> DataFrame:
-    return SA.campaign_rows(_decoded(spark, tables_dir), _picked(spark, tables_dir, as_of), run_ts)
+    picked = _picked(spark, tables_dir, as_of)
+    return SA.campaign_rows(SA.decode_picked(_cells(spark, tables_dir), picked), picked, run_ts)
 
 
 def sales_upsert(spark: SparkSession, tables_dir: str, as_of: date | str = S.SAMPLE_AS_OF,
@@ -154,12 +162,12 @@ def sales_reconciliation(spark: SparkSession, tables_dir: str, as_of: date | str
     """Per (campaign, sale number) of reporting campaigns: added, removed, changed or same."""
     start = ntz(month_start(as_of))
     picked = _picked(spark, tables_dir, as_of)
-    decoded = _decoded(spark, tables_dir)
-    winners = SA.latest_reports(picked, decoded, as_of)
+    cells = _cells(spark, tables_dir)
+    winners = SA.latest_reports(picked, cells, as_of)
     campaigns = winners.select("campaign")
     old = (table(spark, tables_dir, "sales_loaded").join(campaigns, on="campaign", how="left_semi")
            .where(F.col("fecha_de_venta") >= start))
-    new = (SA.campaign_rows(decoded, winners, run_ts, cut_mobile_account=True)
+    new = (SA.campaign_rows(SA.decode_picked(cells, winners), winners, run_ts, cut_mobile_account=True)
            .where(F.col("fecha_de_venta") >= start))
     values = [c for c in S.SALES_COLUMNS if c != "numero_de_venta"]
 

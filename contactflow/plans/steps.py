@@ -65,8 +65,9 @@ def exclude_prefix(spark: SparkSession, tables_dir: str) -> DataFrame:
 def sold_phones_union(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The phones of the four sold lists stacked (repeats kept), as the sold rule reads them."""
     entries = table(spark, tables_dir, "suppression_entries")
-    lists = [entries.where(F.col("list_name") == name) for name in S.SOLD_LISTS]
-    return sold_phones(lists)
+    # The lists share one table here, so one filtered scan stacks them; separate list tables
+    # are stacked with `operators.eligibility.sold_phones`.
+    return sold_phones([entries.where(F.col("list_name").isin(*S.SOLD_LISTS))])
 
 
 # ------------------------------------------------------------------ channel steps, each alone

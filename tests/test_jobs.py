@@ -75,7 +75,9 @@ def test_sales_refresh_job(spark, sf001, tmp_path):
 
 def test_bad_sale_date_raises_and_writes_nothing(spark, sf001, tmp_path):
     cells = table(spark, sf001, "report_cells")
-    first_data = cells.where(F.col("row_no") == 2).select("message_id", "attachment_no").limit(1).first()
+    picked = sales.attachment_intake(spark, sf001).select("message_id", "attachment_no")
+    first_data = (cells.where(F.col("row_no") == 2).join(picked, ["message_id", "attachment_no"], "left_semi")
+                  .select("message_id", "attachment_no").limit(1).first())
     # A made-up unreadable date in one report row.
     broken = cells.withColumn("cells", F.when(
         (F.col("message_id") == first_data.message_id) & (F.col("attachment_no") == first_data.attachment_no)
