@@ -41,7 +41,18 @@ def usable_calls(calls: DataFrame, start: date, end: date) -> DataFrame:
     ).withColumn("hour", F.hour(ts))
 
 
+def cell_totals(calls: DataFrame, train_start: date, score_start: date, score_end: date) -> DataFrame:
+    """One pass over the calls: attempt and contact sums per (phone, plataforma, hour) and
+    side ('train' before `score_start`, 'score' from it). The model only needs these sums,
+    so training and scoring read this small table instead of the raw log twice."""
+    rows = usable_calls(calls, train_start, score_end)
+    side = F.when(F.col("date_last_call") < ntz(score_start), F.lit("train")).otherwise(F.lit("score"))
+    return rows.groupBy("phone", "plataforma", "hour", side.alias("side")).agg(
+        F.sum("calls").alias("calls"), F.sum("cto_calls").alias("cto_calls"))
+
+
 def fit(training: DataFrame, context_prior: float = 50.0, phone_prior: float = 10.0) -> PropensityModel:
+    """Fit on rows (or per-cell sums) with phone, plataforma, hour, calls and cto_calls."""
     # One number, fetched once and used as a literal by every later step; with no training
     # rows the model knows nothing and starts from even odds.
     rate = training.agg((F.sum("cto_calls") / F.sum("calls")).alias("p0")).first()["p0"]

@@ -95,7 +95,8 @@ def refresh_month(loaded: DataFrame, cells: DataFrame, picked: DataFrame, as_of:
     from contactflow.operators.tables import replace_since
 
     start = month_start(as_of)
-    winners = latest_reports(picked, cells, as_of)
+    # One row per campaign, read by three branches below: materialised once.
+    winners = latest_reports(picked, cells, as_of).checkpoint()
     rows = campaign_rows(decode_picked(cells, winners), winners, run_ts, cut_mobile_account=True)
     kept = rows.where(F.col("fecha_de_venta") >= ntz(start)).select(*SALES_TABLE_COLUMNS)
     return replace_since(loaded.select(*SALES_TABLE_COLUMNS), kept, "fecha_de_venta", start,

@@ -121,7 +121,9 @@ def run_sales_refresh(spark: SparkSession, tables_dir: str, output_path: str, at
 
 def _batch(spark: SparkSession, tables_dir: str, as_of: date | str, run_ts: datetime) -> DataFrame:
     picked = _picked(spark, tables_dir, as_of)
-    return SA.campaign_rows(SA.decode_picked(_cells(spark, tables_dir), picked), picked, run_ts)
+    # The day's decoded rows feed both the keyed and the NULL-key branches of the merge:
+    # checkpointed once so the reports are decoded once.
+    return SA.campaign_rows(SA.decode_picked(_cells(spark, tables_dir), picked), picked, run_ts).checkpoint()
 
 
 def sales_upsert(spark: SparkSession, tables_dir: str, as_of: date | str = S.SAMPLE_AS_OF,
@@ -163,7 +165,7 @@ def sales_reconciliation(spark: SparkSession, tables_dir: str, as_of: date | str
     start = ntz(month_start(as_of))
     picked = _picked(spark, tables_dir, as_of)
     cells = _cells(spark, tables_dir)
-    winners = SA.latest_reports(picked, cells, as_of)
+    winners = SA.latest_reports(picked, cells, as_of).checkpoint()
     campaigns = winners.select("campaign")
     old = (table(spark, tables_dir, "sales_loaded").join(campaigns, on="campaign", how="left_semi")
            .where(F.col("fecha_de_venta") >= start))
