@@ -117,3 +117,16 @@ def test_csv_chunks_have_headers(spark, tmp_path):
             lines = fh.read().splitlines()
         assert lines[0] == "id,v"
         assert all(line.endswith(",1234.50") or line.endswith(",") for line in lines[1:])
+
+
+def test_original_headers_are_mapped(spark, tmp_path):
+    from contactflow import settings as S
+    from contactflow.sources.workbook import read_workbooks
+    folder = str(tmp_path / "orig")
+    os.makedirs(folder)
+    headers = list(S.LEAD_HEADER_MAP)
+    # A made-up customer under the workbook's original headers.
+    row = ["3001234567" if h == "TeleNum" else ("Campaña X" if h == "NombreCampaña" else None) for h in headers]
+    xlsx.write_workbook(os.path.join(folder, "orig.xlsx"), headers, [row])
+    got = read_workbooks(spark, folder, S.LEAD_HEADERS, header_names=S.LEAD_HEADER_MAP).collect()
+    assert len(got) == 1 and got[0].telenum == "3001234567" and got[0].nombrecampana == "Campaña X"
