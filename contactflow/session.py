@@ -32,26 +32,35 @@ def build_session(app_name: str = "contactflow", master: str | None = None,
     return builder.getOrCreate()
 
 
+class MissingSharedFolderError(RuntimeError):
+    pass
+
+
 def shared_dir(spark: SparkSession) -> str:
-    """The cluster's shared checkpoint folder, set to a fresh local one only when unset.
+    """The cluster's shared checkpoint folder (`spark.checkpoint.dir`).
 
-    Lineage cuts, streaming checkpoints and stand-in outputs go below this folder, so
-    on a cluster they land on shared storage that survives the loss of an executor.
+    Lineage cuts, streaming checkpoints and job outputs without an explicit location go
+    below this folder, so on a cluster they land on shared storage that survives the loss
+    of an executor. Only a local-mode session without the setting gets a fresh folder of
+    its own; on a cluster a missing setting is an error, never a machine-local folder.
     """
     sc = spark.sparkContext
     current = spark.conf.get("spark.checkpoint.dir", None) or sc.getCheckpointDir()
     if not current:
+        if not sc.master.startswith("local"):
+            raise MissingSharedFolderError(
+                "set spark.checkpoint.dir to a folder on shared storage that every executor can reach")
         current = tempfile.mkdtemp(prefix="contactflow-ckpt-")
         spark.conf.set("spark.checkpoint.dir", current)
     if not sc.getCheckpointDir():
         sc.setCheckpointDir(current)
-    return current[len("file:"):] if current.startswith("file:") else current
+    return current[len("file:"):] if current.startswith("file:") and "://" not in current else current
 
 
 def run_dir(spark: SparkSession, label: str) -> str:
     """A new folder path below the shared folder, unique to one run of one job."""
-    base = shared_dir(spark)
-    return os.path.join(base, f"{label}-{uuid.uuid4().hex[:12]}")
+    base = shared_dir(spark).rstrip("/")
+    return f"{base}/{label}-{uuid.uuid4().hex[:12]}"
 
 
 def ship_package(spark: SparkSession) -> None:
@@ -59,21 +68,24 @@ def ship_package(spark: SparkSession) -> None:
 
     Jobs that run Python inside tasks (workbook codecs, grouped Arrow functions) call this;
     when the package is already installed on the executors the shipped copy is harmless."""
+    import io
     import zipfile
 
     import contactflow
+    from contactflow.sources.files import write_bytes
 
     sc = spark.sparkContext
     if getattr(sc, "_contactflow_shipped", False):
         return
     pkg_dir = os.path.dirname(os.path.abspath(contactflow.__file__))
-    archive = os.path.join(run_dir(spark, "pyfiles"), "contactflow.zip")
-    os.makedirs(os.path.dirname(archive), exist_ok=True)
-    with zipfile.ZipFile(archive, "w", zipfile.ZIP_DEFLATED) as zf:
-        for root, _, files in os.walk(pkg_dir):
-            for name in files:
+    buffer = io.BytesIO()
+    with zipfile.ZipFile(buffer, "w", zipfile.ZIP_DEFLATED) as zf:
+        for root, _, names in os.walk(pkg_dir):
+            for name in names:
                 if name.endswith(".py") or name.endswith(".sql"):
                     full = os.path.join(root, name)
                     zf.write(full, os.path.relpath(full, os.path.dirname(pkg_dir)))
+    archive = f"{run_dir(spark, 'pyfiles')}/contactflow.zip"
+    write_bytes(archive, buffer.getvalue())
     sc.addPyFile(archive)
     sc._contactflow_shipped = True

@@ -5,12 +5,13 @@ split of files over tasks are Spark's) and decodes each workbook inside the task
 `mapInArrow`, emitting Arrow batches; every file is decoded in parallel and no bytes pass
 through the driver. Writing numbers the rows in a global order, groups them into files of
 at most N rows (a bounded group) and writes each file inside a task under a name fixed by
-the data, so a retried task rewrites the same file.
+the data, so a retried task rewrites the same file. Files go through Arrow's filesystem
+layer, so the destination may be a local folder or a distributed-storage URI.
 """
 
 from __future__ import annotations
 
-import os
+import posixpath
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,6 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from contactflow.operators.sequence import number_rows
+from contactflow.sources.files import local_path, make_dirs
 
 SHEET_ROW_LIMIT = 1_048_576
 
@@ -26,10 +28,6 @@ class MissingHeaderError(ValueError):
     pass
 
 
-def _local(path: str) -> str:
-    return path[len("file:"):] if path.startswith("file:") else path
-
-
 def read_workbooks(spark: SparkSession, folder: str, columns: Sequence[str], glob: str = "*.xlsx",
                    header_names: dict[str, str] | None = None, file_column: str | None = "source_file",
                    row_column: str | None = "source_row", batch_rows: int = 8192) -> DataFrame:
@@ -57,7 +55,7 @@ def read_workbooks(spark: SparkSession, folder: str, columns: Sequence[str], glo
             paths = batch.column("path").to_pylist()
             contents = batch.column("content")
             for i, path in enumerate(paths):
-                name = os.path.basename(_local(path))
+                name = posixpath.basename(local_path(path))
                 header = None
                 out = [[] for _ in range(width)]
                 for row_no, cells in xlsx.iter_sheet(contents[i].as_py()):
@@ -101,8 +99,8 @@ def write_workbooks(df: DataFrame, dest_dir: str, prefix: str, rows_per_file: in
     if rows_per_file > SHEET_ROW_LIMIT - 1:
         raise ValueError(f"a sheet holds at most {SHEET_ROW_LIMIT - 1} data rows")
     columns = list(df.columns)
-    dest = _local(dest_dir)
-    os.makedirs(dest, exist_ok=True)
+    dest = local_path(dest_dir)
+    make_dirs(dest)
     numbered = number_rows(df, list(order_by), "_seq").withColumn(
         "_file", F.floor((F.col("_seq") - 1) / rows_per_file).cast("long"))
     manifest_schema = "file_name string, rows long, first_row long, last_row long"
@@ -112,12 +110,12 @@ def write_workbooks(df: DataFrame, dest_dir: str, prefix: str, rows_per_file: in
         file_no = table.column("_file")[0].as_py()
         name = f"{prefix}_{file_no:06d}.xlsx"
         rows = zip(*[table.column(c).to_pylist() for c in columns]) if columns else iter(())
-        n = xlsx.write_workbook(os.path.join(dest, name), columns, rows)
+        n = xlsx.write_workbook(posixpath.join(dest, name), columns, rows)
         seqs = table.column("_seq")
         return pa.table({"file_name": [name], "rows": [n], "first_row": [seqs[0].as_py()],
                          "last_row": [seqs[len(seqs) - 1].as_py()]})
 
     manifest = numbered.groupBy("_file").applyInArrow(write_one, manifest_schema).persist()
     (manifest.orderBy("file_name").coalesce(1).write.mode("overwrite").option("header", True)
-     .csv(os.path.join(dest, "_manifest.csv")))
+     .csv(posixpath.join(dest_dir, "_manifest.csv")))
     return manifest

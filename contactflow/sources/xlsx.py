@@ -1,7 +1,7 @@
 """A minimal Office Open XML spreadsheet codec for the first sheet of a workbook.
 
-It runs inside Spark tasks (one workbook per call) and needs only the standard library:
-a workbook is a zip of XML parts. Reading covers shared and inline strings, rich-text runs,
+It runs inside Spark tasks (one workbook per call); encoding and decoding need only the
+standard library, as a workbook is a zip of XML parts. Reading covers shared and inline strings, rich-text runs,
 sparse cells, numbers, booleans, errors and date-styled numbers (rendered as ISO text);
 writing produces inline strings, numbers and date cells. Characters XML cannot carry are
 escaped as `_xHHHH_`, as spreadsheet applications do.
@@ -10,8 +10,8 @@ escaped as `_xHHHH_`, as spreadsheet applications do.
 from __future__ import annotations
 
 import datetime as dt
+import io
 import math
-import os
 import re
 import zipfile
 from collections.abc import Iterable, Iterator, Sequence
@@ -259,16 +259,16 @@ def _cell_xml(ref: str, value) -> str:
     return f'<c r="{ref}" t="inlineStr"><is><t xml:space="preserve">{escape_text(text)}</t></is></c>'
 
 
-def write_workbook(path: str, header: Sequence[str], rows: Iterable[Sequence],
-                   row_numbers: Iterable[int] | None = None) -> int:
-    """Write a one-sheet workbook: `header` in row 1, then each row at the next sheet row
-    (or at its entry of `row_numbers`, which must increase). Written to a temporary name and
-    renamed, so a retried task replaces the file whole. Returns the number of data rows."""
+def workbook_bytes(header: Sequence[str], rows: Iterable[Sequence],
+                   row_numbers: Iterable[int] | None = None) -> tuple[bytes, int]:
+    """A one-sheet workbook as bytes: `header` in row 1, then each row at the next sheet row
+    (or at its entry of `row_numbers`, which must increase). Returns the bytes and the
+    number of data rows."""
     letters = [column_letters(i) for i in range(len(header))]
-    tmp = f"{path}.tmp-{os.getpid()}"
     n = 0
     numbers = iter(row_numbers) if row_numbers is not None else None
-    with zipfile.ZipFile(tmp, "w", zipfile.ZIP_DEFLATED) as zf:
+    buffer = io.BytesIO()
+    with zipfile.ZipFile(buffer, "w", zipfile.ZIP_DEFLATED) as zf:
         zf.writestr("[Content_Types].xml", _CONTENT_TYPES)
         zf.writestr("_rels/.rels", _ROOT_RELS)
         zf.writestr("xl/workbook.xml", _WORKBOOK)
@@ -291,5 +291,16 @@ def write_workbook(path: str, header: Sequence[str], rows: Iterable[Sequence],
                     buf = []
             out.write("".join(buf).encode())
             out.write(b"</sheetData></worksheet>")
-    os.replace(tmp, path)
+    return buffer.getvalue(), n
+
+
+def write_workbook(path: str, header: Sequence[str], rows: Iterable[Sequence],
+                   row_numbers: Iterable[int] | None = None) -> int:
+    """Write a one-sheet workbook (see `workbook_bytes`) to a local path or a URI on any
+    filesystem Arrow supports. Written to a temporary name and moved, so a retried task
+    replaces the file whole. Returns the number of data rows."""
+    from contactflow.sources.files import write_bytes
+
+    data, n = workbook_bytes(header, rows, row_numbers)
+    write_bytes(path, data)
     return n

@@ -10,6 +10,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from contactflow.sources import files
+
 ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
@@ -29,7 +31,7 @@ def stream_table(spark: SparkSession, folder: str, name: str, schema: T.StructTy
     reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    if os.path.isdir(path):
+    if files.is_dir(path):
         return reader.parquet(path)
     # A single file: address it through a glob so the source has a directory to list.
     return reader.option("basePath", folder).parquet(os.path.join(folder, f"{name}.parque[t]"))
@@ -47,7 +49,7 @@ def write_batch(df: DataFrame, root: str, batch_id: int) -> None:
 def read_batches(spark: SparkSession, root: str, schema: T.StructType, before: int | None = None) -> DataFrame:
     """All rows written so far (optionally only by batches before `before`), with batch_id."""
     full = T.StructType(list(schema.fields) + [T.StructField("batch_id", T.LongType())])
-    if not os.path.isdir(root) or not any(n.startswith("batch_id=") for n in os.listdir(root)):
+    if not any(n.startswith("batch_id=") for n in files.child_names(root)):
         return spark.createDataFrame([], full)
     df = spark.read.schema(full).option("basePath", root).parquet(os.path.join(root, "batch_id=*"))
     return df if before is None else df.where(F.col("batch_id") < before)
@@ -77,10 +79,8 @@ SNAPSHOTS = "_snapshots"
 
 def _snapshot_ids(root: str) -> list[int]:
     folder = os.path.join(root, SNAPSHOTS)
-    if not os.path.isdir(folder):
-        return []
-    return sorted(int(n.split("=", 1)[1]) for n in os.listdir(folder) if n.startswith("upto=") and
-                  os.path.exists(os.path.join(folder, n, "_SUCCESS")))
+    return sorted(int(n.split("=", 1)[1]) for n in files.child_names(folder) if n.startswith("upto=") and
+                  files.exists(os.path.join(folder, n, "_SUCCESS")))
 
 
 def read_latest(spark: SparkSession, root: str, schema: T.StructType, keys: Sequence[str]) -> DataFrame:
