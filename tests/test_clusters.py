@@ -32,6 +32,27 @@ def test_components_match_union_find(spark):
     assert got == want
 
 
+@pytest.mark.parametrize("seed", [1, 2, 3])
+def test_random_graphs_match_union_find(spark, seed):
+    import random
+
+    rng = random.Random(seed)
+    nodes = [f"n{rng.randrange(10**6):07d}" for _ in range(150)]
+    edges = [(rng.choice(nodes), rng.choice(nodes)) for _ in range(120)]
+    # Two stars sharing a leaf, and a leaf that is also a centre: shapes the star test must reject.
+    edges += [("x5", "x1"), ("x5", "x2"), ("x2", "x0"), ("y9", "y3"), ("y3", "y1")]
+    df = spark.createDataFrame(edges, "a string, b string")
+    got = {r.node: r.component for r in connected_components(df).collect()}
+    want = brute_force_components([(a, b) for a, b in edges if a != b])
+    assert got == want
+
+
+def test_star_forest_is_returned_as_is(spark):
+    edges = [(5, 1), (7, 1), (9, 2), (4, 3)]
+    got = {r.node: r.component for r in connected_components(spark.createDataFrame(edges, "a long, b long")).collect()}
+    assert got == {5: 1, 7: 1, 1: 1, 9: 2, 2: 2, 4: 3, 3: 3}
+
+
 @pytest.mark.parametrize("folder", ["sf001", "odd"])
 def test_identity_clusters(spark, request, folder):
     tables_dir = request.getfixturevalue(folder)
