@@ -52,6 +52,12 @@ class Window:
         """True for times in [start, end); NULL times are outside."""
         return (ts >= ntz(self.start)) & (ts < ntz(self.end))
 
+    def covers_day(self, day: Column) -> Column:
+        """True for calendar days holding some time of the window: a predicate on a date
+        partition column, so the scan skips whole day folders."""
+        last = (self.end - timedelta(microseconds=1)).date()
+        return (day >= F.lit(self.start.date())) & (day <= F.lit(last))
+
 
 def day_bounds(as_of: date | str) -> Window:
     """The calendar day of `as_of` as a half-open window."""

@@ -22,7 +22,13 @@ MATCHED = "_matched"
 
 
 def in_window(log: DataFrame, ts_col: str, window: Window) -> DataFrame:
-    return log.where(window.contains(F.col(ts_col)))
+    """Log rows whose time falls in the window. When the log is stored one folder per day
+    (a `log_day` partition column), the same window also filters the day, which Spark
+    applies to the folder listing: days outside the window are never opened."""
+    rows = log.where(window.contains(F.col(ts_col)))
+    if S.LOG_DAY_COLUMN in log.columns:
+        rows = rows.where(window.covers_day(F.col(S.LOG_DAY_COLUMN)))
+    return rows
 
 
 def stack_providers(feeds: Mapping[int, DataFrame], constants: Mapping[int, Mapping[str, object]] | None = None) -> DataFrame:

@@ -121,7 +121,7 @@ def provider_union(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def lookback_filter(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Activity rows of the four logs inside the trailing window, as (source, phone, ts, ...)."""
-    return attempts(spark, tables_dir).where(_window().contains(F.col("ts")))
+    return attempts(spark, tables_dir, window=_window())
 
 
 def phone_suffix_step(spark: SparkSession, tables_dir: str) -> DataFrame:

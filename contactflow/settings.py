@@ -94,3 +94,9 @@ SPREADSHEET_EPOCH = "1899-12-30 00:00:00"
 
 # Attachment extension kept by the sales mailbox (compared ignoring case).
 REPORT_EXTENSION = ".xlsx"
+
+# Date partition column of activity logs stored one folder per day (optional layout).
+LOG_DAY_COLUMN = "log_day"
+# Time column of each activity log.
+LOG_TIME_COLUMNS = {"sms_log": "date_last_sms", "ivr_log": "date_last_ivr", "call_log": "date_last_call",
+                    "whatsapp_log": "MES_CREATION_DATE"}
