@@ -10,11 +10,14 @@ from pyspark.sql import SparkSession
 
 
 def build_session(app_name: str = "contactflow", master: str | None = None,
-                  shuffle_partitions: int | None = None) -> SparkSession:
+                  shuffle_partitions: int | None = None, advisory_partition_size: str = "256m") -> SparkSession:
     """Session with the settings the jobs are tuned for.
 
     Adaptive execution re-plans joins at run time (broadcasting a side only when its
-    measured size is under the threshold) and splits skewed shuffle partitions.
+    measured size is under the threshold) and splits skewed shuffle partitions. Shuffle
+    output is coalesced toward `advisory_partition_size` per task rather than toward the
+    most tasks, so a large cluster runs a few thousand right-sized tasks instead of
+    many tiny ones; `shuffle_partitions` is the upper bound it starts from.
     """
     builder = (
         SparkSession.builder.appName(app_name)
@@ -22,6 +25,8 @@ def build_session(app_name: str = "contactflow", master: str | None = None,
         .config("spark.sql.adaptive.enabled", "true")
         .config("spark.sql.adaptive.coalescePartitions.enabled", "true")
         .config("spark.sql.adaptive.skewJoin.enabled", "true")
+        .config("spark.sql.adaptive.coalescePartitions.parallelismFirst", "false")
+        .config("spark.sql.adaptive.advisoryPartitionSizeInBytes", advisory_partition_size)
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.sql.execution.arrow.pyspark.enabled", "true")
     )
