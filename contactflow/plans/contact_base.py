@@ -192,6 +192,27 @@ def carrier_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
                     ((F.col("apto") == 1) & F.col("new_network").isNotNull() & ~allowed).alias("excluded_next")))
 
 
+def refresh_rerun_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Phones whose eligibility a second refresh with the same inputs would change.
+
+    The carrier rule reads the network stored before this run's SMS and IVR reports
+    overwrite it, so the refresh is not idempotent. Rerunning only the rules on the
+    refreshed rows gives the second run's eligibility: the channel and totals steps never
+    touch eligibility, and their second pass rewrites the same values from the same window.
+    One refresh plan; the list lookup's shuffle is shared by both rule passes."""
+    t = _inputs(spark, tables_dir)
+    lookup = list_lookup(t["suppression_entries"])
+    first = refresh(t["contact_base"], t["suppression_entries"], t["sms_log"], t["ivr_log"], t["call_log"],
+                    t["whatsapp_log"], S.SAMPLE_AS_OF, S.SAMPLE_DAYS)
+    carried = first.withColumns({"apto_first": F.col("apto"), "motivo_first": F.col("motivo_no_apto")})
+    second = apply_rules(carried, lookup)
+    changed = ~F.col("apto_first").eqNullSafe(F.col("apto")) | ~F.col("motivo_first").eqNullSafe(
+        F.col("motivo_no_apto"))
+    return second.where(changed).select(
+        "phone", "network", "apto_first", "motivo_first", F.col("apto").alias("apto_second"),
+        F.col("motivo_no_apto").alias("motivo_second"))
+
+
 def base_refresh_diff(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rows changed per column by the refresh (NULL-safe; doubles compared at 4 decimals)."""
     base = table(spark, tables_dir, "contact_base")

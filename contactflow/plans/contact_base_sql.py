@@ -230,6 +230,16 @@ FROM contact_base b JOIN refreshed r ON b.phone = r.phone
 WHERE b.network IS DISTINCT FROM r.network
 """
 
+# A second run changes only rows the first left eligible whose (new) network fails the
+# carrier rule: the other rules already saw the same values in the first run.
+REFRESH_RERUN_CHANGES_SQL = f"""
+WITH {REFRESH_CTES}
+SELECT phone, network, apto AS apto_first, motivo_no_apto AS motivo_first, 0 AS apto_second,
+       'OPERADOR' AS motivo_second
+FROM refreshed
+WHERE apto = 1 AND network IS NOT NULL AND network NOT IN ('Otros Operadores', 'Claro (Comcel - Comunicacion Celular S.A.)')
+"""
+
 _BASE_DIFF_COLUMNS = (
     "network", "apto", "motivo_no_apto", "exclusion_ventas", "exclusion_blacklist", "exclusion_pospago", "sms",
     "cto_sms", "no_cto_sms", "date_last_sms", "last_status_sms", "ivr", "cto_ivr", "no_cto_ivr", "date_last_ivr",
