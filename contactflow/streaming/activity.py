@@ -111,11 +111,15 @@ def _alert_batch(spark: SparkSession, out_dir: str, limit: int):
     alerts = os.path.join(out_dir, "alerts")
 
     def handle(df: DataFrame, batch_id: int) -> None:
+        # Two writes read the batch's updated keys: kept once so the micro-batch's
+        # aggregation is not computed twice.
+        df = df.persist()
         changelog(df, batch_id)
         # Alerts raised by earlier batches only, so a replayed batch makes the same decision.
         raised = read_batches(spark, alerts, DAILY_SCHEMA, before=batch_id).select("phone", "day")
         new = df.where(F.col("attempts") > limit).join(raised, on=["phone", "day"], how="left_anti")
         write_batch(new.select("phone", "day", "attempts"), alerts, batch_id)
+        df.unpersist()
 
     return handle
 
