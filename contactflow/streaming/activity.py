@@ -4,7 +4,8 @@ and per-day pressure alerts.
 No watermark is set: every row counts however late it arrives, so aggregation state holds
 one entry per key (per phone, or per day and status and sender) and lives in the
 checkpoint's state store (RocksDB by default here). Each micro-batch's updated keys are
-appended to a changelog; the current result is the last row per key.
+appended to a changelog that is folded to the latest row per key every epoch of batches;
+the current result is the last row per key.
 """
 
 from __future__ import annotations
@@ -18,8 +19,8 @@ from pyspark.sql import types as T
 from contactflow.operators.logs import LOGS, log_attempts
 from contactflow.session import run_dir
 from contactflow.sources.tables import table
-from contactflow.streaming.common import (changelog_writer, read_batches, read_latest, run_until_caught_up,
-                                          stream_table, use_rocksdb_state, write_batch)
+from contactflow.streaming.common import (batch_log_writer, changelog_writer, read_latest, read_log,
+                                          run_until_caught_up, stream_table, use_rocksdb_state)
 
 TOTALS_SCHEMA = T.StructType([
     T.StructField("source", T.StringType()), T.StructField("phone", T.StringType()),
@@ -109,6 +110,7 @@ def streaming_whatsapp_status(spark: SparkSession, tables_dir: str, out_dir: str
 def _alert_batch(spark: SparkSession, out_dir: str, limit: int):
     changelog = changelog_writer(spark, os.path.join(out_dir, "changelog"), DAILY_SCHEMA, ["phone", "day"])
     alerts = os.path.join(out_dir, "alerts")
+    record_alerts = batch_log_writer(spark, alerts, DAILY_SCHEMA)
 
     def handle(df: DataFrame, batch_id: int) -> None:
         # Two writes read the batch's updated keys: kept once so the micro-batch's
@@ -116,9 +118,9 @@ def _alert_batch(spark: SparkSession, out_dir: str, limit: int):
         df = df.persist()
         changelog(df, batch_id)
         # Alerts raised by earlier batches only, so a replayed batch makes the same decision.
-        raised = read_batches(spark, alerts, DAILY_SCHEMA, before=batch_id).select("phone", "day")
+        raised = read_log(spark, alerts, DAILY_SCHEMA, before=batch_id).select("phone", "day")
         new = df.where(F.col("attempts") > limit).join(raised, on=["phone", "day"], how="left_anti")
-        write_batch(new.select("phone", "day", "attempts"), alerts, batch_id)
+        record_alerts(new.select("phone", "day", "attempts"), batch_id)
         df.unpersist()
 
     return handle
@@ -145,7 +147,7 @@ def pressure_alerts_result(spark: SparkSession, out_dir: str, limit: int = ALERT
 
 def raised_alerts(spark: SparkSession, out_dir: str) -> DataFrame:
     """Alerts as raised, one per (phone, day), with the attempts at the time and the batch."""
-    return read_batches(spark, os.path.join(out_dir, "alerts"), DAILY_SCHEMA)
+    return read_log(spark, os.path.join(out_dir, "alerts"), DAILY_SCHEMA)
 
 
 def streaming_pressure_alerts(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:

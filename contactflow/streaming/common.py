@@ -1,5 +1,11 @@
 """Shared plumbing for the streaming jobs: file-table sources, per-batch sinks and reads of
-the latest value per key from an update-mode changelog."""
+what earlier batches wrote.
+
+Each micro-batch writes its own folder, so a replayed batch overwrites exactly its own
+rows. Folders are grouped in epochs of a fixed number of batches, and at the end of each
+epoch the log is folded into a snapshot (all rows, or the latest row per key). A batch that
+needs what came before reads the newest snapshot and at most the current epoch's folders,
+so its cost does not grow with the age of the stream."""
 
 from __future__ import annotations
 
@@ -37,22 +43,53 @@ def stream_table(spark: SparkSession, folder: str, name: str, schema: T.StructTy
     return reader.option("basePath", folder).parquet(os.path.join(folder, f"{name}.parque[t]"))
 
 
-def batch_path(root: str, batch_id: int) -> str:
-    return os.path.join(root, f"batch_id={batch_id}")
+BATCHES_PER_EPOCH = 100
+EPOCH = "epoch_start"
+
+
+def _epoch_start(batch_id: int, every: int = BATCHES_PER_EPOCH) -> int:
+    return (batch_id // every) * every
+
 
+def batch_path(root: str, batch_id: int, every: int = BATCHES_PER_EPOCH) -> str:
+    """`<root>/epoch_start=<first batch of its epoch>/batch_id=<id>`: batches are grouped in
+    epochs of `every`, so a reader lists a few epoch folders, never every batch ever run."""
+    return f"{root}/{EPOCH}={_epoch_start(batch_id, every)}/batch_id={batch_id}"
 
-def write_batch(df: DataFrame, root: str, batch_id: int) -> None:
+
+def write_batch(df: DataFrame, root: str, batch_id: int, every: int = BATCHES_PER_EPOCH) -> None:
     """Write one micro-batch's rows to its own folder; a replay of the batch overwrites it."""
-    df.write.mode("overwrite").parquet(batch_path(root, batch_id))
+    df.write.mode("overwrite").parquet(batch_path(root, batch_id, every))
+
+
+def _epoch_starts(root: str) -> list[int]:
+    prefix = f"{EPOCH}="
+    return sorted(int(n[len(prefix):]) for n in files.child_names(root) if n.startswith(prefix))
 
 
-def read_batches(spark: SparkSession, root: str, schema: T.StructType, before: int | None = None) -> DataFrame:
-    """All rows written so far (optionally only by batches before `before`), with batch_id."""
+def read_batches(spark: SparkSession, root: str, schema: T.StructType, before: int | None = None,
+                 after: int | None = None) -> DataFrame:
+    """Rows written by batches with after < batch_id < before (either bound optional), with
+    batch_id. Only the epoch folders that can hold such batches are listed and read."""
     full = T.StructType(list(schema.fields) + [T.StructField("batch_id", T.LongType())])
-    if not any(n.startswith("batch_id=") for n in files.child_names(root)):
+    starts = _epoch_starts(root)
+    chosen = []
+    for i, start in enumerate(starts):
+        end = starts[i + 1] if i + 1 < len(starts) else None  # batches of this epoch are < end
+        if before is not None and start >= before:
+            continue
+        if after is not None and end is not None and end <= after + 1:
+            continue
+        chosen.append(f"{root}/{EPOCH}={start}/batch_id=*")
+    if not chosen:
         return spark.createDataFrame([], full)
-    df = spark.read.schema(full).option("basePath", root).parquet(os.path.join(root, "batch_id=*"))
-    return df if before is None else df.where(F.col("batch_id") < before)
+    with_epoch = T.StructType(list(full.fields) + [T.StructField(EPOCH, T.LongType())])
+    df = spark.read.schema(with_epoch).option("basePath", root).parquet(*chosen).drop(EPOCH)
+    if before is not None:
+        df = df.where(F.col("batch_id") < before)
+    if after is not None:
+        df = df.where(F.col("batch_id") > after)
+    return df
 
 
 def latest_per_key(changelog: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -72,56 +109,79 @@ def run_until_caught_up(writer_start: Callable[[], object]) -> None:
         raise query.exception()
 
 
-# ------------------------------------------------------------------ changelog compaction
+# ------------------------------------------------------------------ compaction
 
 SNAPSHOTS = "_snapshots"
 
+# A reduction folds the rows of many batches (with batch_id) into the rows a snapshot keeps,
+# again with batch_id; it is given the last batch the snapshot covers.
+Reduce = Callable[[DataFrame, int], DataFrame]
+
+
+def keep_all(rows: DataFrame, upto: int) -> DataFrame:
+    """Keep every row as written, with its own batch_id."""
+    return rows
+
+
+def keep_latest(keys: Sequence[str]) -> Reduce:
+    """Keep the last written row of each key (dated as the snapshot's last batch)."""
+    def reduce(rows: DataFrame, upto: int) -> DataFrame:
+        return latest_per_key(rows, keys).withColumn("batch_id", F.lit(upto).cast("long"))
+    return reduce
+
 
 def _snapshot_ids(root: str) -> list[int]:
-    folder = os.path.join(root, SNAPSHOTS)
+    folder = f"{root}/{SNAPSHOTS}"
     return sorted(int(n.split("=", 1)[1]) for n in files.child_names(folder) if n.startswith("upto=") and
-                  files.exists(os.path.join(folder, n, "_SUCCESS")))
+                  files.exists(f"{folder}/{n}/_SUCCESS"))
 
 
-def read_latest(spark: SparkSession, root: str, schema: T.StructType, keys: Sequence[str]) -> DataFrame:
-    """Latest row per key: the newest snapshot plus the batches written after it."""
-    snaps = _snapshot_ids(root)
-    batches = read_batches(spark, root, schema)
+def read_log(spark: SparkSession, root: str, schema: T.StructType, before: int | None = None,
+             snapshot_before: int | None = None) -> DataFrame:
+    """Rows (with batch_id) of every batch before `before`: the newest complete snapshot
+    covering only such batches (and ending before `snapshot_before`, when given), plus the
+    batches written after it."""
+    limit = before if snapshot_before is None else snapshot_before
+    snaps = [u for u in _snapshot_ids(root) if limit is None or u < limit]
     if not snaps:
-        return latest_per_key(batches, keys)
+        return read_batches(spark, root, schema, before=before)
     upto = snaps[-1]
-    snap = spark.read.schema(schema).parquet(os.path.join(root, SNAPSHOTS, f"upto={upto}")).withColumn(
-        "batch_id", F.lit(upto).cast("long"))
-    return latest_per_key(snap.unionByName(batches.where(F.col("batch_id") > upto)), keys)
-
-
-def compact(spark: SparkSession, root: str, schema: T.StructType, keys: Sequence[str], upto: int) -> None:
-    """Fold every batch up to `upto` into one snapshot, so reads stop growing with the number
-    of micro-batches. Older batch folders stay until their owner removes them; the snapshot
-    is only used once complete (its _SUCCESS marker exists)."""
-    snaps = _snapshot_ids(root)
-    if snaps and snaps[-1] >= upto:
-        return
-    if snaps:
-        # Rows from batches after `upto` must not enter this snapshot.
-        base = spark.read.schema(schema).parquet(os.path.join(root, SNAPSHOTS, f"upto={snaps[-1]}")).withColumn(
-            "batch_id", F.lit(snaps[-1]).cast("long"))
-        rows = base.unionByName(read_batches(spark, root, schema).where(
-            (F.col("batch_id") > snaps[-1]) & (F.col("batch_id") <= upto)))
-    else:
-        rows = read_batches(spark, root, schema).where(F.col("batch_id") <= upto)
-    latest_rows = latest_per_key(rows, keys).select(*schema.fieldNames())
-    latest_rows.write.mode("overwrite").parquet(os.path.join(root, SNAPSHOTS, f"upto={upto}"))
+    full = T.StructType(list(schema.fields) + [T.StructField("batch_id", T.LongType())])
+    snap = spark.read.schema(full).parquet(f"{root}/{SNAPSHOTS}/upto={upto}")
+    return snap.unionByName(read_batches(spark, root, schema, before=before, after=upto))
 
 
-def changelog_writer(spark: SparkSession, root: str, schema: T.StructType, keys: Sequence[str],
-                     compact_every: int = 100):
-    """foreachBatch function appending a micro-batch's updated keys to the changelog and
-    compacting it every `compact_every` batches."""
+def read_latest(spark: SparkSession, root: str, schema: T.StructType, keys: Sequence[str]) -> DataFrame:
+    """Latest row per key of an update-mode changelog."""
+    return latest_per_key(read_log(spark, root, schema), keys)
+
+
+def compact(spark: SparkSession, root: str, schema: T.StructType, reduce: Reduce, upto: int) -> None:
+    """Fold every batch up to `upto` into one snapshot (the previous snapshot plus the batches
+    after it), so reads stop growing with the number of micro-batches. A replayed batch
+    rebuilds the same snapshot; a snapshot is only used once complete (its _SUCCESS marker
+    exists). Batch folders stay where they are."""
+    # Never from the snapshot being written: a replayed batch rebuilds it from the one before.
+    rows = read_log(spark, root, schema, before=upto + 1, snapshot_before=upto)
+    folded = reduce(rows, upto).select(*schema.fieldNames(), "batch_id")
+    folded.write.mode("overwrite").parquet(f"{root}/{SNAPSHOTS}/upto={upto}")
+
+
+def batch_log_writer(spark: SparkSession, root: str, schema: T.StructType, reduce: Reduce = keep_all,
+                     every: int = BATCHES_PER_EPOCH):
+    """Function appending a micro-batch's rows to the log under `root` and compacting the log
+    at the end of every epoch of `every` batches."""
 
     def handle(df: DataFrame, batch_id: int) -> None:
-        write_batch(df, root, batch_id)
-        if compact_every and batch_id % compact_every == compact_every - 1:
-            compact(spark, root, schema, keys, batch_id)
+        write_batch(df, root, batch_id, every)
+        if every and batch_id % every == every - 1:
+            compact(spark, root, schema, reduce, batch_id)
 
     return handle
+
+
+def changelog_writer(spark: SparkSession, root: str, schema: T.StructType, keys: Sequence[str],
+                     compact_every: int = BATCHES_PER_EPOCH):
+    """foreachBatch function appending a micro-batch's updated keys to the changelog and
+    folding it to the latest row per key every `compact_every` batches."""
+    return batch_log_writer(spark, root, schema, keep_latest(keys), compact_every)

@@ -20,7 +20,8 @@ from contactflow.operators import leads as L
 from contactflow.operators import mail as M
 from contactflow.session import run_dir
 from contactflow.sources.tables import table
-from contactflow.streaming.common import read_batches, run_until_caught_up, stream_table, write_batch
+from contactflow.streaming.common import (batch_log_writer, batch_path, read_batches, read_log, run_until_caught_up,
+                                          stream_table, write_batch)
 
 
 # ------------------------------------------------------------------ lead workbooks
@@ -34,12 +35,14 @@ def start_lead_intake(spark: SparkSession, tables_dir: str, out_dir: str, as_of:
     done_files = os.path.join(out_dir, "files_done")
     done_schema = T.StructType([T.StructField("source_file", T.StringType())])
 
+    record_done = batch_log_writer(spark, done_files, done_schema)
+
     def handle(batch: DataFrame, batch_id: int) -> None:
         # Workbooks appended by earlier batches (one small row per file) are not appended again.
-        done = read_batches(spark, done_files, done_schema, before=batch_id).select("source_file")
+        done = read_log(spark, done_files, done_schema, before=batch_id).select("source_file")
         leads = L.intake(batch, as_of).join(done, on="source_file", how="left_anti").persist()
         write_batch(leads, lead_table, batch_id)
-        write_batch(leads.select("source_file").distinct(), done_files, batch_id)
+        record_done(leads.select("source_file").distinct(), batch_id)
         leads.unpersist()
 
     writer = (rows.writeStream.foreachBatch(handle)
@@ -86,9 +89,14 @@ def start_mail_intake(spark: SparkSession, tables_dir: str, out_dir: str, as_of:
     high_root = os.path.join(out_dir, "sequence_high")
     high_schema = T.StructType([T.StructField("seq", T.LongType())])
 
+    def highest(rows: DataFrame, upto: int) -> DataFrame:
+        return rows.agg(F.max("seq").alias("seq")).withColumn("batch_id", F.lit(upto).cast("long"))
+
+    record_high = batch_log_writer(spark, high_root, high_schema, highest)
+
     def handle(batch: DataFrame, batch_id: int) -> None:
         # The last sequence number used by earlier batches: one row per batch, not their rows.
-        earlier = read_batches(spark, high_root, high_schema, before=batch_id)
+        earlier = read_log(spark, high_root, high_schema, before=batch_id)
         offset = earlier.agg(F.coalesce(F.max("seq"), F.lit(0))).first()[0]
         kept = M.kept_attachments(M.route(batch, routes, as_of))
         kept = kept.withColumn("seq", F.col("seq") + F.lit(offset))
@@ -99,9 +107,9 @@ def start_mail_intake(spark: SparkSession, tables_dir: str, out_dir: str, as_of:
         write_batch(kept, kept_root, batch_id)
         stored = (kept.select("campaign", "saved_name", "message_id", "attachment_no")
                   .join(cells, on=["message_id", "attachment_no"]))
-        stored.write.mode("overwrite").partitionBy("campaign").parquet(os.path.join(store_root, f"batch_id={batch_id}"))
+        stored.write.mode("overwrite").partitionBy("campaign").parquet(batch_path(store_root, batch_id))
         high = kept.agg(F.coalesce(F.max("seq"), F.lit(offset)).cast("long").alias("seq"))
-        write_batch(high, high_root, batch_id)
+        record_high(high, batch_id)
         kept.unpersist()
 
     writer = (messages.writeStream.foreachBatch(handle)

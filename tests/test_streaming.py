@@ -92,5 +92,25 @@ def test_changelog_compaction_keeps_latest(spark, tmp_path):
     for i, rows in enumerate(batches):
         write(spark.createDataFrame(rows, schema), i)
     assert os.path.isdir(os.path.join(root, "_snapshots", "upto=3"))
+    assert sorted(os.listdir(root)) == ["_snapshots", "epoch_start=0", "epoch_start=2", "epoch_start=4"]
     got = sorted(tuple(r) for r in read_latest(spark, root, schema, ["k"]).collect())
     assert got == [("a", 9), ("b", 7), ("c", 6)]
+
+
+def test_log_reads_before_a_batch_use_only_earlier_rows(spark, tmp_path):
+    from pyspark.sql import types as T
+
+    from contactflow.streaming.common import batch_log_writer, keep_all, read_batches, read_log
+    schema = T.StructType([T.StructField("k", T.StringType())])
+    root = str(tmp_path / "log")
+    write = batch_log_writer(spark, root, schema, keep_all, every=3)
+    for i in range(9):
+        write(spark.createDataFrame([(f"r{i}",)], schema), i)
+    # Only the last batch can be replayed; batch 8 also closes an epoch and rebuilds its snapshot.
+    write(spark.createDataFrame([("r8-again",)], schema), 8)
+    for before in range(10):
+        got = sorted(r.batch_id for r in read_log(spark, root, schema, before=before).collect())
+        assert got == list(range(min(before, 9)))
+    assert sorted(r.batch_id for r in read_batches(spark, root, schema, after=4, before=8).collect()) == [5, 6, 7]
+    assert sorted(r.k for r in read_log(spark, root, schema).collect()) == sorted(
+        [f"r{i}" for i in range(8)] + ["r8-again"])
