@@ -1,10 +1,11 @@
 """Channel activity: trailing-window summaries of the SMS, IVR, call and WhatsApp logs, and
 the overwrite of a base phone's channel columns from them.
 
-Every summary is one `groupBy` with partial (map-side) aggregation, so a phone that holds
-a third of a log costs one row per map task before the shuffle. "Latest row" values are
-taken as the max of a struct led by the time, which is an aggregate, not a window: no task
-ever holds a whole group.
+Every summary starts with a `groupBy` whose buffers are fixed-width (sums, counts, latest
+times), grouped by the key and the row's text labels: Spark hash-aggregates it and combines
+it map-side, so a phone that holds a third of a log costs a handful of rows per map task
+before the shuffle. "Latest row" labels are then the max of a struct led by the time over
+those few combinations: an aggregate, not a window, so no task ever holds a whole group.
 """
 
 from __future__ import annotations
@@ -53,9 +54,14 @@ def sms_summary(sms_log: DataFrame, window: Window,
     for provider, value in override.items():
         net = F.when(F.col("provider") == provider, F.lit(value)).otherwise(net)
     rows = in_window(sms_log, "date_last_sms", window).withColumn("network", net)
+    # Raw rows meet only fixed-width buffers (hash aggregation, combined map-side); the
+    # latest row's texts are then picked among the few (status, network) combinations.
+    combos = rows.groupBy("provider", "phone", "status", "network").agg(
+        F.sum("sms").alias("sms"), F.sum("cto_sms").alias("cto_sms"), F.sum("no_cto_sms").alias("no_cto_sms"),
+        F.max("date_last_sms").alias("date_last_sms"))
     last = F.max(F.struct("date_last_sms", "status", "network"))
     return (
-        rows.groupBy("provider", "phone")
+        combos.groupBy("provider", "phone")
         .agg(F.sum("sms").alias("sms"), F.sum("cto_sms").alias("cto_sms"),
              F.sum("no_cto_sms").alias("no_cto_sms"), last.alias("_last"))
         .select("provider", "phone", "sms", "cto_sms", "no_cto_sms",
@@ -68,8 +74,11 @@ def ivr_summary(ivr_log: DataFrame, window: Window) -> DataFrame:
     """Per (provider, phone): sums of ivr, transferred, no_cto_ivr; latest time; the
     alphabetically greatest status; the network of the latest row."""
     rows = in_window(ivr_log, "date_last_ivr", window)
+    combos = rows.groupBy("provider", "phone", "status", "network").agg(
+        F.sum("ivr").alias("ivr"), F.sum("transferred").alias("transferred"),
+        F.sum("no_cto_ivr").alias("no_cto_ivr"), F.max("date_last_ivr").alias("date_last_ivr"))
     return (
-        rows.groupBy("provider", "phone")
+        combos.groupBy("provider", "phone")
         .agg(F.sum("ivr").alias("ivr"), F.sum("transferred").alias("transferred"),
              F.sum("no_cto_ivr").alias("no_cto_ivr"),
              F.max("status").alias("status"),
@@ -80,23 +89,24 @@ def ivr_summary(ivr_log: DataFrame, window: Window) -> DataFrame:
     )
 
 
-def _call_measures(prefix: str = "") -> list[Column]:
+def _call_combos(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Call sums, last call and last contacted call per `keys` and status: fixed-width
+    buffers only, so the raw rows are hash-aggregated and combined map-side."""
     cto_ts = F.when(F.col("cto_calls") >= 1, F.col("date_last_call"))
-    return [
-        F.sum("calls").alias(f"{prefix}calls"),
-        F.sum("cto_calls").alias(f"{prefix}cto_calls"),
-        F.sum("no_cto_calls").alias(f"{prefix}no_cto_calls"),
-        F.max("date_last_call").alias(f"{prefix}date_last_call"),
-        F.max(cto_ts).alias(f"{prefix}cto_date_max"),
-        F.coalesce(F.max("status"), F.lit("")).alias(f"{prefix}status_name"),
-    ]
+    return rows.groupBy(*keys, "status").agg(
+        F.count(F.lit(1)).alias("n"), F.sum("calls").alias("calls"), F.sum("cto_calls").alias("cto_calls"),
+        F.sum("no_cto_calls").alias("no_cto_calls"), F.max("date_last_call").alias("date_last_call"),
+        F.max(cto_ts).alias("cto_date_max"))
 
 
 def calls_summary(call_log: DataFrame, window: Window) -> DataFrame:
     """Per (plataforma, phone): call sums, last call, last call with a contact and the
     alphabetically greatest status ('' when all are NULL)."""
-    rows = in_window(call_log, "date_last_call", window)
-    return rows.groupBy("plataforma", "phone").agg(*_call_measures())
+    combos = _call_combos(in_window(call_log, "date_last_call", window), ("plataforma", "phone"))
+    return combos.groupBy("plataforma", "phone").agg(
+        F.sum("calls").alias("calls"), F.sum("cto_calls").alias("cto_calls"),
+        F.sum("no_cto_calls").alias("no_cto_calls"), F.max("date_last_call").alias("date_last_call"),
+        F.max("cto_date_max").alias("cto_date_max"), F.coalesce(F.max("status"), F.lit("")).alias("status_name"))
 
 
 def whatsapp_summary(whatsapp_log: DataFrame, window: Window,
@@ -180,10 +190,12 @@ def calls_by_platform(call_log: DataFrame, window: Window,
                       platforms: Mapping[str, str] = S.CALL_PLATFORMS) -> DataFrame:
     """One row per phone with the call summary of each routed platform side by side.
 
-    Conditional aggregation in a single pass over the log: equal to summarising per
-    (plataforma, phone) and pivoting, without a second shuffle. `_has_<prefix>` marks a
-    phone with at least one row of that platform."""
-    rows = in_window(call_log, "date_last_call", window).where(F.col("plataforma").isin(*platforms))
+    Conditional aggregation over the per (phone, plataforma, status) sums: equal to
+    summarising per (plataforma, phone) and pivoting, and the raw rows only ever meet a
+    hash aggregation. `_has_<prefix>` counts a phone's rows of that platform."""
+    rows = in_window(call_log, "date_last_call", window).where(
+        F.col("plataforma").isin(*platforms) & F.col("phone").isNotNull())
+    combos = _call_combos(rows, ("phone", "plataforma"))
     aggs = []
     for platform, prefix in platforms.items():
         on = F.col("plataforma") == platform
@@ -192,15 +204,15 @@ def calls_by_platform(call_log: DataFrame, window: Window,
             return F.when(on, F.col(c))
 
         aggs += [
-            F.count(F.when(on, 1)).alias(f"_has_{prefix}"),
+            F.sum(only("n")).alias(f"_has_{prefix}"),
             F.sum(only("calls")).alias(f"{prefix}__calls"),
             F.sum(only("cto_calls")).alias(f"{prefix}__cto_calls"),
             F.sum(only("no_cto_calls")).alias(f"{prefix}__no_cto_calls"),
             F.max(only("date_last_call")).alias(f"{prefix}__date_last_call"),
-            F.max(F.when(on & (F.col("cto_calls") >= 1), F.col("date_last_call"))).alias(f"{prefix}__cto_date_max"),
+            F.max(only("cto_date_max")).alias(f"{prefix}__cto_date_max"),
             F.coalesce(F.max(only("status")), F.lit("")).alias(f"{prefix}__status_name"),
         ]
-    return rows.where(F.col("phone").isNotNull()).groupBy("phone").agg(*aggs)
+    return combos.groupBy("phone").agg(*aggs)
 
 
 def overwrite_calls(base: DataFrame, by_platform: DataFrame,
