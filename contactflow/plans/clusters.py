@@ -35,9 +35,16 @@ def row_phone_sets(rows: DataFrame) -> DataFrame:
             .where(F.size("phones") > 0))
 
 
+def _as_number(phone: F.Column) -> F.Column:
+    """A valid phone (10 digits, never a leading zero) as a bigint: same order, same identity,
+    and fixed-width, so every aggregation over nodes stays a hash aggregation."""
+    return phone.cast("bigint")
+
+
 def clusters(rows: DataFrame) -> DataFrame:
     # Checkpointed once: the edges, the phones and the ID counts all read these sets.
-    sets = row_phone_sets(rows).checkpoint()
+    sets = row_phone_sets(rows).select(
+        "ident", F.transform("phones", _as_number).alias("phones")).checkpoint()
     # Each row becomes a star around its smallest phone; each ID a star around its smallest.
     row_edges = sets.select(F.explode("phones").alias("a"), F.array_min("phones").alias("b"))
     id_phone = sets.where(F.col("ident").isNotNull()).select("ident", F.explode("phones").alias("phone")).distinct()
@@ -51,8 +58,8 @@ def clusters(rows: DataFrame) -> DataFrame:
     idents = (id_phone.join(labelled, on="phone").select("cluster_id", "ident").distinct()
               .groupBy("cluster_id").agg(F.count(F.lit(1)).alias("cluster_ids")))
     return (labelled.join(sizes, on="cluster_id").join(idents, on="cluster_id", how="left")
-            .select("phone", "cluster_id", "cluster_phones",
-                    F.coalesce(F.col("cluster_ids"), F.lit(0)).cast("bigint").alias("cluster_ids")))
+            .select(F.col("phone").cast("string").alias("phone"), F.col("cluster_id").cast("string").alias("cluster_id"),
+                    "cluster_phones", F.coalesce(F.col("cluster_ids"), F.lit(0)).cast("bigint").alias("cluster_ids")))
 
 
 def identity_clusters(spark: SparkSession, tables_dir: str) -> DataFrame:
