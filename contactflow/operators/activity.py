@@ -44,6 +44,13 @@ def stack_providers(feeds: Mapping[int, DataFrame], constants: Mapping[int, Mapp
     return out
 
 
+def _by_phone(combos: DataFrame) -> DataFrame:
+    """Per-label combinations (already reduced from the raw rows) placed by phone alone: that
+    one partitioning serves the per (provider, phone) summary, the pick among providers and
+    the join with the base, so none of them shuffles again."""
+    return combos.repartition("phone")
+
+
 def sms_summary(sms_log: DataFrame, window: Window,
                 network_override: Mapping[int, str] | None = None) -> DataFrame:
     """Per (provider, phone): sums of sms, cto_sms, no_cto_sms; the latest send time and that
@@ -61,7 +68,7 @@ def sms_summary(sms_log: DataFrame, window: Window,
         F.max("date_last_sms").alias("date_last_sms"))
     last = F.max(F.struct("date_last_sms", "status", "network"))
     return (
-        combos.groupBy("provider", "phone")
+        _by_phone(combos).groupBy("provider", "phone")
         .agg(F.sum("sms").alias("sms"), F.sum("cto_sms").alias("cto_sms"),
              F.sum("no_cto_sms").alias("no_cto_sms"), last.alias("_last"))
         .select("provider", "phone", "sms", "cto_sms", "no_cto_sms",
@@ -78,7 +85,7 @@ def ivr_summary(ivr_log: DataFrame, window: Window) -> DataFrame:
         F.sum("ivr").alias("ivr"), F.sum("transferred").alias("transferred"),
         F.sum("no_cto_ivr").alias("no_cto_ivr"), F.max("date_last_ivr").alias("date_last_ivr"))
     return (
-        combos.groupBy("provider", "phone")
+        _by_phone(combos).groupBy("provider", "phone")
         .agg(F.sum("ivr").alias("ivr"), F.sum("transferred").alias("transferred"),
              F.sum("no_cto_ivr").alias("no_cto_ivr"),
              F.max("status").alias("status"),
