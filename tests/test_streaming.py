@@ -1,6 +1,5 @@
 import os
 
-import pytest
 from pyspark.sql import functions as F
 
 from contactflow.plans import activity_sql, leads_sql, sales_sql
