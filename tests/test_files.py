@@ -2,6 +2,8 @@
 
 import os
 
+import pytest
+
 from contactflow.operators import tables
 from contactflow.sources import files
 
@@ -37,3 +39,43 @@ def test_versioned_table_pointer(spark, tmp_path):
     assert tables.versions(root) == [1, 2]
     assert spark.read.parquet(second).count() == 2
     assert os.path.exists(os.path.join(str(tmp_path), "t", "_current"))
+
+
+class _StubContext:
+    def __init__(self, master, checkpoint_dir=None):
+        self.master = master
+        self._dir = checkpoint_dir
+
+    def getCheckpointDir(self):
+        return self._dir
+
+    def setCheckpointDir(self, path):
+        self._dir = path
+
+
+class _StubConf:
+    def __init__(self, values):
+        self.values = values
+
+    def get(self, key, default=None):
+        return self.values.get(key, default)
+
+    def set(self, key, value):
+        self.values[key] = value
+
+
+class _StubSession:
+    def __init__(self, master, conf):
+        self.sparkContext = _StubContext(master)
+        self.conf = _StubConf(conf)
+
+
+def test_cluster_session_needs_a_shared_folder():
+    from contactflow.session import MissingSharedFolderError, shared_dir
+
+    with pytest.raises(MissingSharedFolderError):
+        shared_dir(_StubSession("yarn", {}))
+    # A configured folder is used as given; this object-store URI is made up for the test.
+    configured = _StubSession("yarn", {"spark.checkpoint.dir": "s3a://bucket/checkpoints"})
+    assert shared_dir(configured) == "s3a://bucket/checkpoints"
+    assert configured.sparkContext.getCheckpointDir() == "s3a://bucket/checkpoints"
