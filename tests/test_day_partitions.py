@@ -37,3 +37,11 @@ def test_window_prunes_day_folders(spark, by_day):
     plan = contact_base.contact_base_refresh(spark, by_day)._jdf.queryExecution().executedPlan().toString()
     assert f"PartitionFilters: [isnotnull({S.LOG_DAY_COLUMN}" in plan
     assert plan.count(f"{S.LOG_DAY_COLUMN}#") > 0
+
+
+def test_streams_read_day_folders(spark, sf001, by_day, tmp_path):
+    from contactflow.streaming import activity as stream
+    from contactflow.streaming.streaming_sql import CHANNEL_TOTALS_SQL
+    from tests.oracle import assert_same
+
+    assert_same(stream.streaming_channel_totals(spark, by_day, str(tmp_path / "totals")), sf001, CHANNEL_TOTALS_SQL)
