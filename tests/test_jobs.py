@@ -111,3 +111,15 @@ def test_reload_and_replace_since(spark):
     fresh = spark.createDataFrame([("E", dt.datetime(2024, 1, 5))], "sale string, d timestamp_ntz")
     got = sorted(r.sale for r in replace_since(target, fresh, "d", dt.date(2024, 1, 1)).collect())
     assert got == ["B", "C", "E"]
+
+
+def test_lead_base_merge_job(spark, sf0001, tmp_path):
+    out = str(tmp_path / "base_with_leads")
+    leads.run_lead_base_merge(spark, sf0001, out)
+    merged = spark.read.parquet(out)
+    base = table(spark, sf0001, "contact_base")
+    assert merged.count() == merged.select("phone").distinct().count()
+    assert base.exceptAll(merged.select(*base.columns)).count() == 0
+    assert merged.count() == leads.lead_base_merge(spark, sf0001).count()
+    with pytest.raises(ValueError):
+        leads.run_lead_base_merge(spark, sf0001, os.path.join(sf0001, "contact_base.parquet"))
