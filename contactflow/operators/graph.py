@@ -59,6 +59,9 @@ def _is_star_forest(edges: DataFrame) -> bool:
 def connected_components(edges: DataFrame, max_rounds: int = 64) -> DataFrame:
     """(node, component) for every node on an edge, `component` being the smallest node of
     its component. `edges` has string or numeric columns a and b."""
+    from contactflow.session import shared_dir
+
+    shared_dir(edges.sparkSession)
     current = _canonical(edges).checkpoint()
     for _ in range(max_rounds):
         if _is_star_forest(current):

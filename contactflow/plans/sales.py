@@ -19,7 +19,7 @@ from contactflow.functions.dates import as_date, month_start, ntz
 from contactflow.operators import mail as M
 from contactflow.operators import sales as SA
 from contactflow.operators.tables import reload, upsert
-from contactflow.sources.tables import table
+from contactflow.sources.tables import table, table_path
 
 SALES_KEY = ("campaign", "numero_de_venta")
 BATCH_ORDER = ("received_ts", "message_id", "attachment_no", "row_no")
@@ -189,3 +189,25 @@ def sales_reconciliation(spark: SparkSession, tables_dir: str, as_of: date | str
               .otherwise("changed"))
     return per.select("campaign", "numero_de_venta", status.alias("status"),
                       F.col("old_rows").cast("bigint"), F.col("new_rows").cast("bigint"))
+
+
+def run_sales_upsert(spark: SparkSession, tables_dir: str, output_path: str, as_of: date | str,
+                     run_ts: datetime) -> str:
+    """Write the sales table merged with the day's report rows (by campaign and sale number,
+    later rows winning) to `output_path`, a new location: the merge reads the current table,
+    so it is never written over it."""
+    current = table_path(tables_dir, "sales_loaded")
+    if output_path.rstrip("/") in (tables_dir.rstrip("/"), current.rstrip("/")):
+        raise ValueError("the merged sales table must go to a new location, not over its input")
+    sales_upsert(spark, tables_dir, as_of, run_ts).write.mode("overwrite").parquet(output_path)
+    return output_path
+
+
+def run_sales_reload(spark: SparkSession, tables_dir: str, target_path: str, as_of: date | str,
+                     run_ts: datetime) -> str:
+    """Replace the whole table at `target_path` with the day's report rows, one row per key.
+    The new rows are built from the mailbox tables only and checkpointed before the write, so
+    the target can be overwritten in place; a rerun writes the same table."""
+    reloaded = sales_reload(spark, tables_dir, as_of, run_ts).checkpoint()
+    reloaded.write.mode("overwrite").parquet(target_path)
+    return target_path

@@ -123,3 +123,20 @@ def test_lead_base_merge_job(spark, sf0001, tmp_path):
     assert merged.count() == leads.lead_base_merge(spark, sf0001).count()
     with pytest.raises(ValueError):
         leads.run_lead_base_merge(spark, sf0001, os.path.join(sf0001, "contact_base.parquet"))
+
+
+def test_sales_upsert_and_reload_jobs(spark, sf001, tmp_path):
+    run_ts = dt.datetime(2026, 11, 25, 20)
+    merged = sales.run_sales_upsert(spark, sf001, str(tmp_path / "merged"), "2026-11-25", run_ts)
+    got = spark.read.parquet(merged)
+    want = sales.sales_upsert(spark, sf001, "2026-11-25", run_ts)
+    assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
+    with pytest.raises(ValueError):
+        sales.run_sales_upsert(spark, sf001, os.path.join(sf001, "sales_loaded.parquet"), "2026-11-25", run_ts)
+    # The reload replaces whatever the target held.
+    target = str(tmp_path / "target")
+    table(spark, sf001, "sales_loaded").write.parquet(target)
+    sales.run_sales_reload(spark, sf001, target, "2026-11-25", run_ts)
+    reloaded = spark.read.parquet(target)
+    want = sales.sales_reload(spark, sf001, "2026-11-25", run_ts)
+    assert reloaded.exceptAll(want).count() == 0 and want.exceptAll(reloaded).count() == 0
