@@ -35,3 +35,39 @@ def test_refresh_reads_only_needed_base_columns(spark, sf0001):
     plan = physical_plan(contact_base.contact_pressure_refresh(spark, sf0001))
     schema = [line for line in plan.splitlines() if line.startswith("ReadSchema")]
     assert len(schema) == 1 and "ratio_trx" not in schema[0] and "date_last_sms" in schema[0]
+
+
+def _sorted_scan_aggregates(plan: str) -> int:
+    """Partial sort aggregations reading a scan with no exchange in between: a map-side
+    sort of raw input rows."""
+    lines = plan.splitlines()
+    found = 0
+    for i, line in enumerate(lines):
+        if "SortAggregate" in line and "partial_" in line:
+            for below in lines[i + 1:]:
+                if "Exchange" in below:
+                    break
+                if "Scan" in below:
+                    found += 1
+                    break
+    return found
+
+
+LOG_READERS = [contact_base.contact_base_refresh, contact_base.sms_summary, contact_base.ivr_summary,
+               contact_base.calls_summary, activity.phone_last_touch, activity.channel_daily_activity,
+               activity.rolling_contact_pressure]
+
+
+@pytest.mark.parametrize("job", LOG_READERS, ids=[j.__name__ for j in LOG_READERS])
+def test_raw_log_rows_are_hash_aggregated(spark, sf0001, job):
+    plan = job(spark, sf0001)._jdf.queryExecution().executedPlan().toString()
+    assert _sorted_scan_aggregates(plan) == 0
+
+
+def test_detector_sees_a_sorted_scan_aggregate(spark, sf0001):
+    from pyspark.sql import functions as F
+
+    from contactflow.sources.tables import table
+
+    df = table(spark, sf0001, "sms_log").groupBy("phone").agg(F.max("status"))
+    assert _sorted_scan_aggregates(df._jdf.queryExecution().executedPlan().toString()) == 1
