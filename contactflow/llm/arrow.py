@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Callable, Iterator, Mapping
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import DataType, StructField, StructType
 
@@ -14,6 +14,18 @@ from contactflow.session import ship_package
 Columns = Mapping[str, pa.Array | list]
 
 
+BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
+
+
+def prepare(spark: SparkSession) -> None:
+    """Let tasks import this package, and hand them texts in batches of about 8 MB unless the
+    session has a limit of its own: Spark's default of 64 MB takes several times that in
+    every Python worker."""
+    ship_package(spark)
+    if spark.conf.get(BATCH_BYTES).lower() in ("67108864b", "64m", "64mb"):
+        spark.conf.set(BATCH_BYTES, "8m")
+
+
 def _typed(values: pa.Array | list, kind: pa.DataType) -> pa.Array:
     return values.cast(kind) if isinstance(values, pa.Array) else pa.array(values, kind)
 
@@ -34,5 +46,5 @@ def add_columns(df: DataFrame, compute: Callable[[pa.RecordBatch], Columns], new
                     [*(batch.column(n) for n in names), *(_typed(made[n], kinds[n]) for n in kinds)],
                     names=[*names, *kinds])
 
-    ship_package(df.sparkSession)
+    prepare(df.sparkSession)
     return df.mapInArrow(run, schema)

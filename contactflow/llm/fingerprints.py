@@ -21,9 +21,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StringType
 
-from contactflow.llm.arrow import add_columns
+from contactflow.llm.arrow import add_columns, prepare
 from contactflow.llm.words import find_words, shingles, text_blocks
-from contactflow.session import ship_package
 
 SIZE = 128
 SHINGLE_WORDS = 5
@@ -109,7 +108,7 @@ def merged_fingerprints(df: DataFrame, key: str, name: str = "fingerprint", size
         f = merge_sketches(group.column(1).to_pylist(), size)
         return pa.table({key: group.column(0)[:1], name: [f], "distinct_shingles": [distinct_shingles(f, size)]})
 
-    ship_package(df.sparkSession)
+    prepare(df.sparkSession)
     kind = df.schema[key].dataType.simpleString()
     parts = df.select(F.col(key), F.col(name)).mapInArrow(partly, f"`{key}` {kind}, `{name}` string")
     return parts.groupBy(key).applyInArrow(fully, f"`{key}` {kind}, `{name}` string, distinct_shingles double")

@@ -21,8 +21,7 @@ from pyspark.sql import Window as W
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StringType
 
-from contactflow.llm.arrow import add_columns
-from contactflow.session import ship_package
+from contactflow.llm.arrow import add_columns, prepare
 
 PROFILE_GRAMS = 300
 UNKNOWN = "und"
@@ -95,7 +94,7 @@ def learn_profiles(docs: DataFrame, size: int = PROFILE_GRAMS) -> Profiles:
             yield pa.RecordBatch.from_arrays([pa.array([language] * len(grams), pa.string()), pa.array(grams), pa.array(counts)],
                                              names=["lang", "gram", "n"])
 
-    ship_package(docs.sparkSession)
+    prepare(docs.sparkSession)
     counted = docs.select("text", "lang").where("lang IS NOT NULL").mapInArrow(count, "lang string, gram bigint, n bigint")
     total = counted.groupBy("lang", "gram").agg(F.sum("n").alias("n")).where("gram != 0")
     rank = F.row_number().over(W.partitionBy("lang").orderBy(F.desc("n"), "gram"))

@@ -23,8 +23,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType
 from xxhash import xxh3_128_digest
 
-from contactflow.llm.arrow import add_columns
-from contactflow.session import run_dir, ship_package
+from contactflow.llm.arrow import add_columns, prepare
+from contactflow.session import run_dir
 
 MIN_DOCUMENTS = 10
 BATCHES = 4
@@ -79,7 +79,7 @@ def drop_frequent_lines(docs: DataFrame, min_documents: int = MIN_DOCUMENTS, bat
     """`docs` with `kept_text` (the lines that stay, joined by line breaks), `n_lines` (before)
     and `n_dropped`. `docs` needs doc_id and text."""
     spark = docs.sparkSession
-    ship_package(spark)
+    prepare(spark)
     folder = run_dir(spark, "lines")
     document = {"_id": F.col("doc_id"), "_hash": F.xxhash64("text")}
 

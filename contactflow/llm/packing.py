@@ -29,9 +29,10 @@ from pyspark.sql import Window as W
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+from contactflow.llm.arrow import prepare
 from contactflow.llm.bpe import tokenizer_text
 from contactflow.llm.pretokens import encode_column
-from contactflow.session import run_dir, ship_package
+from contactflow.session import run_dir
 
 SEQUENCE_TOKENS = 4096
 CLOSING_ID = 1
@@ -209,7 +210,7 @@ def tokenise(docs: DataFrame, path: str | None = None, size: int = SEQUENCE_TOKE
                     pa.int64(), pa.int32(), pa.int64(), pa.int64(), pa.binary(), pa.int64(), pa.int32(), pa.int64()))],
                 names=["doc_id", "piece", "start", "length", "ids", "ids_crc32", "_part", "_rank"])
 
-    ship_package(docs.sparkSession)
+    prepare(docs.sparkSession)
     return docs.select("doc_id", "text", F.spark_partition_id().alias("_part")).mapInArrow(run, PIECES)
 
 

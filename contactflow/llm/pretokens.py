@@ -16,7 +16,7 @@ import pyarrow as pa
 
 from contactflow.llm.words import LOWER, range_hashes, text_blocks
 
-KEPT_WORDS = 800_000  # encoded words a process keeps; it then starts afresh
+KEPT_WORDS = 400_000  # encoded words a process keeps; it then starts afresh
 
 _SPACE, _LETTER, _DIGIT, _OTHER = range(4)
 _KIND = np.full(256, _OTHER, np.uint8)
