@@ -68,10 +68,18 @@ def distinct_shingles(fingerprint: str | None, size: int = SIZE) -> float:
     return float(len(hashes)) if len(hashes) < size else (size - 1) / (float(hashes[-1]) / 2.0**64)
 
 
-def with_fingerprints(docs: DataFrame, names: Mapping[str, str], size: int = SIZE) -> DataFrame:
-    """`docs` with fingerprints of text columns: {text column: name of its fingerprint}."""
-    return add_columns(docs, lambda batch: {name: sketch_texts(batch.column(text), size) for text, name in names.items()},
-                       {name: StringType() for name in names.values()})
+def with_fingerprints(docs: DataFrame, names: Mapping[str, str], likeness: Mapping[str, tuple[str, str]] | None = None,
+                      size: int = SIZE) -> DataFrame:
+    """`docs` with fingerprints of text columns, {text column: name of its fingerprint}, and
+    the resemblance of pairs of them, {name: (fingerprint, fingerprint)}, in the same pass."""
+
+    def run(batch: pa.RecordBatch) -> dict[str, list]:
+        made = {name: sketch_texts(batch.column(text), size) for text, name in names.items()}
+        return made | {name: [compare(x, y, size)[0] for x, y in zip(made[a], made[b])]
+                       for name, (a, b) in (likeness or {}).items()}
+
+    return add_columns(docs, run, {name: StringType() for name in names.values()} | {
+        name: DoubleType() for name in likeness or {}})
 
 
 def with_likeness(df: DataFrame, pairs: Mapping[str, tuple[str, str]], contained: bool = False,
