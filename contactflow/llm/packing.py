@@ -4,7 +4,7 @@ Only documents longer than a sequence are cut, into full sequences and a rest. W
 packed is the histogram of piece lengths, whose size does not depend on the number of
 documents: patterns of up to four length classes that fill a sequence are enumerated,
 non-negative least squares finds how often each is needed to use up the histogram, and the
-whole number of repeats is laid out. The pieces left over go, longest first, into the
+whole number of repeats is laid out, the last piece of each being the longest that fits. The pieces left over go, longest first, into the
 fullest sequence that still has room, gaps of the patterns included. The result is a short
 list of rules "the n-th to m-th piece of this length go to sequences s, s + 1, ... at this
 offset", which each task applies to its own pieces.
@@ -16,7 +16,7 @@ separate documents. An empty table gives no pieces.
 from __future__ import annotations
 
 import zlib
-from bisect import bisect_left, insort
+from bisect import bisect_left, bisect_right, insort
 from collections import defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass
@@ -36,7 +36,7 @@ from contactflow.session import run_dir
 
 SEQUENCE_TOKENS = 4096
 CLOSING_ID = 1
-CLASSES = 48  # length classes the patterns are made of
+CLASSES = 64  # length classes the patterns are made of
 PATTERN_PIECES = 4
 
 
@@ -119,20 +119,31 @@ def lay_out(histogram: dict[int, int], size: int = SEQUENCE_TOKENS, classes: int
         for c in choice:
             uses[c - 1, i] += 1
     fitted = non_negative_least_squares(uses, by_class[1:])
-    lengths_of = defaultdict(list)
-    for length in sorted(left):
-        lengths_of[-(-length // width)].append(length)
+    lengths = sorted(left)
+
+    def longest(most: int, above: int, used: dict[int, int]) -> int | None:
+        """The longest length over `above` and up to `most` of which pieces are left."""
+        at = bisect_right(lengths, most) - 1
+        while at >= 0 and lengths[at] > above:
+            if left[lengths[at]] > used.get(lengths[at], 0):
+                return lengths[at]
+            if not left[lengths[at]]:
+                del lengths[at]
+            at -= 1
+        return None
+
     for i in np.flatnonzero(fitted >= 1):
-        repeats = int(fitted[i])
+        repeats, (*others, last) = int(fitted[i]), choices[i][::-1]
         while repeats:
             chosen, need = [], {}
-            for c in choices[i]:  # the longest pieces left of each class
-                found = next((x for x in reversed(lengths_of[c]) if left[x] > need.get(x, 0)), None)
+            for c in (*others, None):  # the last piece fills the room that the others leave
+                room = size - sum(chosen)
+                found = longest(room, (last - 2) * width, need) if c is None else longest(min(c * width, room), (c - 1) * width, need)
                 if found is None:
                     break
                 chosen.append(found)
                 need[found] = need.get(found, 0) + 1
-            if len(chosen) < len(choices[i]) or sum(chosen) > size:
+            if len(chosen) < len(choices[i]):
                 break
             count = min(repeats, *(left[x] // n for x, n in need.items()))
             offset = 0

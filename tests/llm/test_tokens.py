@@ -1,3 +1,5 @@
+from bisect import bisect_left, insort
+
 import numpy as np
 import pyarrow as pa
 import pytest
@@ -32,6 +34,17 @@ def test_round_trip_of_odd_texts(documents, odd_texts):
         assert row.decoded == LIBRARY.decode(ids(text or ""), skip_special_tokens=False)
 
 
+def best_fit(lengths):
+    """Sequences that best-fit decreasing, one piece at a time, needs."""
+    free, opened = [], 0
+    for length in sorted(map(int, lengths), reverse=True):
+        at = bisect_left(free, length)
+        opened += at == len(free)
+        room = free.pop(at) if at < len(free) else 4096
+        insort(free, room - length)
+    return opened
+
+
 @pytest.mark.parametrize("lengths", [[], [5], [1366] * 100, [4096, 1, 4095, 7], list(np.random.default_rng(0).integers(1, 4097, 3000)),
                                      list(np.clip(np.random.default_rng(1).lognormal(6.3, 1, 20_000), 1, 4096).astype(int))])
 def test_layout_places_every_piece_once_without_gaps(lengths):
@@ -48,8 +61,7 @@ def test_layout_places_every_piece_once_without_gaps(lengths):
             assert offset == end
             end += length
         assert end <= 4096
-    fit = sum(n / (4096 // k) for k, n in histogram.items()) if len(histogram) == 1 else sum(lengths) / 4096
-    assert len(at) <= fit * 1.005 + 1
+    assert len(at) <= best_fit(lengths) * 1.002 + 1
 
 
 def test_packed_sequences_hold_the_documents(documents, odd_texts):
