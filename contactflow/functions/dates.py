@@ -70,7 +70,8 @@ def month_start(as_of: date | str) -> date:
 
 
 NUMBER_PATTERN = r"^\s*[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\s*$"
-ISO_DATETIME_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}$"
+# A date, or a date and time with or without seconds and a fraction of them.
+ISO_DATETIME_PATTERN = r"^\s*[0-9]{4}-[0-9]{2}-[0-9]{2}([ T][0-9]{2}:[0-9]{2}(:[0-9]{2}(\.[0-9]{1,9})?)?)?\s*$"
 
 
 def from_serial(days: Column) -> Column:
@@ -84,12 +85,12 @@ def parse_sale_time(cell: Column, strict: bool = True) -> Column:
     """Read a sales-report date cell per value: a number is a day serial, ISO text is a
     timestamp, NULL or blank is NULL, anything else raises (or is NULL when not strict)."""
     number = F.when(cell.rlike(NUMBER_PATTERN), F.trim(cell).cast("double"))
-    iso = F.when(cell.rlike(ISO_DATETIME_PATTERN), F.to_timestamp_ntz(cell, F.lit("yyyy-MM-dd HH:mm:ss")))
+    iso = F.when(cell.rlike(ISO_DATETIME_PATTERN), F.trim(cell).try_cast("timestamp_ntz"))
     blank = cell.isNull() | (F.trim(cell) == "")
     bad = F.raise_error(F.concat(F.lit("unreadable sale date cell: "), cell)).cast("timestamp_ntz")
     return (
         F.when(blank, F.lit(None).cast("timestamp_ntz"))
         .when(cell.rlike(NUMBER_PATTERN), from_serial(number))
-        .when(cell.rlike(ISO_DATETIME_PATTERN), iso)
+        .when(iso.isNotNull(), iso)
         .otherwise(bad if strict else F.lit(None).cast("timestamp_ntz"))
     )

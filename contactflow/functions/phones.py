@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from contactflow.settings import LANDLINE_PREFIX, MOBILE_PREFIX, VALID_PHONE_PATTERN
 
 # A numeric spreadsheet cell read as text: digits followed by '.0'.
-WHOLE_FLOAT_PATTERN = r"^([0-9]+)\.0$"
+WHOLE_FLOAT_PATTERN = r"^([0-9]+)\.0\z"
 
 
 def digits_only(raw: Column) -> Column:

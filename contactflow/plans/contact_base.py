@@ -19,6 +19,7 @@ from contactflow.functions.dates import Window
 from contactflow.operators import activity as A
 from contactflow.operators.eligibility import ELIGIBILITY_COLUMNS, apply_rules, list_lookup
 from contactflow.operators.pressure import PRESSURE_COLUMNS, recompute_pressure
+from contactflow.sources.files import require_new_location
 from contactflow.sources.tables import table
 
 CHANNEL_COLUMNS = (
@@ -62,9 +63,7 @@ def run_contact_base_refresh(spark: SparkSession, tables_dir: str, output_path:
 
     The result is a pure function of the inputs and the parameters, so a rerun after a
     stop writes the same base; the committer publishes the folder only when complete."""
-    if output_path.rstrip("/") == tables_dir.rstrip("/") or output_path.startswith(
-            f"{tables_dir.rstrip('/')}/contact_base.parquet"):
-        raise ValueError("the refreshed base must go to a new location, not over its input")
+    require_new_location(tables_dir, output_path)
     df = refreshed_base(spark, tables_dir, as_of, days, multi_match)
     df.write.mode("overwrite").parquet(output_path)
     return output_path

@@ -19,7 +19,8 @@ from contactflow.functions.dates import as_date, month_start, ntz
 from contactflow.operators import mail as M
 from contactflow.operators import sales as SA
 from contactflow.operators.tables import reload, upsert
-from contactflow.sources.tables import table, table_path
+from contactflow.sources.files import require_new_location
+from contactflow.sources.tables import table
 
 SALES_KEY = ("campaign", "numero_de_venta")
 BATCH_ORDER = ("received_ts", "message_id", "attachment_no", "row_no")
@@ -108,13 +109,13 @@ def sales_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def run_sales_refresh(spark: SparkSession, tables_dir: str, output_path: str, attachments_dir: str,
                       as_of: date | str, run_ts: datetime) -> dict:
-    """The sales job: store kept attachments per campaign under their sequence names, build
-    the whole new table and write it to a new location. An unreadable date cell raises before
-    anything is written, leaving the current table as it was. Returns `count_days` (days since
+    """The sales job: build the whole new table and write it to a new location, then store the
+    kept attachments per campaign under their sequence names. An unreadable date cell stops it
+    with the current table and the attachments stored earlier as they were. Returns `count_days` (days since
     the month start) for the downstream sold-phone jobs."""
-    picked = _picked(spark, tables_dir, as_of)
-    M.store_attachments(picked, table(spark, tables_dir, "report_cells"), attachments_dir)
+    require_new_location(tables_dir, output_path, attachments_dir)
     refreshed_sales(spark, tables_dir, as_of, run_ts).write.mode("overwrite").parquet(output_path)
+    M.store_attachments(_picked(spark, tables_dir, as_of), table(spark, tables_dir, "report_cells"), attachments_dir)
     d = as_date(as_of)
     return {"output": output_path, "attachments": attachments_dir, "count_days": (d - month_start(d)).days}
 
@@ -196,9 +197,7 @@ def run_sales_upsert(spark: SparkSession, tables_dir: str, output_path: str, as_
     """Write the sales table merged with the day's report rows (by campaign and sale number,
     later rows winning) to `output_path`, a new location: the merge reads the current table,
     so it is never written over it."""
-    current = table_path(tables_dir, "sales_loaded")
-    if output_path.rstrip("/") in (tables_dir.rstrip("/"), current.rstrip("/")):
-        raise ValueError("the merged sales table must go to a new location, not over its input")
+    require_new_location(tables_dir, output_path)
     sales_upsert(spark, tables_dir, as_of, run_ts).write.mode("overwrite").parquet(output_path)
     return output_path
 

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from contactflow import settings as S
 from contactflow.functions.phones import is_valid_phone, phone_suffix
 from contactflow.operators.validation import split_valid, with_reasons
+from contactflow.sources.files import require_new_location
 from contactflow.sources.tables import table
 
 BASE_CHANNELS = ("sms", "ivr", "inb", "out", "blaster", "whatsapp")
@@ -64,6 +65,7 @@ def base_validation(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def run_base_validation(spark: SparkSession, tables_dir: str, valid_path: str, quarantine_path: str) -> None:
     """Write the rows without reasons as the valid base and the others, in full, with reasons."""
+    require_new_location(tables_dir, valid_path, quarantine_path)
     good, bad = split_valid(checked_base(spark, tables_dir))
     good.write.mode("overwrite").parquet(valid_path)
     bad.write.mode("overwrite").parquet(quarantine_path)
@@ -125,10 +127,16 @@ def activity_log_validation(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def run_activity_log_validation(spark: SparkSession, tables_dir: str, quarantine_dir: str) -> DataFrame:
     """Write each log's failing rows (distinct rows with occurrences and checks) under
-    `quarantine_dir/<log>` and return the report."""
+    `quarantine_dir/<log>` and return the report. The first copy of a repeated row does not
+    fail as a repeat, so it is left out, or kept apart with the other checks it fails."""
     import os
 
+    require_new_location(tables_dir, quarantine_dir)
     for log_name in LOG_COLUMNS:
         checked = checked_log(spark, tables_dir, log_name)
-        checked.where(F.size("checks") > 0).write.mode("overwrite").parquet(os.path.join(quarantine_dir, log_name))
+        n, checks = F.col("occurrences"), F.col("checks")
+        copies = F.array(F.struct(F.lit(1).cast("bigint").alias("occurrences"), F.array_remove(checks, "repeat").alias("checks")),
+                         F.struct((n - 1).alias("occurrences"), checks.alias("checks")))
+        rows = [c for c in checked.columns if c not in ("occurrences", "checks")]
+        checked.select(*rows, F.inline(copies)).where((F.size("checks") > 0) & (F.col("occurrences") > 0)).write.mode("overwrite").parquet(os.path.join(quarantine_dir, log_name))
     return activity_log_validation(spark, tables_dir)

@@ -10,6 +10,7 @@ and a reader never sees half of one.
 
 from __future__ import annotations
 
+import os
 import posixpath
 import uuid
 
@@ -29,6 +30,29 @@ def local_path(path: str) -> str:
     return path[len("file:"):] if path.startswith("file:") and "://" not in path else path
 
 
+class InputOverwriteError(ValueError):
+    pass
+
+
+def _real(path: str) -> str:
+    """One spelling per location: no `file:` prefix, links, dots or doubled slashes."""
+    if not path.startswith("file:") and "://" in path:
+        scheme, rest = path.split("://", 1)
+        return f"{scheme}://{posixpath.normpath(rest)}"
+    return os.path.realpath("/" + path[len("file:"):].lstrip("/") if path.startswith("file:") else path)
+
+
+def require_new_location(tables_dir: str, *outputs: str) -> None:
+    """Refuse an output that is, contains or lies inside an input table of `tables_dir`."""
+    folder = tables_dir.rstrip("/")
+    inputs = [_real(f"{folder}/{name}") for name in child_names(folder) if name.endswith(".parquet")] + [_real(folder) + "/."]
+    for output in outputs:
+        out = _real(output)
+        for table in inputs:
+            if out == table or table.startswith(out + "/") or out.startswith(table + "/"):
+                raise InputOverwriteError(f"{output} overlaps an input table of {tables_dir}; write to a new location")
+
+
 def make_dirs(path: str) -> None:
     filesystem, p = _resolve(path)
     filesystem.create_dir(p, recursive=True)
@@ -60,6 +84,12 @@ def write_bytes(path: str, data: bytes) -> None:
     filesystem.move(tmp, p)
 
 
+def read_bytes(path: str) -> bytes:
+    filesystem, p = _resolve(path)
+    with filesystem.open_input_stream(p) as fh:
+        return fh.read()
+
+
 def read_text(path: str) -> str:
     filesystem, p = _resolve(path)
     with filesystem.open_input_stream(p) as fh:

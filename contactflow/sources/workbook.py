@@ -1,9 +1,10 @@
 """Workbook folders as DataFrames, and DataFrames as workbook files.
 
-Reading lists the folder with the `binaryFile` source (so listing, glob filtering and the
-split of files over tasks are Spark's) and decodes each workbook inside the task with
-`mapInArrow`, emitting Arrow batches; every file is decoded in parallel and no bytes pass
-through the driver. Writing numbers the rows in a global order, groups them into files of
+Reading lists the folder's names (Spark's own listing hides those that start with `_` or
+`.`), spreads them over tasks, and opens and decodes each workbook inside its task with
+`mapInArrow`; every file is decoded in parallel and no bytes pass through the driver. Where
+an export was written into a folder again, workbooks that its manifest no longer lists are
+left out. Writing numbers the rows in a global order, groups them into files of
 at most N rows (a bounded group) and writes each file inside a task under a name fixed by
 the data, so a retried task rewrites the same file. Files go through Arrow's filesystem
 layer, so the destination may be a local folder or a distributed-storage URI.
@@ -12,16 +13,20 @@ layer, so the destination may be a local folder or a distributed-storage URI.
 from __future__ import annotations
 
 import posixpath
+import re
 from collections.abc import Sequence
+from fnmatch import fnmatchcase
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from contactflow.operators.sequence import number_rows
-from contactflow.sources.files import local_path, make_dirs
+from contactflow.sources.files import child_names, exists, local_path, make_dirs, read_bytes
 
 SHEET_ROW_LIMIT = 1_048_576
+MANIFEST = "_manifest.csv"
+MANIFEST_SCHEMA = "file_name string, rows long, first_row long, last_row long"
 
 
 class MissingHeaderError(ValueError):
@@ -52,13 +57,11 @@ def read_workbooks(spark: SparkSession, folder: str, columns: Sequence[str], glo
 
     def decode(batches):
         for batch in batches:
-            paths = batch.column("path").to_pylist()
-            contents = batch.column("content")
-            for i, path in enumerate(paths):
-                name = posixpath.basename(local_path(path))
+            for path in batch.column("path").to_pylist():
+                name = posixpath.basename(path)
                 header = None
                 out = [[] for _ in range(width)]
-                for row_no, cells in xlsx.iter_sheet(contents[i].as_py()):
+                for row_no, cells in xlsx.iter_sheet(read_bytes(path)):
                     if header is None:
                         found = {rename.get(v, v): k for k, v in cells.items()}
                         missing = [c for c in wanted if c not in found]
@@ -80,9 +83,25 @@ def read_workbooks(spark: SparkSession, folder: str, columns: Sequence[str], glo
                     yield pa.RecordBatch.from_arrays([pa.array(c, type=f.type) for c, f in zip(out, arrow_schema)],
                                                      schema=arrow_schema)
 
-    files = (spark.read.format("binaryFile").option("pathGlobFilter", glob)
-             .option("recursiveFileLookup", "false").load(folder).select("path", "content"))
-    return files.mapInArrow(decode, schema)
+    root = local_path(folder).rstrip("/")
+    exported = _exported(spark, folder)
+    names = [n for n in sorted(child_names(root)) if fnmatchcase(n, glob) and not _replaced(n, exported)]
+    paths = spark.createDataFrame([(f"{root}/{n}",) for n in names], "path string")
+    return paths.repartition(max(1, min(len(names), 10_000))).mapInArrow(decode, schema)
+
+
+def _exported(spark: SparkSession, folder: str) -> set[str]:
+    """The workbooks that the folder's latest export consists of, if it holds one."""
+    manifest = f"{folder.rstrip('/')}/{MANIFEST}"
+    if not exists(f"{local_path(manifest)}/_SUCCESS"):
+        return set()
+    return {r.file_name for r in spark.read.option("header", True).schema(MANIFEST_SCHEMA).csv(manifest).select("file_name").collect()}
+
+
+def _replaced(name: str, exported: set[str]) -> bool:
+    """Whether an earlier export with the same prefix left the workbook behind."""
+    prefix = re.fullmatch(r"(.*)_[0-9]{6}\.xlsx", name)
+    return bool(prefix) and name not in exported and any(e.startswith(f"{prefix[1]}_") and len(e) == len(name) for e in exported)
 
 
 def write_workbooks(df: DataFrame, dest_dir: str, prefix: str, rows_per_file: int,
@@ -103,7 +122,6 @@ def write_workbooks(df: DataFrame, dest_dir: str, prefix: str, rows_per_file: in
     make_dirs(dest)
     numbered = number_rows(df, list(order_by), "_seq").withColumn(
         "_file", F.floor((F.col("_seq") - 1) / rows_per_file).cast("long"))
-    manifest_schema = "file_name string, rows long, first_row long, last_row long"
 
     def write_one(table: pa.Table) -> pa.Table:
         table = table.sort_by("_seq")
@@ -115,7 +133,7 @@ def write_workbooks(df: DataFrame, dest_dir: str, prefix: str, rows_per_file: in
         return pa.table({"file_name": [name], "rows": [n], "first_row": [seqs[0].as_py()],
                          "last_row": [seqs[len(seqs) - 1].as_py()]})
 
-    manifest = numbered.groupBy("_file").applyInArrow(write_one, manifest_schema).persist()
+    manifest = numbered.groupBy("_file").applyInArrow(write_one, MANIFEST_SCHEMA).persist()
     (manifest.orderBy("file_name").coalesce(1).write.mode("overwrite").option("header", True)
-     .csv(posixpath.join(dest_dir, "_manifest.csv")))
+     .csv(posixpath.join(dest_dir, MANIFEST)))
     return manifest

@@ -14,6 +14,7 @@ import io
 import math
 import re
 import zipfile
+from decimal import Decimal, InvalidOperation
 from collections.abc import Iterable, Iterator, Sequence
 from xml.etree import ElementTree as ET
 from xml.sax.saxutils import escape
@@ -126,11 +127,11 @@ def _date_styles(zf: zipfile.ZipFile) -> set[int]:
 def number_text(v: str) -> str:
     """A numeric cell as text: whole numbers without a fraction, others as stored."""
     try:
-        f = float(v)
-    except ValueError:
+        exact = Decimal(v.strip())
+    except InvalidOperation:
         return v
-    if math.isfinite(f) and f == int(f) and abs(f) < 1e18:
-        return str(int(f))
+    if exact.is_finite() and abs(exact) < 10**30 and exact == exact.to_integral_value():
+        return str(int(exact))
     return v
 
 

@@ -26,9 +26,9 @@ phone_cells = st.one_of(
 def normalize_by_hand(raw):
     if raw is None:
         return None
-    whole = re.search(r"^([0-9]+)\.0$", raw)
+    whole = re.fullmatch(r"([0-9]+)\.0", raw)
     digits = whole.group(1) if whole else "".join(c for c in raw if "0" <= c <= "9")
-    return digits if re.search(r"^(60[0-9]{8}|3[0-9]{9})$", digits) else ""
+    return digits if re.fullmatch(r"60[0-9]{8}|3[0-9]{9}", digits) else ""
 
 
 @SETTINGS
