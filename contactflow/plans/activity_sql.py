@@ -182,3 +182,19 @@ ACTIVITY_LOG_VALIDATION_SQL = "\nUNION ALL\n".join([
     _log_validation("call_log", "phone", "date_last_call", ("calls", "cto_calls", "no_cto_calls")),
     _log_validation("whatsapp_log", "right(MES_FROM, 10)", "MES_CREATION_DATE", None),
 ])
+
+ATTEMPTS_TO_FIRST_CONTACT_SQL = f"""
+WITH {_ATTEMPTS},
+a AS (SELECT * FROM attempts WHERE source <> 'whatsapp' AND phone IS NOT NULL AND ts IS NOT NULL),
+reached AS (SELECT phone, MIN(ts) FILTER (WHERE is_contact) AS first FROM a GROUP BY phone),
+t AS (
+  SELECT r.phone, CASE WHEN r.first IS NOT NULL THEN
+           (SELECT CAST(SUM(COALESCE(a.attempts, 0)) AS BIGINT) FROM a WHERE a.phone = r.phone AND a.ts <= r.first) END AS tries
+  FROM reached r
+),
+per AS (SELECT tries, COUNT(*) AS phones FROM t GROUP BY tries)
+SELECT tries, phones,
+       CASE WHEN tries IS NOT NULL
+            THEN (SELECT SUM(q.phones) FROM per q WHERE q.tries <= per.tries) / (SELECT SUM(phones) FROM per) END AS reached_share
+FROM per
+"""

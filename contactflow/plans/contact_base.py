@@ -9,17 +9,18 @@ later joins on phone reuse that partitioning.
 
 from __future__ import annotations
 
-from datetime import date
+from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from contactflow import settings as S
-from contactflow.functions.dates import Window
+from contactflow.functions.dates import Window, as_date
 from contactflow.operators import activity as A
 from contactflow.operators.eligibility import ELIGIBILITY_COLUMNS, apply_rules, list_lookup
 from contactflow.operators.pressure import PRESSURE_COLUMNS, recompute_pressure
-from contactflow.sources.files import require_new_location
+from contactflow.session import run_dir
+from contactflow.sources.files import exists, require_new_location
 from contactflow.sources.tables import table
 
 CHANNEL_COLUMNS = (
@@ -32,7 +33,7 @@ CHANNEL_COLUMNS = (
 )
 
 
-def refresh(base: DataFrame, suppression: DataFrame, sms_log: DataFrame, ivr_log: DataFrame,
+def refresh(base: DataFrame, suppression_entries: DataFrame, sms_log: DataFrame, ivr_log: DataFrame,
             call_log: DataFrame, whatsapp_log: DataFrame, as_of: date | str, days: int,
             multi_match: str = "latest") -> DataFrame:
     """Suppression rules, then channel overwrite from the trailing window, then totals.
@@ -40,7 +41,7 @@ def refresh(base: DataFrame, suppression: DataFrame, sms_log: DataFrame, ivr_log
     The carrier rule reads the network as stored before this run's SMS and IVR reports
     overwrite it, so a second run can exclude more phones."""
     window = Window.trailing(as_of, days)
-    eligible = apply_rules(base, list_lookup(suppression))
+    eligible = apply_rules(base, list_lookup(suppression_entries))
     channels = A.refresh_channels(eligible, sms_log, ivr_log, call_log, whatsapp_log, window, multi_match)
     return recompute_pressure(channels).select(*base.columns)
 
@@ -69,20 +70,50 @@ def run_contact_base_refresh(spark: SparkSession, tables_dir: str, output_path:
     return output_path
 
 
-# ---------------------------------------------------------------- queries over the sample tables
-
-def contact_base_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
+def run_contact_base_backfill(spark: SparkSession, tables_dir: str, output_dir: str, first: date | str,
+                              last: date | str, days: int) -> str:
+    """Refresh the base once for each date from `first` to `last`, each on the base that the date
+    before left, and return the last one's path. Every date has its own folder below
+    `output_dir`; complete ones are kept, so after a stop the job goes on where it was. Use a
+    new `output_dir` when the inputs or `days` change."""
+    require_new_location(tables_dir, output_dir)
+    t = _inputs(spark, tables_dir)
+    base, path = t.pop("contact_base"), ""
+    for n in range((as_date(last) - as_date(first)).days + 1):
+        as_of = as_date(first) + timedelta(days=n)
+        path = f"{output_dir.rstrip('/')}/{as_of.isoformat()}"
+        if not exists(f"{path}/_SUCCESS"):
+            refresh(base, **t, as_of=as_of, days=days).write.mode("overwrite").parquet(path)
+        base = spark.read.parquet(path)
+    if not path:
+        raise ValueError(f"no date from {first} to {last}")
+    return path
+
+
+# ---------------------------------------------------------------- reports; run dates default to the sample tables'
+
+def contact_base_refresh(spark: SparkSession, tables_dir: str, as_of: date | str = S.SAMPLE_AS_OF,
+                         days: int = S.SAMPLE_DAYS) -> DataFrame:
     """The whole refreshed base (48 columns, one row per base row)."""
-    return refreshed_base(spark, tables_dir)
+    return refreshed_base(spark, tables_dir, as_of, days)
+
+
+def contact_base_backfill(spark: SparkSession, tables_dir: str, first: date | str = S.SAMPLE_BACKFILL_FROM,
+                          last: date | str = S.SAMPLE_AS_OF, days: int = S.SAMPLE_DAYS) -> DataFrame:
+    """The base after catching up on every date from `first` to `last`, one refresh a date. A
+    carrier that one refresh writes counts in the next one's carrier rule."""
+    return spark.read.parquet(
+        run_contact_base_backfill(spark, tables_dir, run_dir(spark, "contact_base_backfill"), first, last, days))
 
 
-def contact_base_refresh_summed(spark: SparkSession, tables_dir: str) -> DataFrame:
+def contact_base_refresh_summed(spark: SparkSession, tables_dir: str, as_of: date | str = S.SAMPLE_AS_OF,
+                                days: int = S.SAMPLE_DAYS) -> DataFrame:
     """The refresh with counters added over every provider or sender reporting a phone.
 
     The default refresh keeps only the latest summary of a phone reported by several SMS or
     IVR providers (or WhatsApp senders), which undercounts its attempts; this variant adds
     their counters, takes the latest of each date and keeps the latest summary's labels."""
-    return refreshed_base(spark, tables_dir, multi_match="sum")
+    return refreshed_base(spark, tables_dir, as_of, days, multi_match="sum")
 
 
 def eligibility_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -91,10 +122,11 @@ def eligibility_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
     return apply_rules(t["contact_base"], list_lookup(t["suppression_entries"])).select(*ELIGIBILITY_COLUMNS)
 
 
-def channel_activity_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
+def channel_activity_refresh(spark: SparkSession, tables_dir: str, as_of: date | str = S.SAMPLE_AS_OF,
+                             days: int = S.SAMPLE_DAYS) -> DataFrame:
     """The base's channel columns overwritten from the trailing window's summaries."""
     t = _inputs(spark, tables_dir)
-    window = Window.trailing(S.SAMPLE_AS_OF, S.SAMPLE_DAYS)
+    window = Window.trailing(as_of, days)
     out = A.refresh_channels(t["contact_base"], t["sms_log"], t["ivr_log"], t["call_log"], t["whatsapp_log"], window)
     return out.select(*CHANNEL_COLUMNS)
 
@@ -105,21 +137,25 @@ def contact_pressure_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
     return recompute_pressure(base).select("phone", *PRESSURE_COLUMNS)
 
 
-def sms_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return A.sms_summary(table(spark, tables_dir, "sms_log"), Window.trailing(S.SAMPLE_AS_OF, S.SAMPLE_DAYS))
+def sms_summary(spark: SparkSession, tables_dir: str, as_of: date | str = S.SAMPLE_AS_OF,
+                days: int = S.SAMPLE_DAYS) -> DataFrame:
+    return A.sms_summary(table(spark, tables_dir, "sms_log"), Window.trailing(as_of, days))
 
 
-def ivr_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return A.ivr_summary(table(spark, tables_dir, "ivr_log"), Window.trailing(S.SAMPLE_AS_OF, S.SAMPLE_DAYS))
+def ivr_summary(spark: SparkSession, tables_dir: str, as_of: date | str = S.SAMPLE_AS_OF,
+                days: int = S.SAMPLE_DAYS) -> DataFrame:
+    return A.ivr_summary(table(spark, tables_dir, "ivr_log"), Window.trailing(as_of, days))
 
 
-def calls_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return A.calls_summary(table(spark, tables_dir, "call_log"), Window.trailing(S.SAMPLE_AS_OF, S.SAMPLE_DAYS))
+def calls_summary(spark: SparkSession, tables_dir: str, as_of: date | str = S.SAMPLE_AS_OF,
+                  days: int = S.SAMPLE_DAYS) -> DataFrame:
+    return A.calls_summary(table(spark, tables_dir, "call_log"), Window.trailing(as_of, days))
 
 
-def whatsapp_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+def whatsapp_summary(spark: SparkSession, tables_dir: str, as_of: date | str = S.SAMPLE_AS_OF,
+                     days: int = S.SAMPLE_DAYS) -> DataFrame:
     return A.whatsapp_summary(table(spark, tables_dir, "whatsapp_log"),
-                              Window.trailing(S.SAMPLE_AS_OF, S.SAMPLE_DAYS))
+                              Window.trailing(as_of, days))
 
 
 def eligibility_reasons(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -131,12 +167,13 @@ def eligibility_reasons(spark: SparkSession, tables_dir: str) -> DataFrame:
           for c in ("exclusion_ventas", "exclusion_blacklist", "exclusion_pospago")])
 
 
-def low_pressure_targets(spark: SparkSession, tables_dir: str, k: int = 10_000) -> DataFrame:
+def low_pressure_targets(spark: SparkSession, tables_dir: str, k: int = 10_000, as_of: date | str = S.SAMPLE_AS_OF,
+                         days: int = S.SAMPLE_DAYS) -> DataFrame:
     """The k eligible phones with the lowest ratio_trx: the next ones to call.
 
     orderBy + limit plans as a top-k (TakeOrderedAndProject): each task keeps its own k best
     and only those reach the final merge."""
-    r = refreshed_base(spark, tables_dir)
+    r = refreshed_base(spark, tables_dir, as_of, days)
     top = (r.where((F.col("apto") == 1) & F.col("ratio_trx").isNotNull())
            .select("phone", "network", "ratio_trx", "trx", "date_last_trx")
            .orderBy(F.col("ratio_trx").asc(), F.col("phone").asc()).limit(k))
@@ -147,9 +184,10 @@ def low_pressure_targets(spark: SparkSession, tables_dir: str, k: int = 10_000)
                       "date_last_trx")
 
 
-def pressure_distribution(spark: SparkSession, tables_dir: str) -> DataFrame:
+def pressure_distribution(spark: SparkSession, tables_dir: str, as_of: date | str = S.SAMPLE_AS_OF,
+                          days: int = S.SAMPLE_DAYS) -> DataFrame:
     """Eligible phones per 0.1-wide ratio_trx bucket and their share of all eligible phones."""
-    eligible = refreshed_base(spark, tables_dir).where(F.col("apto") == 1)
+    eligible = refreshed_base(spark, tables_dir, as_of, days).where(F.col("apto") == 1)
     exact = F.col("ratio_trx").cast("decimal(18,4)")
     bucket = (F.floor(exact * 10) / 10).cast("double")
     per = eligible.groupBy(bucket.alias("bucket_low")).agg(F.count(F.lit(1)).alias("phones"))
@@ -158,17 +196,19 @@ def pressure_distribution(spark: SparkSession, tables_dir: str) -> DataFrame:
     return per.withColumn("share", F.col("phones") / F.sum("phones").over(W.partitionBy()))
 
 
-def approx_pressure_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
+def approx_pressure_quantiles(spark: SparkSession, tables_dir: str, as_of: date | str = S.SAMPLE_AS_OF,
+                              days: int = S.SAMPLE_DAYS) -> DataFrame:
     """Median, 90th and 99th percentile of ratio_trx among eligible phones (Greenwald-Khanna
     sketch merged across tasks; relative rank error 1/accuracy)."""
     qs = [0.5, 0.9, 0.99]
-    eligible = refreshed_base(spark, tables_dir).where((F.col("apto") == 1) & F.col("ratio_trx").isNotNull())
+    eligible = refreshed_base(spark, tables_dir, as_of, days).where((F.col("apto") == 1) & F.col("ratio_trx").isNotNull())
     sketch = eligible.agg(F.percentile_approx("ratio_trx", qs, 10_000).alias("v"))
     return sketch.select(F.inline(F.array(*[F.struct(F.lit(q).alias("q"), F.col("v")[i].alias("value"))
                                             for i, q in enumerate(qs)])))
 
 
-def refreshed_with_previous(spark: SparkSession, tables_dir: str, columns: list[str]) -> DataFrame:
+def refreshed_with_previous(spark: SparkSession, tables_dir: str, columns: list[str], as_of: date | str,
+                            days: int) -> DataFrame:
     """The refreshed base carrying each row's stored values of `columns` as `prev_<column>`.
 
     The copies ride through the refresh untouched (every step keeps the base's columns), so
@@ -177,13 +217,14 @@ def refreshed_with_previous(spark: SparkSession, tables_dir: str, columns: list[
     base = t["contact_base"]
     extended = base.select(*base.columns, *[F.col(c).alias(f"prev_{c}") for c in columns])
     return refresh(extended, t["suppression_entries"], t["sms_log"], t["ivr_log"], t["call_log"],
-                   t["whatsapp_log"], S.SAMPLE_AS_OF, S.SAMPLE_DAYS)
+                   t["whatsapp_log"], as_of, days)
 
 
-def carrier_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
+def carrier_drift(spark: SparkSession, tables_dir: str, as_of: date | str = S.SAMPLE_AS_OF,
+                  days: int = S.SAMPLE_DAYS) -> DataFrame:
     """Phones whose network this run's SMS/IVR reports change, and whether the next run's
     carrier rule would exclude them."""
-    r = refreshed_with_previous(spark, tables_dir, ["network"]).select(
+    r = refreshed_with_previous(spark, tables_dir, ["network"], as_of, days).select(
         "phone", F.col("prev_network").alias("old_network"), F.col("network").alias("new_network"), "apto")
     allowed = F.col("new_network").isin(*S.ALLOWED_CARRIERS)
     return (r.where(~F.col("old_network").eqNullSafe(F.col("new_network")))
@@ -191,7 +232,8 @@ def carrier_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
                     ((F.col("apto") == 1) & F.col("new_network").isNotNull() & ~allowed).alias("excluded_next")))
 
 
-def refresh_rerun_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
+def refresh_rerun_changes(spark: SparkSession, tables_dir: str, as_of: date | str = S.SAMPLE_AS_OF,
+                          days: int = S.SAMPLE_DAYS) -> DataFrame:
     """Phones whose eligibility a second refresh with the same inputs would change.
 
     The carrier rule reads the network stored before this run's SMS and IVR reports
@@ -202,7 +244,7 @@ def refresh_rerun_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = _inputs(spark, tables_dir)
     lookup = list_lookup(t["suppression_entries"])
     first = refresh(t["contact_base"], t["suppression_entries"], t["sms_log"], t["ivr_log"], t["call_log"],
-                    t["whatsapp_log"], S.SAMPLE_AS_OF, S.SAMPLE_DAYS)
+                    t["whatsapp_log"], as_of, days)
     carried = first.withColumns({"apto_first": F.col("apto"), "motivo_first": F.col("motivo_no_apto")})
     second = apply_rules(carried, lookup)
     changed = ~F.col("apto_first").eqNullSafe(F.col("apto")) | ~F.col("motivo_first").eqNullSafe(
@@ -212,11 +254,12 @@ def refresh_rerun_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.col("motivo_no_apto").alias("motivo_second"))
 
 
-def base_refresh_diff(spark: SparkSession, tables_dir: str) -> DataFrame:
+def base_refresh_diff(spark: SparkSession, tables_dir: str, as_of: date | str = S.SAMPLE_AS_OF,
+                      days: int = S.SAMPLE_DAYS) -> DataFrame:
     """Rows changed per column by the refresh (NULL-safe; doubles compared at 4 decimals)."""
     base = table(spark, tables_dir, "contact_base")
     cols = [c for c in base.columns if c != "phone"]
-    j = refreshed_with_previous(spark, tables_dir, cols)
+    j = refreshed_with_previous(spark, tables_dir, cols, as_of, days)
     doubles = {f.name for f in base.schema.fields if f.dataType.typeName() == "double"}
 
     def differs(c: str):
@@ -230,10 +273,11 @@ def base_refresh_diff(spark: SparkSession, tables_dir: str) -> DataFrame:
                                             for c in cols])))
 
 
-def multi_match_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
+def multi_match_audit(spark: SparkSession, tables_dir: str, as_of: date | str = S.SAMPLE_AS_OF,
+                      days: int = S.SAMPLE_DAYS) -> DataFrame:
     """Phones reported by several SMS/IVR providers or WhatsApp senders in the window, with the
     winning source and how much the latest-wins rule leaves uncounted."""
-    window = Window.trailing(S.SAMPLE_AS_OF, S.SAMPLE_DAYS)
+    window = Window.trailing(as_of, days)
     sms = A.sms_summary(table(spark, tables_dir, "sms_log"), window).select(
         F.lit("sms").alias("channel"), "phone", F.col("provider").cast("string").alias("source"),
         F.col("provider").alias("_order"), F.col("sms").alias("attempts"), F.col("date_last_sms").alias("last"))
@@ -253,9 +297,10 @@ def multi_match_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.col("_w.attempts").alias("attempts_winner"), "attempts_sum")
 
 
-def stale_activity_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
+def stale_activity_rows(spark: SparkSession, tables_dir: str, as_of: date | str = S.SAMPLE_AS_OF,
+                        days: int = S.SAMPLE_DAYS) -> DataFrame:
     """Per channel: base phones no window log row reached, and those still carrying attempts."""
-    window = Window.trailing(S.SAMPLE_AS_OF, S.SAMPLE_DAYS)
+    window = Window.trailing(as_of, days)
     reached = _reached_phones(spark, tables_dir, window, split_calls=True)
     base = table(spark, tables_dir, "contact_base")
     channels = ("sms", "ivr", "inb", "out", "blaster", "whatsapp")
@@ -292,9 +337,10 @@ def _reached_phones(spark: SparkSession, tables_dir: str, window: Window, split_
     return hits.groupBy("phone").agg(*[F.max(F.col("ch") == n).alias(f"r_{n}") for n in names])
 
 
-def channel_overlap(spark: SparkSession, tables_dir: str) -> DataFrame:
+def channel_overlap(spark: SparkSession, tables_dir: str, as_of: date | str = S.SAMPLE_AS_OF,
+                    days: int = S.SAMPLE_DAYS) -> DataFrame:
     """Base phones per combination of channels that reached them in the trailing window."""
-    window = Window.trailing(S.SAMPLE_AS_OF, S.SAMPLE_DAYS)
+    window = Window.trailing(as_of, days)
     reached = _reached_phones(spark, tables_dir, window, split_calls=False)
     base = table(spark, tables_dir, "contact_base").select("phone")
     j = base.join(reached, on="phone", how="left")

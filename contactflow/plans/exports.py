@@ -4,13 +4,14 @@ returns the files read back, so the result proves the round trip."""
 
 from __future__ import annotations
 
-import os
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql import Window as W
 
+from contactflow import settings as S
 from contactflow.operators.leads import LEAD_COLUMNS
 from contactflow.operators.sequence import number_rows
 from contactflow.plans.contact_base import refreshed_base
@@ -69,10 +70,11 @@ def read_dialler_list(spark: SparkSession, dest: str, rows_per_file: int = DIALL
     return ordered.select(position.cast("bigint").alias("position"), "phone", "network", "ratio_trx", "date_last_trx")
 
 
-def dialer_list_export(spark: SparkSession, tables_dir: str, dest: str | None = None) -> DataFrame:
+def dialer_list_export(spark: SparkSession, tables_dir: str, dest: str | None = None,
+                       as_of: date | str = S.SAMPLE_AS_OF, days: int = S.SAMPLE_DAYS) -> DataFrame:
     """The refreshed base's eligible phones, lowest pressure first, as dialler CSV files."""
     dest = dest or run_dir(spark, "dialer_list_export")
-    export_dialler_list(dialler_list(refreshed_base(spark, tables_dir)), dest)
+    export_dialler_list(dialler_list(refreshed_base(spark, tables_dir, as_of, days)), dest)
     return read_dialler_list(spark, dest)
 
 

@@ -96,3 +96,30 @@ SELECT phone, NULL, 1, NULL, 0, 0, 0,
        0, 0, 0, 0.0, 0.0, NULL, NULL
 FROM new_phones
 """
+
+# Every pair of a version and a key delivered up to it, with the latest two deliveries.
+LEAD_TABLE_HISTORY_SQL = f"""
+WITH {_NORMALIZED.replace("FROM lead_rows", "FROM lead_deliveries").replace("SELECT source_file,", "SELECT run_ts, source_file,")},
+runs AS (SELECT run_ts, CAST(row_number() OVER (ORDER BY run_ts) AS INTEGER) AS version
+         FROM (SELECT DISTINCT run_ts FROM lead_deliveries)),
+taken AS (
+  SELECT version AS taken_in, source_file, source_row, slot, {_ATTRS}, phone, CAST(run_ts AS DATE) AS upload_date
+  FROM (SELECT *, row_number() OVER (PARTITION BY run_ts, source_file, phone ORDER BY slot_no, source_row) AS rn
+        FROM norm WHERE phone <> '' AND ends_with(source_file, '.xlsx')) JOIN runs USING (run_ts)
+  WHERE rn = 1
+),
+ranked AS (
+  SELECT v.version, v.run_ts, t.*, row_number() OVER (PARTITION BY v.version, source_file, phone ORDER BY taken_in DESC) AS rn
+  FROM runs v JOIN taken t ON t.taken_in <= v.version
+)
+SELECT n.version, n.run_ts,
+       CASE WHEN n.taken_in < n.version THEN 'kept' WHEN o.phone IS NULL THEN 'added' ELSE 'overwritten' END AS action,
+       CASE WHEN n.taken_in = n.version AND o.phone IS NOT NULL THEN list_filter([
+         {", ".join(f"CASE WHEN n.{c} IS DISTINCT FROM o.{c} THEN '{c}' END"
+                    for c in sorted(("source_row", "slot", "upload_date", *LEAD_ATTRIBUTES)))}
+       ], lambda x: x IS NOT NULL) ELSE [] END AS changed,
+       n.source_file, n.source_row, n.slot, {", ".join(f"n.{c}" for c in LEAD_ATTRIBUTES)}, n.phone, n.upload_date
+FROM ranked n LEFT JOIN ranked o
+  ON o.version = n.version AND o.source_file = n.source_file AND o.phone = n.phone AND o.rn = 2
+WHERE n.rn = 1
+"""

@@ -12,6 +12,8 @@ from datetime import date, datetime
 SAMPLE_AS_OF = date(2026, 11, 25)
 SAMPLE_RUN_TS = datetime(2026, 11, 25, 20, 0, 0)
 SAMPLE_DAYS = 14
+# First of the missed dates that the sample backfill catches up on.
+SAMPLE_BACKFILL_FROM = date(2026, 11, 19)
 
 # Carriers whose phones stay eligible; any other non-NULL network is excluded.
 ALLOWED_CARRIERS = ("Otros Operadores", "Claro (Comcel - Comunicacion Celular S.A.)")
