@@ -20,6 +20,17 @@ REPORT_KEY = ("message_id", "attachment_no")
 SALES_TABLE_COLUMNS = ("campaign", *S.SALES_COLUMNS, "upload_at")
 
 
+def saved_reports(sheets: DataFrame) -> DataFrame:
+    """Sheet rows of report workbooks saved as `<message_id>_<attachment_no>.xlsx`, as the report
+    cells that the decoding reads. Another file name raises."""
+    def number(group: int):
+        return F.regexp_extract("source_file", r"^([0-9]+)_([0-9]+)\.[^.]*$", group)
+
+    bad = F.raise_error(F.concat(F.lit("not a saved report: "), F.col("source_file"))).cast("bigint")
+    return sheets.select(F.when(number(1) != "", number(1).cast("bigint")).otherwise(bad).alias("message_id"),
+                         number(2).try_cast("int").alias("attachment_no"), "row_no", "cells")
+
+
 def report_layouts(cells: DataFrame, marker: str = S.MOBILE_LAYOUT_MARKER) -> DataFrame:
     """(message_id, attachment_no, layout) from each report's header row."""
     header = cells.where(F.col("row_no") == 1)

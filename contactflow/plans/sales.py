@@ -19,8 +19,10 @@ from contactflow.functions.dates import as_date, month_start, ntz
 from contactflow.operators import mail as M
 from contactflow.operators import sales as SA
 from contactflow.operators.tables import reload, upsert
+from contactflow.session import shared_dir
 from contactflow.sources.files import require_new_location
 from contactflow.sources.tables import table
+from contactflow.sources.workbook import read_sheets
 
 SALES_KEY = ("campaign", "numero_de_venta")
 BATCH_ORDER = ("received_ts", "message_id", "attachment_no", "row_no")
@@ -35,8 +37,9 @@ def _decoded(spark: SparkSession, tables_dir: str) -> DataFrame:
     return SA.decode_reports(table(spark, tables_dir, "report_cells"))
 
 
-def _cells(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return table(spark, tables_dir, "report_cells")
+def _cells(spark: SparkSession, tables_dir: str, reports_dir: str | None = None) -> DataFrame:
+    """The reports' cells, from the workbooks saved in `reports_dir` or else from `report_cells`."""
+    return SA.saved_reports(read_sheets(spark, reports_dir)) if reports_dir else table(spark, tables_dir, "report_cells")
 
 
 def mail_route(spark: SparkSession, tables_dir: str, as_of: date | str = S.SAMPLE_AS_OF) -> DataFrame:
@@ -90,6 +93,13 @@ def sales_report_decode(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _decoded(spark, tables_dir)
 
 
+def sales_workbook_scan(spark: SparkSession, reports_dir: str) -> DataFrame:
+    """Every data row of the report workbooks saved in `reports_dir` as a typed sales row."""
+    # Decoding reads the cells twice (headers, then rows): checkpointed, so files are opened once.
+    shared_dir(spark)
+    return SA.decode_reports(SA.saved_reports(read_sheets(spark, reports_dir)).checkpoint())
+
+
 def latest_report_per_campaign(spark: SparkSession, tables_dir: str,
                                as_of: date | str = S.SAMPLE_AS_OF) -> DataFrame:
     """Per campaign, the run date's last non-empty report: the one that decides the month."""
@@ -97,8 +107,8 @@ def latest_report_per_campaign(spark: SparkSession, tables_dir: str,
 
 
 def refreshed_sales(spark: SparkSession, tables_dir: str, as_of: date | str = S.SAMPLE_AS_OF,
-                    run_ts: datetime = S.SAMPLE_RUN_TS) -> DataFrame:
-    return SA.refresh_month(table(spark, tables_dir, "sales_loaded"), _cells(spark, tables_dir),
+                    run_ts: datetime = S.SAMPLE_RUN_TS, reports_dir: str | None = None) -> DataFrame:
+    return SA.refresh_month(table(spark, tables_dir, "sales_loaded"), _cells(spark, tables_dir, reports_dir),
                             _picked(spark, tables_dir, as_of), as_of, run_ts)
 
 
@@ -108,14 +118,15 @@ def sales_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def run_sales_refresh(spark: SparkSession, tables_dir: str, output_path: str, attachments_dir: str,
-                      as_of: date | str, run_ts: datetime) -> dict:
+                      as_of: date | str, run_ts: datetime, reports_dir: str | None = None) -> dict:
     """The sales job: build the whole new table and write it to a new location, then store the
     kept attachments per campaign under their sequence names. An unreadable date cell stops it
-    with the current table and the attachments stored earlier as they were. Returns `count_days` (days since
-    the month start) for the downstream sold-phone jobs."""
+    with the current table and the attachments stored earlier as they were. With `reports_dir`, the
+    reports are read from the workbooks saved there. Returns `count_days` (days since the month
+    start) for the downstream sold-phone jobs."""
     require_new_location(tables_dir, output_path, attachments_dir)
-    refreshed_sales(spark, tables_dir, as_of, run_ts).write.mode("overwrite").parquet(output_path)
-    M.store_attachments(_picked(spark, tables_dir, as_of), table(spark, tables_dir, "report_cells"), attachments_dir)
+    refreshed_sales(spark, tables_dir, as_of, run_ts, reports_dir).write.mode("overwrite").parquet(output_path)
+    M.store_attachments(_picked(spark, tables_dir, as_of), _cells(spark, tables_dir, reports_dir), attachments_dir)
     d = as_date(as_of)
     return {"output": output_path, "attachments": attachments_dir, "count_days": (d - month_start(d)).days}
 

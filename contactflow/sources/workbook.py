@@ -83,11 +83,43 @@ def read_workbooks(spark: SparkSession, folder: str, columns: Sequence[str], glo
                     yield pa.RecordBatch.from_arrays([pa.array(c, type=f.type) for c, f in zip(out, arrow_schema)],
                                                      schema=arrow_schema)
 
+    return _workbook_paths(spark, folder, glob).mapInArrow(decode, schema)
+
+
+def read_sheets(spark: SparkSession, folder: str, glob: str = "*.xlsx", batch_rows: int = 8192) -> DataFrame:
+    """First-sheet rows of every workbook in `folder` by position: the file's name, the sheet
+    row and its cells as text, NULL where blank. Rows without any cell are skipped; a workbook
+    needs no headers."""
+    import pyarrow as pa
+
+    from contactflow.session import ship_package
+    from contactflow.sources import xlsx
+
+    ship_package(spark)
+    schema = pa.schema([("source_file", pa.string()), ("row_no", pa.int32()), ("cells", pa.list_(pa.string()))])
+
+    def decode(batches):
+        for batch in batches:
+            for path in batch.column("path").to_pylist():
+                name, out = posixpath.basename(path), []
+                for row_no, cells in xlsx.iter_sheet(read_bytes(path)):
+                    out.append((name, row_no, [cells.get(i) for i in range(max(cells) + 1)]))
+                    if len(out) >= batch_rows:
+                        yield pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(zip(*out), schema)], schema=schema)
+                        out = []
+                if out:
+                    yield pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(zip(*out), schema)], schema=schema)
+
+    return _workbook_paths(spark, folder, glob).mapInArrow(decode, "source_file string, row_no int, cells array<string>")
+
+
+def _workbook_paths(spark: SparkSession, folder: str, glob: str) -> DataFrame:
+    """The paths of the folder's workbooks, spread over tasks."""
     root = local_path(folder).rstrip("/")
     exported = _exported(spark, folder)
     names = [n for n in sorted(child_names(root)) if fnmatchcase(n, glob) and not _replaced(n, exported)]
     paths = spark.createDataFrame([(f"{root}/{n}",) for n in names], "path string")
-    return paths.repartition(max(1, min(len(names), 10_000))).mapInArrow(decode, schema)
+    return paths.repartition(max(1, min(len(names), 10_000)))
 
 
 def _exported(spark: SparkSession, folder: str) -> set[str]:

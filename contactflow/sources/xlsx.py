@@ -197,6 +197,10 @@ def escape_text(text: str) -> str:
     return escape(text).replace("\r", "&#13;")
 
 
+class DaySerial(str):
+    """A spreadsheet day serial, to be stored digit for digit in a date cell."""
+
+
 def to_serial(value: dt.date | dt.datetime) -> float:
     if not isinstance(value, dt.datetime):
         value = dt.datetime.combine(value, dt.time())
@@ -246,6 +250,8 @@ _WORKBOOK_RELS = (
 def _cell_xml(ref: str, value) -> str:
     if value is None or (isinstance(value, float) and math.isnan(value)):
         return ""
+    if isinstance(value, DaySerial):
+        return f'<c r="{ref}" s="2"><v>{value.strip()}</v></c>'
     if isinstance(value, bool):
         return f'<c r="{ref}" t="b"><v>{int(value)}</v></c>'
     if isinstance(value, dt.datetime):
@@ -278,7 +284,7 @@ def workbook_bytes(header: Sequence[str], rows: Iterable[Sequence],
         with zf.open("xl/worksheets/sheet1.xml", "w") as out:
             out.write(f'<?xml version="1.0" encoding="UTF-8" standalone="yes"?>\n<worksheet xmlns="{MAIN_NS}"><sheetData>'
                       .encode())
-            cells = "".join(_cell_xml(f"{letters[i]}1", str(h)) for i, h in enumerate(header))
+            cells = "".join(_cell_xml(f"{letters[i]}1", h if h is None else str(h)) for i, h in enumerate(header))
             out.write(f'<row r="1">{cells}</row>'.encode())
             row_no = 1
             buf = []
