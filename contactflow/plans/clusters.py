@@ -55,8 +55,9 @@ def clusters(rows: DataFrame) -> DataFrame:
     labelled = phones.join(labels.withColumnRenamed("node", "phone"), on="phone", how="left").select(
         "phone", F.coalesce(F.col("component"), F.col("phone")).alias("cluster_id"))
     sizes = labelled.groupBy("cluster_id").agg(F.count(F.lit(1)).alias("cluster_phones"))
-    idents = (id_phone.join(labelled, on="phone").select("cluster_id", "ident").distinct()
-              .groupBy("cluster_id").agg(F.count(F.lit(1)).alias("cluster_ids")))
+    # All phones of an ID lie in one cluster, so its smallest phone places it.
+    idents = (id_min.join(labelled, id_min["b"] == labelled["phone"]).groupBy("cluster_id")
+              .agg(F.count(F.lit(1)).alias("cluster_ids")))
     return (labelled.join(sizes, on="cluster_id").join(idents, on="cluster_id", how="left")
             .select(F.col("phone").cast("string").alias("phone"), F.col("cluster_id").cast("string").alias("cluster_id"),
                     "cluster_phones", F.coalesce(F.col("cluster_ids"), F.lit(0)).cast("bigint").alias("cluster_ids")))

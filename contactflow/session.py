@@ -17,7 +17,8 @@ def build_session(app_name: str = "contactflow", master: str | None = None,
     measured size is under the threshold) and splits skewed shuffle partitions. Shuffle
     output is coalesced toward `advisory_partition_size` per task rather than toward the
     most tasks, so a large cluster runs a few thousand right-sized tasks instead of
-    many tiny ones; `shuffle_partitions` is the upper bound it starts from.
+    many tiny ones; `shuffle_partitions` is the upper bound it starts from. Checkpoints are
+    removed once nothing refers to them.
     """
     builder = (
         SparkSession.builder.appName(app_name)
@@ -29,6 +30,7 @@ def build_session(app_name: str = "contactflow", master: str | None = None,
         .config("spark.sql.adaptive.advisoryPartitionSizeInBytes", advisory_partition_size)
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.sql.execution.arrow.pyspark.enabled", "true")
+        .config("spark.cleaner.referenceTracking.cleanCheckpoints", "true")
     )
     if master:
         builder = builder.master(master)

@@ -58,6 +58,12 @@ def make_dirs(path: str) -> None:
     filesystem.create_dir(p, recursive=True)
 
 
+def remove_dir(path: str) -> None:
+    """Remove a folder with all it holds; callers pass only folders that they made themselves."""
+    filesystem, p = _resolve(path)
+    filesystem.delete_dir(p)
+
+
 def exists(path: str) -> bool:
     from pyarrow import fs
 

@@ -37,6 +37,8 @@ DAILY_SCHEMA = T.StructType([
 ])
 
 ALERT_LIMIT = 50
+# Files of each log that one micro-batch takes, so a first run works through a backlog in steps.
+MAX_FILES = 1000
 
 
 def _attempt_stream(spark: SparkSession, tables_dir: str, max_files: int | None = None) -> DataFrame:
@@ -50,16 +52,17 @@ def _attempt_stream(spark: SparkSession, tables_dir: str, max_files: int | None
 
 # ------------------------------------------------------------------ running channel totals
 
-def start_channel_totals(spark: SparkSession, tables_dir: str, out_dir: str, available_now: bool = True):
+def start_channel_totals(spark: SparkSession, tables_dir: str, out_dir: str, available_now: bool = True,
+                         max_files_per_trigger: int | None = MAX_FILES):
     """Per (source, phone): attempt and contact sums and the latest time, as rows arrive."""
     use_rocksdb_state(spark)
-    totals = (_attempt_stream(spark, tables_dir).where(F.col("phone").isNotNull())
+    totals = (_attempt_stream(spark, tables_dir, max_files_per_trigger).where(F.col("phone").isNotNull())
               .groupBy("source", "phone")
               .agg(F.sum("attempts").alias("attempts"), F.sum("contacts").alias("contacts"),
                    F.max("ts").alias("last_ts")))
     changelog = os.path.join(out_dir, "changelog")
     writer = (totals.writeStream.outputMode("update")
-              .foreachBatch(changelog_writer(spark, changelog, TOTALS_SCHEMA, ["source", "phone"]))
+              .foreachBatch(changelog_writer(spark, changelog, TOTALS_SCHEMA, ["source", "phone"], keep_old=False))
               .option("checkpointLocation", os.path.join(out_dir, "checkpoint")))
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
     return writer.start()
@@ -77,16 +80,19 @@ def streaming_channel_totals(spark: SparkSession, tables_dir: str, out_dir: str
 
 # ------------------------------------------------------------------ WhatsApp status per day
 
-def start_whatsapp_status(spark: SparkSession, tables_dir: str, out_dir: str, available_now: bool = True):
+def start_whatsapp_status(spark: SparkSession, tables_dir: str, out_dir: str, available_now: bool = True,
+                          max_files_per_trigger: int | None = MAX_FILES):
     """Messages per (day, status, sender); distinct senders are counted when reading."""
     use_rocksdb_state(spark)
     schema = table(spark, tables_dir, "whatsapp_log").schema
-    msgs = stream_table(spark, tables_dir, "whatsapp_log", schema).where(F.col("MES_CREATION_DATE").isNotNull())
+    msgs = stream_table(spark, tables_dir, "whatsapp_log", schema, max_files_per_trigger).where(
+        F.col("MES_CREATION_DATE").isNotNull())
     counts = msgs.groupBy(F.to_date("MES_CREATION_DATE").alias("day"), "MES_SMS_STATUS", "MES_FROM").agg(
         F.count(F.lit(1)).alias("messages"))
     changelog = os.path.join(out_dir, "changelog")
     writer = (counts.writeStream.outputMode("update")
-              .foreachBatch(changelog_writer(spark, changelog, STATUS_SCHEMA, ["day", "MES_SMS_STATUS", "MES_FROM"]))
+              .foreachBatch(changelog_writer(spark, changelog, STATUS_SCHEMA, ["day", "MES_SMS_STATUS", "MES_FROM"],
+                                             keep_old=False))
               .option("checkpointLocation", os.path.join(out_dir, "checkpoint")))
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
     return writer.start()
@@ -107,10 +113,16 @@ def streaming_whatsapp_status(spark: SparkSession, tables_dir: str, out_dir: str
 
 # ------------------------------------------------------------------ pressure alerts
 
+def by_day(rows: DataFrame, upto: int) -> DataFrame:
+    """Every alert, ordered so that a file holds few days and a reader of some days skips the rest."""
+    return rows.repartitionByRange("day", "phone").sortWithinPartitions("day", "phone")
+
+
 def _alert_batch(spark: SparkSession, out_dir: str, limit: int):
-    changelog = changelog_writer(spark, os.path.join(out_dir, "changelog"), DAILY_SCHEMA, ["phone", "day"])
+    changelog = changelog_writer(spark, os.path.join(out_dir, "changelog"), DAILY_SCHEMA, ["phone", "day"],
+                                 keep_old=False)
     alerts = os.path.join(out_dir, "alerts")
-    record_alerts = batch_log_writer(spark, alerts, DAILY_SCHEMA)
+    record_alerts = batch_log_writer(spark, alerts, DAILY_SCHEMA, by_day, keep_old=False)
 
     def handle(df: DataFrame, batch_id: int) -> None:
         # Two writes read the batch's updated keys: kept once so the micro-batch's
@@ -118,8 +130,12 @@ def _alert_batch(spark: SparkSession, out_dir: str, limit: int):
         df = df.persist()
         changelog(df, batch_id)
         # Alerts raised by earlier batches only, so a replayed batch makes the same decision.
-        raised = read_log(spark, alerts, DAILY_SCHEMA, before=batch_id).select("phone", "day")
-        new = df.where(F.col("attempts") > limit).join(raised, on=["phone", "day"], how="left_anti")
+        # Only the days of the batch's own alerts are read (a few calendar days).
+        over = df.where(F.col("attempts") > limit)
+        days = [row.day for row in over.select("day").distinct().collect()]
+        raised = (read_log(spark, alerts, DAILY_SCHEMA, before=batch_id).where(F.col("day").isin(days))
+                  .select("phone", "day"))
+        new = over.join(raised, on=["phone", "day"], how="left_anti")
         record_alerts(new.select("phone", "day", "attempts"), batch_id)
         df.unpersist()
 
@@ -127,11 +143,11 @@ def _alert_batch(spark: SparkSession, out_dir: str, limit: int):
 
 
 def start_pressure_alerts(spark: SparkSession, tables_dir: str, out_dir: str, limit: int = ALERT_LIMIT,
-                          available_now: bool = True):
+                          available_now: bool = True, max_files_per_trigger: int | None = MAX_FILES):
     """Per (phone, day) attempt sums over SMS, IVR and calls; a key crossing `limit` raises
     one alert, recorded once in the alerts table."""
     use_rocksdb_state(spark)
-    daily = (_attempt_stream(spark, tables_dir).where(F.col("phone").isNotNull() & F.col("ts").isNotNull())
+    daily = (_attempt_stream(spark, tables_dir, max_files_per_trigger).where(F.col("phone").isNotNull() & F.col("ts").isNotNull())
              .groupBy("phone", F.to_date("ts").alias("day")).agg(F.sum("attempts").alias("attempts")))
     writer = (daily.writeStream.outputMode("update").foreachBatch(_alert_batch(spark, out_dir, limit))
               .option("checkpointLocation", os.path.join(out_dir, "checkpoint")))

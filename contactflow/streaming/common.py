@@ -168,20 +168,40 @@ def compact(spark: SparkSession, root: str, schema: T.StructType, reduce: Reduce
 
 
 def batch_log_writer(spark: SparkSession, root: str, schema: T.StructType, reduce: Reduce = keep_all,
-                     every: int = BATCHES_PER_EPOCH):
+                     every: int = BATCHES_PER_EPOCH, keep_old: bool = True):
     """Function appending a micro-batch's rows to the log under `root` and compacting the log
-    at the end of every epoch of `every` batches."""
+    at the end of every epoch of `every` batches.
+
+    Without `keep_old`, the two newest snapshots stay, and of what this writer itself wrote, the
+    older snapshots and the epochs that both cover are removed. A replayed batch needs no more.
+    What an earlier run of the stream wrote is left alone."""
+    epochs: list[int] = []
+    snapshots: list[int] = []
 
     def handle(df: DataFrame, batch_id: int) -> None:
         write_batch(df, root, batch_id, every)
-        if every and batch_id % every == every - 1:
+        if not every:
+            return
+        if batch_id % every == 0 and batch_id not in epochs:
+            epochs.append(batch_id)
+        if batch_id % every == every - 1:
             compact(spark, root, schema, reduce, batch_id)
+            if batch_id not in snapshots:
+                snapshots.append(batch_id)
+            if not keep_old:
+                remove_covered()
+
+    def remove_covered() -> None:
+        while len(snapshots) > 2:
+            files.remove_dir(f"{root}/{SNAPSHOTS}/upto={snapshots.pop(0)}")
+        while len(snapshots) == 2 and epochs and epochs[0] <= snapshots[0]:
+            files.remove_dir(f"{root}/{EPOCH}={epochs.pop(0)}")
 
     return handle
 
 
 def changelog_writer(spark: SparkSession, root: str, schema: T.StructType, keys: Sequence[str],
-                     compact_every: int = BATCHES_PER_EPOCH):
+                     compact_every: int = BATCHES_PER_EPOCH, keep_old: bool = True):
     """foreachBatch function appending a micro-batch's updated keys to the changelog and
     folding it to the latest row per key every `compact_every` batches."""
-    return batch_log_writer(spark, root, schema, keep_latest(keys), compact_every)
+    return batch_log_writer(spark, root, schema, keep_latest(keys), compact_every, keep_old)

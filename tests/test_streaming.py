@@ -113,3 +113,41 @@ def test_log_reads_before_a_batch_use_only_earlier_rows(spark, tmp_path):
     assert sorted(r.batch_id for r in read_batches(spark, root, schema, after=4, before=8).collect()) == [5, 6, 7]
     assert sorted(r.k for r in read_log(spark, root, schema).collect()) == sorted(
         [f"r{i}" for i in range(8)] + ["r8-again"])
+
+
+def test_status_and_leads_survive_restarts(spark, sf0001, tmp_path):
+    tables = str(tmp_path / "tables")
+    log, rows = table(spark, sf0001, "whatsapp_log"), table(spark, sf0001, "lead_rows")
+    files = [r.source_file for r in rows.select("source_file").distinct().orderBy("source_file").collect()]
+    for i in range(2):
+        piece = log.where(F.abs(F.hash(*log.columns)) % 2 == i)
+        piece.coalesce(1).write.mode("append").parquet(os.path.join(tables, "whatsapp_log.parquet"))
+        # A workbook arrives whole.
+        rows.where(F.col("source_file").isin(files[i::2])).coalesce(1).write.mode("append").parquet(
+            os.path.join(tables, "lead_rows.parquet"))
+        for _ in range(2):  # a restart without new files changes nothing
+            SA.start_whatsapp_status(spark, tables, str(tmp_path / "status")).awaitTermination()
+            SI.start_lead_intake(spark, tables, str(tmp_path / "leads")).awaitTermination()
+    assert_same(SA.whatsapp_status_result(spark, str(tmp_path / "status")), sf0001, activity_sql.WHATSAPP_DAILY_STATUS_SQL)
+    assert_same(SI.lead_intake_result(spark, str(tmp_path / "leads")), sf0001, leads_sql.LEAD_INTAKE_SQL)
+
+
+def test_old_snapshots_go_and_the_log_stays_whole(spark, tmp_path):
+    from pyspark.sql import types as T
+
+    from contactflow.streaming.common import batch_log_writer, keep_all, read_log
+    schema = T.StructType([T.StructField("k", T.LongType())])
+    root = str(tmp_path / "log")
+
+    def write(ids):
+        handle = batch_log_writer(spark, root, schema, keep_all, every=2, keep_old=False)
+        for i in ids:
+            handle(spark.createDataFrame([(i,)], schema), i)
+
+    write(range(9))
+    assert sorted(os.listdir(os.path.join(root, "_snapshots"))) == ["upto=5", "upto=7"]
+    assert sorted(os.listdir(root)) == ["_snapshots", "epoch_start=6", "epoch_start=8"]
+    assert sorted(r.k for r in read_log(spark, root, schema).collect()) == list(range(9))
+    write(range(8, 12))  # a new run replays batch 8 and leaves the earlier run's folders alone
+    assert sorted(r.k for r in read_log(spark, root, schema).collect()) == list(range(12))
+    assert {"upto=5", "upto=7"} <= set(os.listdir(os.path.join(root, "_snapshots")))
