@@ -5,7 +5,8 @@ from __future__ import annotations
 from collections.abc import Callable, Iterator, Mapping
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import DataType, StructField, StructType
 
@@ -26,6 +27,13 @@ def prepare(spark: SparkSession) -> None:
         spark.conf.set(BATCH_BYTES, "8m")
 
 
+def set_aside(docs: DataFrame, *used: str) -> tuple[DataFrame, dict[str, Column]]:
+    """`docs` with every column not in `used` under a neutral name, so that no working column
+    can clash with it, and the expressions that give all columns back, by their names."""
+    names = [c if c in used else f"_column{i}" for i, c in enumerate(docs.columns)]
+    return docs.toDF(*names), {c: F.col(name).alias(c) for c, name in zip(docs.columns, names)}
+
+
 def _typed(values: pa.Array | list, kind: pa.DataType) -> pa.Array:
     return values.cast(kind) if isinstance(values, pa.Array) else pa.array(values, kind)
 

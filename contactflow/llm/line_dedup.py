@@ -10,7 +10,8 @@ can be kept and go on taking batches.
 A line's key is the line without white space (space, tab to carriage return) at its ends
 and with A-Z in lower case, as a 128-bit hash. Empty keys are never dropped. A null or
 empty text is one empty line. Repeated rows count as documents of their own. A frequent
-key loses all its lines, so a document can end up empty; it is still returned.
+key loses all its lines, so a document can end up empty; it is still returned. Columns of the
+input pass through, but for any named like one of the three that are added.
 """
 
 from __future__ import annotations
@@ -23,7 +24,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType
 from xxhash import xxh3_128_digest
 
-from contactflow.llm.arrow import add_columns, prepare
+from contactflow.llm.arrow import add_columns, prepare, set_aside
 from contactflow.session import run_dir
 
 MIN_DOCUMENTS = 10
@@ -81,6 +82,7 @@ def drop_frequent_lines(docs: DataFrame, min_documents: int = MIN_DOCUMENTS, bat
     spark = docs.sparkSession
     prepare(spark)
     folder = run_dir(spark, "lines")
+    docs, given = set_aside(docs, "doc_id", "text")
     document = {"_id": F.col("doc_id"), "_hash": F.xxhash64("text")}
 
     def explode(found: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -122,4 +124,5 @@ def drop_frequent_lines(docs: DataFrame, min_documents: int = MIN_DOCUMENTS, bat
 
     marked = docs.join(dropped.hint("shuffle_hash"), document["_id"].eqNullSafe(dropped["_id"]) & document["_hash"].eqNullSafe(
         dropped["_hash"]), "left").select(*(docs[c] for c in docs.columns), "_dropped")
-    return add_columns(marked, keep, {"kept_text": StringType(), "n_lines": LongType(), "n_dropped": LongType()}).drop("_dropped")
+    new = {"kept_text": StringType(), "n_lines": LongType(), "n_dropped": LongType()}
+    return add_columns(marked, keep, new).select(*(c for name, c in given.items() if name not in new), *new)
