@@ -7,6 +7,8 @@ the quarantine keeps one row per distinct failing row with its number of occurre
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -103,40 +105,42 @@ def checked_log(spark: SparkSession, tables_dir: str, log_name: str) -> DataFram
     return with_reasons(distinct, checks, "checks")
 
 
+def _failures(rows: DataFrame, log_name: str, total: Column, copies_only: bool = False) -> DataFrame:
+    """One row per check of a log: how many of its `total` rows fail it. `copies_only` tells
+    that the occurrences of rows marked 'repeat' leave out the first one already."""
+    n = F.col("occurrences")
+    aggs = [total.alias("total")]
+    for check in LOG_CHECKS:
+        failed_rows = n - 1 if check == "repeat" and not copies_only else n
+        aggs.append(F.sum(F.when(F.array_contains("checks", check), failed_rows).otherwise(0)).alias(check))
+    return rows.agg(*aggs).select(F.inline(F.array(*[
+        F.struct(F.lit(log_name).alias("log_name"), F.lit(c).alias("check_name"),
+                 F.coalesce(F.col(c), F.lit(0)).cast("bigint").alias("failed"),
+                 F.coalesce(F.col("total"), F.lit(0)).cast("bigint").alias("total"))
+        for c in LOG_CHECKS])))
+
+
 def activity_log_validation(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rows failing each check per activity log, with the log's total rows."""
-    parts = []
-    for log_name in LOG_COLUMNS:
-        checked = checked_log(spark, tables_dir, log_name)
-        n = F.col("occurrences")
-        aggs = [F.sum(n).alias("total")]
-        for check in LOG_CHECKS:
-            failed_rows = (n - 1) if check == "repeat" else n
-            aggs.append(F.sum(F.when(F.array_contains("checks", check), failed_rows).otherwise(0)).alias(check))
-        per = checked.agg(*aggs)
-        parts.append(per.select(F.inline(F.array(*[
-            F.struct(F.lit(log_name).alias("log_name"), F.lit(c).alias("check_name"),
-                     F.coalesce(F.col(c), F.lit(0)).cast("bigint").alias("failed"),
-                     F.coalesce(F.col("total"), F.lit(0)).cast("bigint").alias("total"))
-            for c in LOG_CHECKS]))))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    return reduce(DataFrame.unionByName, [
+        _failures(checked_log(spark, tables_dir, log_name), log_name, F.sum("occurrences")) for log_name in LOG_COLUMNS])
 
 
 def run_activity_log_validation(spark: SparkSession, tables_dir: str, quarantine_dir: str) -> DataFrame:
     """Write each log's failing rows (distinct rows with occurrences and checks) under
-    `quarantine_dir/<log>` and return the report. The first copy of a repeated row does not
-    fail as a repeat, so it is left out, or kept apart with the other checks it fails."""
-    import os
-
+    `quarantine_dir/<log>` and return the report, which is counted from what was written. The
+    first copy of a repeated row does not fail as a repeat, so it is left out, or kept apart
+    with the other checks it fails."""
     require_new_location(tables_dir, quarantine_dir)
+    reports = []
     for log_name in LOG_COLUMNS:
         checked = checked_log(spark, tables_dir, log_name)
         n, checks = F.col("occurrences"), F.col("checks")
         copies = F.array(F.struct(F.lit(1).cast("bigint").alias("occurrences"), F.array_remove(checks, "repeat").alias("checks")),
                          F.struct((n - 1).alias("occurrences"), checks.alias("checks")))
         rows = [c for c in checked.columns if c not in ("occurrences", "checks")]
-        checked.select(*rows, F.inline(copies)).where((F.size("checks") > 0) & (F.col("occurrences") > 0)).write.mode("overwrite").parquet(os.path.join(quarantine_dir, log_name))
-    return activity_log_validation(spark, tables_dir)
+        path = f"{quarantine_dir}/{log_name}"
+        checked.select(*rows, F.inline(copies)).where((F.size("checks") > 0) & (F.col("occurrences") > 0)).write.mode("overwrite").parquet(path)
+        total = F.lit(table(spark, tables_dir, log_name).count())
+        reports.append(_failures(spark.read.parquet(path), log_name, total, copies_only=True))
+    return reduce(DataFrame.unionByName, reports)

@@ -62,6 +62,7 @@ def test_a_smaller_export_replaces_a_larger_one(spark, tmp_path):
 
 def test_quarantine_adds_up_to_the_report(spark, tables, tmp_path):
     report = validation.run_activity_log_validation(spark, str(tables), str(tmp_path / "bad")).collect()
+    assert sorted(report) == sorted(validation.activity_log_validation(spark, str(tables)).collect())
     for log in validation.LOG_COLUMNS:
         bad = spark.read.parquet(str(tmp_path / "bad" / log)).select("occurrences", F.explode("checks").alias("c"))
         counted = {r.c: r.n for r in bad.groupBy("c").agg(F.sum("occurrences").alias("n")).collect()}
