@@ -139,6 +139,15 @@ def test_alignment_equals_the_longest_common_subsequence():
         assert near_dedup.similarity(np.array(a, "<u2"), np.array(b, "<u2")) == pytest.approx(want)
 
 
+@pytest.mark.parametrize("at", [0, 300, 9_000, 20_000])
+def test_alignment_goes_on_after_a_long_insertion(at):
+    rng = np.random.default_rng(at)
+    text, added = rng.integers(0, 3_000, 20_000).astype("<u2"), rng.integers(0, 3_000, 2_000).astype("<u2")
+    longer = np.concatenate((text[:at], added, text[at:]))
+    for a, b in ((text, longer), (longer, text)):
+        assert near_dedup.similarity(a, b) == pytest.approx(40_000 / 42_000)
+
+
 def test_license_phrases_and_notices(documents, odd_texts):
     notice = "Permission is hereby granted, free of charge, to any person obtaining one copy of this software and associated documentation files"
     rows = licenses.scan(documents("The MIT License; mit license. Apache\nLicense", notice, "General Public license?", *odd_texts)).orderBy("doc_id").collect()
