@@ -124,6 +124,17 @@ def test_near_duplicates_join_copies_and_edits(documents, odd_texts):
     assert near_dedup.near_duplicates(documents("a").limit(0)).count() == 0
 
 
+def test_near_copies_are_found_among_texts_of_common_passages(documents):
+    rng = random.Random(4)
+    passages = [[prose(10 * i + j, 12) for j in range(5)] for i in range(10)]
+    texts = [" ".join(rng.choice(p) for p in passages) for _ in range(3_000)]
+    for i in range(60):
+        same = " ".join(rng.choice(p) for p in passages[:9])
+        texts += [f"{same} {prose(1_000 + i, 12)}", f"{same} {prose(2_000 + i, 12)}"]
+    group = {r.doc_id: r.class_id for r in near_dedup.near_duplicates(documents(*texts)).collect()}
+    assert [i for i in range(3_000, 3_120, 2) if group[i] != group[i + 1]] == []
+
+
 def test_alignment_equals_the_longest_common_subsequence():
     rng = random.Random(5)
     for n in (0, 1, 30, 300):
