@@ -62,4 +62,5 @@ def license_mentions(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def near_duplicate_classes(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The near-duplicate class of every document."""
-    return near_dedup.near_duplicates(table(spark, sf_dir, "documents").select("doc_id", "text")).drop("text")
+    return near_dedup.near_duplicates(table(spark, sf_dir, "documents").select("doc_id", "text"),
+                                      min_shingle_similarity=near_dedup.MIN_SHINGLE_SIMILARITY).drop("text")
