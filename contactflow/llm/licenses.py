@@ -39,7 +39,7 @@ NOTICES = (
     ("this is free and unencumbered software released into the public domain", "unlicense"),
 )
 MIN_SHARE = 0.75  # of a notice's word pairs
-MAX_SHIFT = 2  # places between diagonals that are merged
+MAX_SHIFT = 2  # places between diagonals that are merged; more for long notices, as many as pairs may be missing
 
 _BETWEEN = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 
@@ -73,14 +73,15 @@ def scan(docs: DataFrame, min_share: float = MIN_SHARE, max_shift: int = MAX_SHI
     same = (F.xxhash64(pairs["a"], pairs["b"]) == F.xxhash64(templates["a"], templates["b"])) & (
         pairs["a"] == templates["a"]) & (pairs["b"] == templates["b"])
     votes = pairs.join(templates, same).groupBy(*key, "template", "label", "phrase", "pairs", (F.col("at") - F.col("place")).alias(
-        "diagonal")).agg(F.countDistinct("place").alias("votes"))
+        "diagonal")).agg(F.collect_set("place").alias("places")).withColumn("votes", F.size("places"))
 
     exact = votes.where(F.col("phrase") & (F.col("votes") == F.col("pairs"))).select(
         *key, "label", "phrase", F.col("diagonal").cast("bigint").alias("first_word"), F.lit(1.0).alias("share"))
     in_order = W.partitionBy(*key, "template").orderBy("diagonal")
-    apart = F.coalesce(F.col("diagonal") - F.lag("diagonal").over(in_order) > max_shift, F.lit(True))
+    shift = F.greatest(F.lit(max_shift), F.floor(F.col("pairs") * (1 - min_share)))
+    apart = F.coalesce(F.col("diagonal") - F.lag("diagonal").over(in_order) > shift, F.lit(True))
     near = votes.where(~F.col("phrase")).withColumn("apart", apart.cast("int")).withColumn("span", F.sum("apart").over(in_order))
-    share = F.least(F.sum("votes") / F.first("pairs"), F.lit(1.0))
+    share = F.size(F.array_distinct(F.flatten(F.collect_list("places")))) / F.first("pairs")
     merged = near.groupBy(*key, "template", "label", "phrase", "span").agg(
         F.greatest(F.min_by("diagonal", -F.col("votes")), F.lit(0)).cast("bigint").alias("first_word"), share.alias("share"))
     spans = exact.unionByName(merged.where(F.col("share") >= min_share).drop("template", "span"))

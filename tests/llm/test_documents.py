@@ -167,3 +167,10 @@ def test_license_phrases_and_notices(documents, odd_texts):
     assert (rows[2].n_words, rows[2].base_labels) == (3, "gpl")
     assert [r.n_words for r in rows[3:]] == [len(WORD.findall(lower(t))) for t in odd_texts]
     assert "Python" not in licenses.scan(documents("a"))._jdf.queryExecution().executedPlan().toString()
+
+
+def test_license_notices_with_words_put_in_are_found(documents):
+    notice = "Permission is hereby granted, free of charge, to any person {}obtaining a copy of this software and associated documentation files"
+    half = "permission is hereby granted free of charge to any person"
+    rows = licenses.scan(documents(notice.format("or legal entity "), f"{half} {half}")).orderBy("doc_id").collect()
+    assert [r.labels for r in rows] == ["mit", ""] and 0.9 < rows[0].score < 1
