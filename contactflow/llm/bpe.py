@@ -40,7 +40,7 @@ def tokenizer_text(path: str | None = None) -> str:
         return f.read()
 
 
-def _byte_letters() -> dict[int, int]:
+def byte_letters() -> dict[int, int]:
     """Byte-level vocabularies write printable bytes as themselves and the others, in order,
     as the characters from U+0100 on: {that character: the byte}."""
     shown = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
@@ -64,7 +64,7 @@ class WordCoder:
 
     def __init__(self, spec: str):
         file = json.loads(spec)
-        model, letters = file["model"], _byte_letters()
+        model, letters = file["model"], byte_letters()
         self.spec, self.letters = spec, letters
         self.vocab, suffix = model["vocab"], model["end_of_word_suffix"]
         self.added = {t["content"]: t["id"] for t in file["added_tokens"]}

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from contactflow.llm import bpe, language, licenses, line_dedup, near_dedup, neighbours, packing, quality_rules
+from contactflow.llm import alignment, bpe, language, licenses, line_dedup, near_dedup, neighbours, packing, pieces, quality_rules
 from contactflow.sources.tables import table
 
 
@@ -64,3 +64,19 @@ def near_duplicate_classes(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The near-duplicate class of every document."""
     return near_dedup.near_duplicates(table(spark, sf_dir, "documents").select("doc_id", "text"),
                                       min_shingle_similarity=near_dedup.MIN_SHINGLE_SIMILARITY).drop("text")
+
+
+def piece_round_trip(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every document encoded to pieces and decoded again: token count and digests of both."""
+    coded = pieces.decode(pieces.encode(table(spark, sf_dir, "documents").select("doc_id", "text")).drop("text"))
+    return coded.select("doc_id", "n_tokens", F.sha2(F.array_join("ids", " "), 256).alias("ids_sha256"),
+                        F.sha2("decoded", 256).alias("decoded_sha256"))
+
+
+def aligned_tokens(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """How the tokens of two tokenizers correspond in every document, and how common that is."""
+    def digest(groups: Column) -> Column:
+        return F.when(groups == "", "").otherwise(F.sha2(groups, 256))
+
+    aligned = alignment.align(table(spark, sf_dir, "documents").select("doc_id", "text"), keep=digest)
+    return aligned.select("doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", F.col("groups").alias("groups_sha256"))
