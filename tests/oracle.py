@@ -9,7 +9,7 @@ import os
 import duckdb
 
 TABLES = ("contact_base", "suppression_entries", "sms_log", "ivr_log", "call_log", "whatsapp_log", "lead_rows",
-          "mail_messages", "mail_routes", "report_cells", "sales_loaded", "lead_deliveries", "purchase_phones")
+          "mail_messages", "mail_routes", "report_cells", "sales_loaded", "lead_deliveries", "purchase_phones", "embeddings")
 
 
 def duck(tables_dir: str, sql: str) -> tuple[list[str], list[tuple]]:
