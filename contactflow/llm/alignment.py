@@ -37,7 +37,7 @@ from contactflow.session import run_dir
 
 BYTE_TOKENIZER_FILE = "byte_bpe_50k.json"
 PIECE = 1 << 16  # token ends merged at once
-TEXTS_AT_ONCE = 256  # tokenised at once; the library's results take far more room than their ids
+TEXT_AT_ONCE = 1 << 19  # characters; tokens and links take many times the room of their text
 WIDE_GROUP = 1 << 12  # links from which a group's equal ids are put together first
 ID_BITS = 24  # of a token id; a pair of ids is one integer
 
@@ -69,9 +69,9 @@ def common_ends(a: np.ndarray, b: np.ndarray, size: int = PIECE) -> tuple[np.nda
     return (np.concatenate([f[0] for f in found]), np.concatenate([f[1] for f in found])) if found else (in_a[:0], in_b[:0])
 
 
-# ---- groups and links of a block of texts ----
+# ---- groups and links of a run of texts ----
 
-class Block:
+class Run:
     """Tokens of several texts: ids and byte lengths of both sides, and the tokens per text."""
 
     def __init__(self, a: list[np.ndarray], b: list[np.ndarray], a_sizes: np.ndarray, b_sizes: np.ndarray, piece: int = PIECE):
@@ -150,36 +150,50 @@ class _Sides:
     def tokens(self, texts: list[str | None]) -> tuple[list[np.ndarray], list[np.ndarray]]:
         """Ids of both sides per text; none where the bytes of one differ from the text."""
         a, b = [], []
-        for start in range(0, len(texts), TEXTS_AT_ONCE):
-            some = texts[start:start + TEXTS_AT_ONCE]
-            for text, coded in zip(some, self.a.encode_batch_fast([f" {t or ''}" for t in some], add_special_tokens=False)):
-                ids, pieces = coded.ids, self.b.encode(text)
-                raw = f" {text}".encode() if text else b""
-                same = raw and b"".join(map(self.a_bytes.__getitem__, ids)) == raw == b"".join(
-                    map(self.b_bytes.__getitem__, pieces.tolist()))
-                a.append(np.array(ids if same else [], np.int32))
-                b.append(pieces if same else pieces[:0])
+        for text, coded in zip(texts, self.a.encode_batch_fast([f" {t or ''}" for t in texts], add_special_tokens=False)):
+            ids, pieces = coded.ids, self.b.encode(text)
+            raw = f" {text}".encode() if text else b""
+            same = raw and b"".join(map(self.a_bytes.__getitem__, ids)) == raw == b"".join(
+                map(self.b_bytes.__getitem__, pieces.tolist()))
+            a.append(np.array(ids if same else [], np.int32))
+            b.append(pieces if same else pieces[:0])
         return a, b
 
 
 _sides: dict[tuple[int, int], _Sides] = {}
 
 
+def _runs(texts: list[str | None], most: int = TEXT_AT_ONCE) -> Iterator[list[str | None]]:
+    """Texts in order, in lists of up to `most` characters or of one longer text."""
+    some, size = [], 0
+    for text in texts:
+        if some and size + len(text or "") > most:
+            yield some
+            some, size = [], 0
+        some.append(text)
+        size += len(text or "")
+    yield some
+
+
 def _columns(sides: _Sides, texts: list[str | None], row: int) -> dict[str, pa.Array | list | np.ndarray]:
     """What `align` stores of a block of texts that starts at row number `row`. The distinct pairs
     of the block, each with its number of texts, stand in the first row."""
-    a, b = sides.tokens(texts)
-    block = Block(a, b, sides.a_sizes, sides.b_sizes)
-    text, pair, times = block.links()
-    pairs, place, having = np.unique(pair, return_inverse=True, return_counts=True)
-    at = np.searchsorted(text, np.arange(len(a) + 1))
-    rest = [None] * (len(a) - 1)
-    return {
-        "n_a": np.diff(block.a_first), "n_b": np.diff(block.b_first), "n_groups": np.diff(block.first),
-        "n_links": block.per_text(block.n_a * block.n_b), "groups": list(block.texts_of_groups()),
-        "_block": [row] * len(a), "_pairs": [pairs, *rest], "_having": [having, *rest],
-        "_place": pa.ListArray.from_arrays(at.astype(np.int32), place.astype(np.int32)),
-        "_times": pa.ListArray.from_arrays(at.astype(np.int32), times)}
+    numbers: dict[str, list[np.ndarray]] = {name: [] for name in ("n_a", "n_b", "n_groups", "n_links")}
+    groups, sizes, pairs, times = [], [], [], []
+    for some in _runs(texts):
+        run = Run(*sides.tokens(some), sides.a_sizes, sides.b_sizes)
+        for name, values in zip(numbers, (np.diff(run.a_first), np.diff(run.b_first), np.diff(run.first), run.per_text(run.n_a * run.n_b))):
+            numbers[name].append(values)
+        groups.extend(run.texts_of_groups())
+        text, pair, links = run.links()
+        sizes.append(np.bincount(text, minlength=len(some)))
+        pairs.append(pair)
+        times.append(links)
+    known, place, having = np.unique(np.concatenate(pairs), return_inverse=True, return_counts=True)
+    at, rest = np.concatenate(([0], np.cumsum(np.concatenate(sizes)))).astype(np.int32), [None] * (len(texts) - 1)
+    return {name: np.concatenate(values) for name, values in numbers.items()} | {
+        "groups": groups, "_block": [row] * len(texts), "_pairs": [known, *rest], "_having": [having, *rest],
+        "_place": pa.ListArray.from_arrays(at, place.astype(np.int32)), "_times": pa.ListArray.from_arrays(at, np.concatenate(times))}
 
 
 def align(docs: DataFrame, path: str | None = None, model_path: str | None = None,

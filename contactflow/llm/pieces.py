@@ -18,6 +18,7 @@ import codecs
 import hashlib
 import os
 import re
+from array import array
 from collections.abc import Callable, Iterator
 
 import ahocorasick
@@ -96,7 +97,7 @@ class PieceCoder:
         self.characters = _Kept(lambda c: self.ids.get(c, size + ord(c)))
         self.steps = _Kept(self.merges)
         self.pairs = _Kept(lambda pair: self.may_follow(pair >> 32, pair & 0xFFFFFFFF))
-        self.parts = _Kept(lambda part: np.array(self.encode_part(part), "<i4").tobytes())
+        self.parts = _Kept(lambda part: array("i", self.encode_part(part)).tobytes())
 
     # ---- encoding ----
 
