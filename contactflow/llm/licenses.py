@@ -55,7 +55,7 @@ def _pairs(spark: SparkSession) -> DataFrame:
 
 def _words(text: Column) -> Column:
     """Words of a text, with an empty one in front if it begins with something else."""
-    return F.split(F.regexp_replace(F.lower(F.coalesce(text, F.lit(""))), _BETWEEN + "$", ""), _BETWEEN)
+    return F.split(F.regexp_replace(F.lower(F.coalesce(text, F.lit(""))), _BETWEEN + r"\z", ""), _BETWEEN)
 
 
 def scan(docs: DataFrame, min_share: float = MIN_SHARE, max_shift: int = MAX_SHIFT) -> DataFrame:

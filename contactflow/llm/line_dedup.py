@@ -106,7 +106,9 @@ def drop_frequent_lines(docs: DataFrame, min_documents: int = MIN_DOCUMENTS, bat
     runs = LineRuns(spark, f"{folder}/runs", min_documents)
     for batch in range(batches):
         runs.add(lines.where(F.col("_batch") == batch).select("key"))
-    dropped = lines.join(runs.frequent(), "key").groupBy("_id", "_hash").agg(F.collect_set("key").alias("_dropped"))
+    # Written before the join, so that a very common line is split between tasks.
+    runs.frequent().write.parquet(f"{folder}/frequent")
+    dropped = lines.join(spark.read.schema("key binary").parquet(f"{folder}/frequent"), "key").groupBy("_id", "_hash").agg(F.collect_set("key").alias("_dropped"))
 
     def keep(batch: pa.RecordBatch) -> dict[str, list]:
         texts, counts, gone = [], [], []

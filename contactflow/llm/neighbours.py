@@ -75,12 +75,14 @@ class Neighbours:
     def vote(self, vectors: np.ndarray, neighbours: int = NEIGHBOURS) -> np.ndarray:
         if not len(self.labels):
             return np.zeros(len(vectors))
-        alike = np.maximum(vectors @ self.vectors.T, 0)
-        nearest = np.argsort(-alike, axis=1, kind="stable")[:, :neighbours] if len(self.labels) <= neighbours else (
-            np.argpartition(-alike, neighbours, axis=1)[:, :neighbours])
-        votes = np.take_along_axis(alike, nearest, 1) ** 4
-        total = votes.sum(1)
-        return np.where(total > 0, (votes * self.labels[nearest]).sum(1) / np.maximum(total, 1e-12), 0.0)
+        alike = np.round(np.maximum(vectors @ self.vectors.T, 0), 9)  # equal texts differ in the last digits
+        k = min(neighbours, len(self.labels))
+        least = np.partition(alike, -k, axis=1)[:, -k, None]
+        equal = alike == least
+        above = alike > least
+        chosen = above | equal & (np.cumsum(equal, axis=1) <= k - above.sum(1, keepdims=True))
+        votes = np.where(chosen, alike, 0) ** 4
+        return np.minimum(votes @ self.labels / np.maximum(votes.sum(1), 1e-300), 1.0)
 
 
 def _unit(rows: np.ndarray) -> np.ndarray:

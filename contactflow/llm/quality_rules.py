@@ -132,17 +132,18 @@ class Chain:
     moves: np.ndarray
 
     def content(self, features: np.ndarray) -> list[bool]:
-        """The best labelling of a text's lines, by Viterbi decoding. A tie is content."""
+        """The best labelling of a text's lines, of which it has one at least, by Viterbi decoding.
+        A tie is content."""
         (aa, ab), (ba, bb) = self.moves.tolist()
-        bad = good = 0.0
+        first, *others = (features @ self.weights).tolist()
+        bad, good = 0.0, first
         back = []
-        for score in (features @ self.weights).tolist():
+        for score in others:
             back.append((aa + bad <= ba + good, ab + bad <= bb + good))
             bad, good = max(aa + bad, ba + good), max(ab + bad, bb + good) + score
-        state, labels = good >= bad, []
+        labels = [good >= bad]
         for came_from in reversed(back):
-            labels.append(state)
-            state = came_from[state]
+            labels.append(came_from[labels[-1]])
         return labels[::-1]
 
 

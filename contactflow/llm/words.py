@@ -16,7 +16,8 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-BLOCK_BYTES = 1 << 20  # texts hashed at once; a longer text is a block of its own
+BLOCK_BYTES = 1 << 17  # texts hashed at once; a longer text is a block of its own
+BLOCK_ROWS = 512
 
 _BASE = 0x9E3779B97F4A7C15  # odd, so it has an inverse modulo 2**64
 _INVERSE = pow(_BASE, -1, 1 << 64)
@@ -51,16 +52,16 @@ def _power(base: int, length: int) -> np.ndarray:
     return _powers[base][:length]
 
 
-def text_blocks(column: pa.Array, limit: int = BLOCK_BYTES) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
-    """(first row, bytes, byte offset of each row and the end) for runs of rows of `column`
-    that hold up to `limit` bytes, or one longer text. Null counts as empty."""
+def text_blocks(column: pa.Array, limit: int = BLOCK_BYTES, most_rows: int = BLOCK_ROWS) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+    """(first row, bytes, byte offset of each row and the end) for runs of up to `most_rows` rows of
+    `column` that hold up to `limit` bytes, or one longer text. Null counts as empty."""
     column = pc.fill_null(column.cast(pa.large_string()), "")
     _, offsets, data = column.buffers()
     offsets = np.frombuffer(offsets, np.int64)[column.offset:column.offset + len(column) + 1]
     data = np.frombuffer(data, np.uint8) if data else np.zeros(0, np.uint8)
     start = 0
     while start < len(column):
-        end = max(start + 1, int(np.searchsorted(offsets, offsets[start] + limit, "right")) - 1)
+        end = min(start + most_rows, max(start + 1, int(np.searchsorted(offsets, offsets[start] + limit, "right")) - 1))
         yield start, data[offsets[start]:offsets[end]], offsets[start:end + 1] - offsets[start]
         start = end
 

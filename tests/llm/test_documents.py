@@ -69,16 +69,18 @@ def test_quality_rules_count_exactly_and_learn_junk(spark, documents, odd_texts)
     assert quality_rules.learn_chain(docs, labels.limit(0)).content(np.ones((3, quality_rules.FEATURES))) == [True] * 3
 
 
-def test_viterbi_finds_the_best_labelling():
-    rng = np.random.default_rng(0)
-    for _ in range(50):
+@pytest.mark.parametrize("lines", [1, 2, 5])
+def test_viterbi_finds_the_best_labelling(lines):
+    rng = np.random.default_rng(lines)
+    every = [[i >> t & 1 for t in range(lines)] for i in range(2**lines)]
+    for _ in range(300):
         chain = quality_rules.Chain(rng.normal(size=quality_rules.FEATURES), rng.normal(size=(2, 2)))
-        x = rng.normal(size=(5, quality_rules.FEATURES))
+        x = rng.normal(size=(lines, quality_rules.FEATURES))
+
         def value(y):
-            return sum(x[t] @ chain.weights * y[t] for t in range(5)) + sum(chain.moves[y[t], y[t + 1]] for t in range(4))
-        every = [[i >> t & 1 for t in range(5)] for i in range(32)]
-        # The decoder enters the first line from either label at no cost but that of the move.
-        assert value([int(v) for v in chain.content(x)]) >= max(map(value, every)) - np.ptp(chain.moves)
+            return sum(x[t] @ chain.weights * y[t] for t in range(lines)) + sum(chain.moves[y[t], y[t + 1]] for t in range(lines - 1))
+
+        assert [int(v) for v in chain.content(x)] == max(every, key=value)
 
 
 def test_classifier_separates_held_out_documents(spark, documents, odd_texts):
@@ -91,6 +93,22 @@ def test_classifier_separates_held_out_documents(spark, documents, odd_texts):
     assert {r.score for r in neighbours.score(docs, neighbours.learn(docs, labels.limit(0))).collect()} == {0}
 
 
+def test_votes_equal_comparing_with_every_labelled_text():
+    rng = np.random.default_rng(6)
+    vectors, labels = neighbours._unit(rng.normal(size=(300, 8))), rng.integers(0, 2, 300).astype(float)
+    model = neighbours.Neighbours(np.zeros(0), np.zeros(0), np.zeros((0, 8)), vectors, labels)
+    for one, vote in zip(vectors[:50] + 0.1, model.vote(vectors[:50] + 0.1)):
+        alike = sorted(((max(float(one @ v), 0), -i) for i, v in enumerate(vectors)), reverse=True)[:neighbours.NEIGHBOURS]
+        assert vote == pytest.approx(sum(a**4 * labels[-i] for a, i in alike) / sum(a**4 for a, _ in alike))
+
+
+def test_the_first_of_equal_neighbours_vote():
+    vectors = np.repeat(neighbours._unit(np.array([[0.3, 0.7, 0.2]])), 3_000, axis=0)
+    labels = np.array([1.0] * neighbours.NEIGHBOURS + [0.0] * (3_000 - neighbours.NEIGHBOURS))
+    model = neighbours.Neighbours(np.zeros(0), np.zeros(0), np.zeros((0, 3)), vectors, labels)
+    assert model.vote(vectors[:40]).tolist() == pytest.approx([1.0] * 40)
+
+
 def test_language_of_unseen_texts(documents, odd_texts):
     en, de = "the house and the garden with a river ", "das haus und der garten mit einem fluss "
     train = documents(*[en * 5] * 3).unionByName(documents(*[de * 5] * 3, lang="de")).unionByName(documents("zz", lang=None))
@@ -146,7 +164,7 @@ def test_alignment_equals_the_longest_common_subsequence():
             for j, y in enumerate(b):
                 new.append(row[j] + 1 if x == y else max(row[j + 1], new[j]))
             row = new
-        want = 2 * row[-1] / (len(a) + len(b)) if a or b else 1
+        want = row[-1] / max(len(a), len(b)) if a or b else 1
         assert near_dedup.similarity(np.array(a, "<u2"), np.array(b, "<u2")) == pytest.approx(want)
 
 
@@ -156,7 +174,7 @@ def test_alignment_goes_on_after_a_long_insertion(at):
     text, added = rng.integers(0, 3_000, 20_000).astype("<u2"), rng.integers(0, 3_000, 2_000).astype("<u2")
     longer = np.concatenate((text[:at], added, text[at:]))
     for a, b in ((text, longer), (longer, text)):
-        assert near_dedup.similarity(a, b) == pytest.approx(40_000 / 42_000)
+        assert near_dedup.similarity(a, b) == pytest.approx(20_000 / 22_000)
 
 
 def test_license_phrases_and_notices(documents, odd_texts):
@@ -169,6 +187,12 @@ def test_license_phrases_and_notices(documents, odd_texts):
     assert "Python" not in licenses.scan(documents("a"))._jdf.queryExecution().executedPlan().toString()
 
 
+def test_words_before_rare_line_ends_count(documents):
+    texts = ["abc \u2028", "abc\u2029", "abc \x85", "\u2028", "abc \n", "mit license.\u2028"]
+    rows = licenses.scan(documents(*texts)).orderBy("doc_id").collect()
+    assert [r.n_words for r in rows] == [len(WORD.findall(t)) for t in texts] == [2, 1, 2, 1, 1, 3]
+
+
 def test_license_notices_with_words_put_in_are_found(documents):
     notice = "Permission is hereby granted, free of charge, to any person {}obtaining a copy of this software and associated documentation files"
     half = "permission is hereby granted free of charge to any person"
