@@ -45,7 +45,7 @@ WHATSAPP_FAILED = "delivery_failed"
 PRESSURE_DIVISOR = 30
 
 # Valid phones: landline '60' + 8 digits or mobile '3' + 9 digits.
-VALID_PHONE_PATTERN = r"^(60[0-9]{8}|3[0-9]{9})$"
+VALID_PHONE_PATTERN = r"^(60[0-9]{8}|3[0-9]{9})\z"
 MOBILE_PREFIX = "3"
 LANDLINE_PREFIX = "60"
 
