@@ -20,6 +20,7 @@ from contactflow.functions.dates import Window
 from contactflow.functions.phones import phone_suffix
 
 MATCHED = "_matched"
+MESSAGES = "messages"  # how many messages a row of a condensed WhatsApp log stands for
 
 
 def in_window(log: DataFrame, ts_col: str, window: Window) -> DataFrame:
@@ -122,11 +123,12 @@ def whatsapp_summary(whatsapp_log: DataFrame, window: Window,
     message; `phone` is the sender's last 10 characters."""
     rows = in_window(whatsapp_log, "MES_CREATION_DATE", window)
     status = F.col("MES_SMS_STATUS")
+    messages = F.col(MESSAGES) if MESSAGES in rows.columns else F.lit(1)
     return (
         rows.groupBy("MES_FROM")
-        .agg(F.count(F.lit(1)).alias("cant_msg"),
-             F.count(F.when(status == received, 1)).alias("cto_wpp"),
-             F.count(F.when(status == failed, 1)).alias("no_cto_wpp"),
+        .agg(F.sum(messages).alias("cant_msg"),
+             F.sum(F.when(status == received, messages).otherwise(0)).alias("cto_wpp"),
+             F.sum(F.when(status == failed, messages).otherwise(0)).alias("no_cto_wpp"),
              F.max("MES_CREATION_DATE").alias("msg_date"),
              F.max(F.when(status == received, F.col("MES_CREATION_DATE"))).alias("cto_date_max"))
         .select("MES_FROM", phone_suffix(F.col("MES_FROM")).alias("phone"), "cant_msg", "cto_wpp",

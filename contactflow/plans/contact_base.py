@@ -20,6 +20,7 @@ from contactflow.operators import activity as A
 from contactflow.operators.eligibility import ELIGIBILITY_COLUMNS, apply_rules, list_lookup
 from contactflow.operators.pressure import PRESSURE_COLUMNS, recompute_pressure
 from contactflow.session import run_dir
+from contactflow.sources.daily import condensed_log, run_condense_logs
 from contactflow.sources.files import exists, require_new_location
 from contactflow.sources.tables import table
 
@@ -75,10 +76,15 @@ def run_contact_base_backfill(spark: SparkSession, tables_dir: str, output_dir:
     """Refresh the base once for each date from `first` to `last`, each on the base that the date
     before left, and return the last one's path. Every date has its own folder below
     `output_dir`; complete ones are kept, so after a stop the job goes on where it was. Use a
-    new `output_dir` when the inputs or `days` change."""
+    new `output_dir` when the inputs or `days` change.
+
+    The windows of neighbouring dates share all days but one, so the logs are condensed by day
+    first (folder `activity`), and every window is put together from its days."""
     require_new_location(tables_dir, output_dir)
     t = _inputs(spark, tables_dir)
     base, path = t.pop("contact_base"), ""
+    activity = run_condense_logs(spark, tables_dir, f"{output_dir.rstrip('/')}/activity", as_date(first) - timedelta(days=days), last)
+    t |= {name: condensed_log(spark, tables_dir, activity, name) for name in S.LOG_TIME_COLUMNS}
     for n in range((as_date(last) - as_date(first)).days + 1):
         as_of = as_date(first) + timedelta(days=n)
         path = f"{output_dir.rstrip('/')}/{as_of.isoformat()}"
