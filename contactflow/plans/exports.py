@@ -81,11 +81,11 @@ def dialer_list_export(spark: SparkSession, tables_dir: str, dest: str | None =
 def workbook_export(spark: SparkSession, tables_dir: str, dest: str | None = None,
                     rows_per_file: int = 100_000) -> DataFrame:
     """Lead intake rows written as workbooks of at most `rows_per_file` rows, read back with
-    the lead schema (the manifest of files is saved beside them)."""
+    the lead schema (the list of files is saved beside them)."""
     dest = dest or run_dir(spark, "workbook_export")
     leads = lead_intake(spark, tables_dir)
     write_workbooks(leads, dest, "leads", rows_per_file, order_by=["source_file", "phone"])
-    back = read_workbooks(spark, dest, list(LEAD_COLUMNS), file_column=None, row_column=None)
+    back = read_workbooks(spark, dest, list(LEAD_COLUMNS), file_column=None, row_column=None, exported=True)
     types = {f.name: f.dataType for f in leads.schema.fields}
     return back.select(*[F.col(c).cast(types[c]).alias(c) if not isinstance(types[c], T.StringType) else F.col(c)
                          for c in LEAD_COLUMNS])

@@ -2,31 +2,36 @@
 
 Reading lists the folder's names (Spark's own listing hides those that start with `_` or
 `.`), spreads them over tasks, and opens and decodes each workbook inside its task with
-`mapInArrow`; every file is decoded in parallel and no bytes pass through the driver. Where
-an export was written into a folder again, workbooks that its manifest no longer lists are
-left out. Writing numbers the rows in a global order, groups them into files of
-at most N rows (a bounded group) and writes each file inside a task under a name fixed by
-the data, so a retried task rewrites the same file. Files go through Arrow's filesystem
-layer, so the destination may be a local folder or a distributed-storage URI.
+`mapInArrow`; every file is decoded in parallel and no bytes pass through the driver. All
+workbooks of a folder are read, whoever wrote them. Writing numbers the rows in a global order,
+sends each file's rows to one task and writes them there, row by row, under a name fixed by the
+data, so a retried task rewrites the same file. When all tasks are done, the commit lists the
+export's files beside them; an export can be read back by that list, whatever else is in the
+folder. Files go through Arrow's filesystem layer, so the destination may be a local folder or a
+distributed-storage URI.
 """
 
 from __future__ import annotations
 
+import json
 import posixpath
-import re
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from dataclasses import dataclass
 from fnmatch import fnmatchcase
+from itertools import chain, groupby
+from operator import itemgetter
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.sql.datasource import DataSource, DataSourceArrowWriter, WriterCommitMessage
 
 from contactflow.operators.sequence import number_rows
-from contactflow.sources.files import child_names, exists, local_path, make_dirs, read_bytes
+from contactflow.sources.files import child_names, local_path, make_dirs, read_bytes, read_text, write_bytes
 
 SHEET_ROW_LIMIT = 1_048_576
-MANIFEST = "_manifest.csv"
-MANIFEST_SCHEMA = "file_name string, rows long, first_row long, last_row long"
+EXPORT_LIST = "_export.json"
+EXPORT_SCHEMA = "file_name string, rows long, first_row long, last_row long"
 
 
 class MissingHeaderError(ValueError):
@@ -35,12 +40,13 @@ class MissingHeaderError(ValueError):
 
 def read_workbooks(spark: SparkSession, folder: str, columns: Sequence[str], glob: str = "*.xlsx",
                    header_names: dict[str, str] | None = None, file_column: str | None = "source_file",
-                   row_column: str | None = "source_row", batch_rows: int = 8192) -> DataFrame:
+                   row_column: str | None = "source_row", batch_rows: int = 8192, exported: bool = False) -> DataFrame:
     """First-sheet rows of every workbook in `folder` whose name matches `glob` (letter case
     counts), with `file_column` (the file name) and `row_column` (the sheet row; row 1 holds
     the headers). Every cell is text; a blank cell is NULL. Headers are matched per file,
     optionally renamed through `header_names`; a file lacking one of `columns` fails the job.
-    Extra columns are ignored. Rows without any cell are skipped."""
+    Extra columns are ignored. Rows without any cell are skipped. With `exported`, only the
+    workbooks of the folder's latest export are read."""
     import pyarrow as pa
 
     from contactflow.session import ship_package
@@ -83,7 +89,7 @@ def read_workbooks(spark: SparkSession, folder: str, columns: Sequence[str], glo
                     yield pa.RecordBatch.from_arrays([pa.array(c, type=f.type) for c, f in zip(out, arrow_schema)],
                                                      schema=arrow_schema)
 
-    return _workbook_paths(spark, folder, glob).mapInArrow(decode, schema)
+    return _workbook_paths(spark, folder, glob, exported).mapInArrow(decode, schema)
 
 
 def read_sheets(spark: SparkSession, folder: str, glob: str = "*.xlsx", batch_rows: int = 8192) -> DataFrame:
@@ -113,59 +119,78 @@ def read_sheets(spark: SparkSession, folder: str, glob: str = "*.xlsx", batch_ro
     return _workbook_paths(spark, folder, glob).mapInArrow(decode, "source_file string, row_no int, cells array<string>")
 
 
-def _workbook_paths(spark: SparkSession, folder: str, glob: str) -> DataFrame:
-    """The paths of the folder's workbooks, spread over tasks."""
+def _workbook_paths(spark: SparkSession, folder: str, glob: str, exported: bool = False) -> DataFrame:
+    """The paths of the folder's workbooks, or of those of its latest export, spread over tasks."""
     root = local_path(folder).rstrip("/")
-    exported = _exported(spark, folder)
-    names = [n for n in sorted(child_names(root)) if fnmatchcase(n, glob) and not _replaced(n, exported)]
-    paths = spark.createDataFrame([(f"{root}/{n}",) for n in names], "path string")
+    names = [r["file_name"] for r in _export_list(root)] if exported else child_names(root)
+    paths = spark.createDataFrame([(f"{root}/{n}",) for n in sorted(names) if fnmatchcase(n, glob)], "path string")
     return paths.repartition(max(1, min(len(names), 10_000)))
 
 
-def _exported(spark: SparkSession, folder: str) -> set[str]:
-    """The workbooks that the folder's latest export consists of, if it holds one."""
-    manifest = f"{folder.rstrip('/')}/{MANIFEST}"
-    if not exists(f"{local_path(manifest)}/_SUCCESS"):
-        return set()
-    return {r.file_name for r in spark.read.option("header", True).schema(MANIFEST_SCHEMA).csv(manifest).select("file_name").collect()}
+# ---- writing ----
 
+def _export_list(folder: str) -> list[dict]:
+    return json.loads(read_text(f"{folder}/{EXPORT_LIST}"))
 
-def _replaced(name: str, exported: set[str]) -> bool:
-    """Whether an earlier export with the same prefix left the workbook behind."""
-    prefix = re.fullmatch(r"(.*)_[0-9]{6}\.xlsx", name)
-    return bool(prefix) and name not in exported and any(e.startswith(f"{prefix[1]}_") and len(e) == len(name) for e in exported)
+
+@dataclass
+class Written(WriterCommitMessage):
+    files: list[dict]
+
+
+class WorkbookWriter(DataSourceArrowWriter):
+    """Writes each file of a partition, whose rows come in the order of `_file`, row by row. Files
+    count as exported once the list names them, which happens when all tasks are done."""
+
+    def __init__(self, folder: str, prefix: str, columns: list[str]):
+        self.folder, self.prefix, self.columns = folder, prefix, columns
+
+    def write(self, iterator: Iterator) -> Written:
+        from contactflow.sources import xlsx
+
+        def rows() -> Iterator[tuple]:
+            for batch in iterator:
+                yield from zip(*(batch.column(c).to_pylist() for c in ("_file", "_seq", *self.columns)))
+
+        files = []
+        for number, members in groupby(rows(), key=itemgetter(0)):
+            name, first = f"{self.prefix}_{number:06d}.xlsx", next(members)
+            n = xlsx.write_workbook(posixpath.join(self.folder, name), self.columns, (r[2:] for r in chain([first], members)))
+            files.append({"file_name": name, "rows": n, "first_row": first[1], "last_row": first[1] + n - 1})
+        return Written(files)
+
+    def commit(self, messages: list[Written | None]) -> None:
+        files = sorted((f for m in messages if m for f in m.files), key=itemgetter("file_name"))
+        write_bytes(f"{self.folder}/{EXPORT_LIST}", json.dumps(files).encode())
+
+
+class WorkbookSink(DataSource):
+    """`df.write.format("workbooks")` for rows with their file's number `_file` and their own, `_seq`."""
+
+    @classmethod
+    def name(cls) -> str:
+        return "workbooks"
+
+    def writer(self, schema: T.StructType, overwrite: bool) -> WorkbookWriter:
+        return WorkbookWriter(self.options["path"], self.options["prefix"], [c for c in schema.names if c not in ("_file", "_seq")])
 
 
 def write_workbooks(df: DataFrame, dest_dir: str, prefix: str, rows_per_file: int,
                     order_by: Sequence[str]) -> DataFrame:
     """Write `df` as workbooks `{prefix}_{n:06d}.xlsx` of at most `rows_per_file` data rows,
-    column names in row 1, rows in `order_by` order (which must be unique). Returns the
-    manifest of files written (also saved as `_manifest.csv`, which readers skip)."""
-    import pyarrow as pa
-
+    column names in row 1, rows in `order_by` order (which must be unique). Returns the list of
+    the files written, which is saved beside them: `read_workbooks` with `exported` reads it."""
     from contactflow.session import ship_package
-    from contactflow.sources import xlsx
 
-    ship_package(df.sparkSession)
+    spark = df.sparkSession
+    ship_package(spark)
     if rows_per_file > SHEET_ROW_LIMIT - 1:
         raise ValueError(f"a sheet holds at most {SHEET_ROW_LIMIT - 1} data rows")
-    columns = list(df.columns)
-    dest = local_path(dest_dir)
+    dest = local_path(dest_dir).rstrip("/")
     make_dirs(dest)
-    numbered = number_rows(df, list(order_by), "_seq").withColumn(
-        "_file", F.floor((F.col("_seq") - 1) / rows_per_file).cast("long"))
-
-    def write_one(table: pa.Table) -> pa.Table:
-        table = table.sort_by("_seq")
-        file_no = table.column("_file")[0].as_py()
-        name = f"{prefix}_{file_no:06d}.xlsx"
-        rows = zip(*[table.column(c).to_pylist() for c in columns]) if columns else iter(())
-        n = xlsx.write_workbook(posixpath.join(dest, name), columns, rows)
-        seqs = table.column("_seq")
-        return pa.table({"file_name": [name], "rows": [n], "first_row": [seqs[0].as_py()],
-                         "last_row": [seqs[len(seqs) - 1].as_py()]})
-
-    manifest = numbered.groupBy("_file").applyInArrow(write_one, MANIFEST_SCHEMA).persist()
-    (manifest.orderBy("file_name").coalesce(1).write.mode("overwrite").option("header", True)
-     .csv(posixpath.join(dest_dir, MANIFEST)))
-    return manifest
+    numbered = number_rows(df, list(order_by), "_seq").withColumn("_file", F.floor((F.col("_seq") - 1) / rows_per_file).cast("int"))
+    files = numbered.agg(F.max("_file")).first()[0]
+    spark.dataSource.register(WorkbookSink)
+    by_file = numbered.repartitionById((files or 0) + 1, "_file").sortWithinPartitions("_file", "_seq")
+    by_file.write.format("workbooks").option("prefix", prefix).mode("append").save(dest)
+    return spark.createDataFrame([tuple(f.values()) for f in _export_list(dest)], EXPORT_SCHEMA)

@@ -62,4 +62,4 @@ def test_workbook_export_round_trip(spark, request, folder, tmp_path):
     assert_same(back, tables_dir, sql.WORKBOOK_EXPORT_SQL)
     books = sorted(glob.glob(os.path.join(dest, "*.xlsx")))
     assert len(books) >= 3
-    assert os.path.isdir(os.path.join(dest, "_manifest.csv"))
+    assert os.path.isfile(os.path.join(dest, "_export.json"))

@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from contactflow.functions.dates import parse_sale_time
-from contactflow.functions.phones import digits_only
+from contactflow.functions.phones import digits_only, is_valid_phone
 from contactflow.plans import sales, validation
 from contactflow.sources import xlsx
 from contactflow.sources.files import InputOverwriteError
@@ -54,10 +54,30 @@ def test_reader_takes_every_name_and_digit(spark, tmp_path):
     assert [xlsx.number_text(x) for x in ("3001234567.0", "3.5", "3.0E9", "x")] == ["3001234567", "3.5", "3000000000", "x"]
 
 
-def test_a_smaller_export_replaces_a_larger_one(spark, tmp_path):
+def test_an_export_is_read_back_by_its_list_and_a_folder_whole(spark, tmp_path):
     for rows in (50, 15):
-        write_workbooks(spark.range(rows).select(F.col("id").cast("string")), str(tmp_path), "out", 10, ["id"]).count()
-        assert read_workbooks(spark, str(tmp_path), ["id"]).count() == rows
+        files = write_workbooks(spark.range(rows).select(F.col("id").cast("string")), str(tmp_path), "out", 10, ["id"])
+        listed = [tuple(r) for r in files.collect()]
+        assert listed == [(f"out_{i:06d}.xlsx", min(10, rows - 10 * i), 10 * i + 1, min(10 * i + 10, rows)) for i in range(-(-rows // 10))]
+        assert read_workbooks(spark, str(tmp_path), ["id"], exported=True).count() == rows
+    assert read_workbooks(spark, str(tmp_path), ["id"]).count() == 10 + 5 + 30
+
+
+def test_workbooks_named_like_an_export_are_read(spark, tmp_path):
+    write_workbooks(spark.range(15).select(F.col("id").cast("string")), str(tmp_path), "leads", 100, ["id"])
+    for name in ("leads_000009.xlsx", "leads_more.xlsx"):
+        xlsx.write_workbook(str(tmp_path / name), ["id"], ((str(i),) for i in range(15)))
+    assert read_workbooks(spark, str(tmp_path), ["id"]).count() == 45
+
+
+def test_an_empty_export_has_no_files(spark, tmp_path):
+    assert write_workbooks(spark.range(0).select(F.col("id").cast("string")), str(tmp_path), "out", 10, ["id"]).collect() == []
+    assert read_workbooks(spark, str(tmp_path), ["id"], exported=True).collect() == []
+
+
+def test_a_phone_with_a_line_break_is_not_valid(spark):
+    row = spark.createDataFrame([("3001234567", "3001234567\n")], "a string, b string").select(is_valid_phone(F.col("a")), is_valid_phone(F.col("b"))).first()
+    assert tuple(row) == (True, False)
 
 
 def test_quarantine_adds_up_to_the_report(spark, tables, tmp_path):
