@@ -18,7 +18,11 @@ tokens. Repeated rows are documents of their own.
 
 from __future__ import annotations
 
+import json
 import os
+import re
+from array import array
+from collections import ChainMap
 from collections.abc import Callable, Iterator
 
 import numpy as np
@@ -31,8 +35,8 @@ from pyspark.sql.types import ArrayType, IntegerType, LongType, StringType, Stru
 from tokenizers import Tokenizer
 
 from contactflow.llm.arrow import add_columns, set_aside
-from contactflow.llm.bpe import byte_letters, tokenizer_text
-from contactflow.llm.pieces import model_bytes, piece_coder
+from contactflow.llm.bpe import tokenizer_text
+from contactflow.llm.pieces import KEPT, SPACE, model_bytes, piece_coder
 from contactflow.session import run_dir
 
 BYTE_TOKENIZER_FILE = "byte_bpe_50k.json"
@@ -131,8 +135,15 @@ _written = _Written()
 
 # ---- tokenising ----
 
+# How byte-level tokenizers split texts of ASCII and Latin letters into words.
+_LETTERS = "A-Za-zÀ-ÖØ-öø-ɏ"
+CERTAIN = re.compile(rf"[\t\n\r -~{_LETTERS}]*")
+WORD = re.compile(rf"'(?:s|t|re|ve|m|ll|d)| ?[{_LETTERS}]+| ?[0-9]+| ?[^\s{_LETTERS}0-9]+|\s+(?!\S)|\s+")
+LONG_WORD = 256  # characters from which a word, or a text encoded whole, is not kept
+
+
 class _Sides:
-    """Both tokenizers, and the bytes of their tokens."""
+    """Both tokenizers, and how many bytes their tokens have."""
 
     def __init__(self, spec: str, model: bytes):
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")  # a task has one core
@@ -141,22 +152,34 @@ class _Sides:
         self.a.no_truncation()
         self.a.no_padding()
         self.b = piece_coder(model)
-        letters, added = byte_letters(), self.a.get_added_tokens_decoder()
-        self.a_bytes = [added[i].content.encode() if i in added else bytes(letters[ord(c)] for c in self.a.id_to_token(i))
-                        for i in range(self.a.get_vocab_size())]
-        self.b_bytes = self.b.bytes
-        self.a_sizes, self.b_sizes = (np.array([len(t) for t in side]) for side in (self.a_bytes, self.b_bytes))
+        split = json.loads(spec)["pre_tokenizer"]
+        self.splits = split["type"] == "ByteLevel" and split.get("use_regex", True) and not split["add_prefix_space"]
+        self.words: dict[str, bytes] = {}
+        added = self.a.get_added_tokens_decoder()  # all others are written with one character per byte
+        self.a_sizes = np.array([len(added[i].content.encode() if i in added else self.a.id_to_token(i)) for i in range(self.a.get_vocab_size())])
+        self.b_sizes = np.array([len(t) for t in self.b.bytes])
+
+    def _first(self, texts: list[str]) -> list[np.ndarray]:
+        """Ids of the first tokenizer. It encodes a text word by word: of texts in which the words
+        are certain, each word is encoded once and kept."""
+        words = [WORD.findall(t) if self.splits and CERTAIN.fullmatch(t) else [t] for t in texts]
+        if len(self.words) > KEPT:
+            self.words.clear()
+        new = list(set().union(*words) - self.words.keys())
+        coded = {w: array("i", c.ids).tobytes() for w, c in zip(new, self.a.encode_batch_fast(new, add_special_tokens=False))}
+        self.words |= {w: ids for w, ids in coded.items() if len(w) < LONG_WORD}
+        known = ChainMap(coded, self.words) if any(len(w) >= LONG_WORD for w in new) else self.words
+        return [np.frombuffer(b"".join(map(known.__getitem__, some)), np.int32) for some in words]
 
     def tokens(self, texts: list[str | None]) -> tuple[list[np.ndarray], list[np.ndarray]]:
-        """Ids of both sides per text; none where the bytes of one differ from the text."""
+        """Ids of both sides per text; none where one side loses or changes some of it."""
         a, b = [], []
-        for text, coded in zip(texts, self.a.encode_batch_fast([f" {t or ''}" for t in texts], add_special_tokens=False)):
-            ids, pieces = coded.ids, self.b.encode(text)
-            raw = f" {text}".encode() if text else b""
-            same = raw and b"".join(map(self.a_bytes.__getitem__, ids)) == raw == b"".join(
-                map(self.b_bytes.__getitem__, pieces.tolist()))
-            a.append(np.array(ids if same else [], np.int32))
-            b.append(pieces if same else pieces[:0])
+        spaced = [f" {t or ''}" for t in texts]
+        for text, ids in zip(spaced, self._first(spaced)):
+            normal = self.b.model.normalize(text[1:])
+            same = len(text) > 1 and normal.replace(SPACE, " ") == text and self.a_sizes[ids].sum() == len(text.encode())
+            a.append(ids if same else ids[:0])
+            b.append(self.b.encode_normal(normal if same else ""))
         return a, b
 
 

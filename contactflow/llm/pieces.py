@@ -167,17 +167,25 @@ class PieceCoder:
         yield text[start:]
 
     def encode(self, text: str | None) -> np.ndarray:
+        return self.encode_normal(self.model.normalize(text or ""))
+
+    def encode_normal(self, text: str) -> np.ndarray:
+        """Ids of a text as the model's normaliser leaves it."""
         return np.frombuffer(b"".join(
-            b"".join(map(self.parts.__getitem__, self.part.findall(piece))) for piece in self._slices(self.model.normalize(text or ""))), "<i4")
+            b"".join(map(self.parts.__getitem__, self.part.findall(piece))) for piece in self._slices(text)), "<i4")
 
     # ---- decoding ----
 
     def decode(self, ids: list[int]) -> str:
         """The text of any ids. The space that encoding puts in front is taken off, and bytes
-        that are no character are replaced one by one."""
-        raw = b"".join(map(self.bytes.__getitem__, ids))
+        that are no character are replaced one by one. Control ids stand between characters."""
+        cuts = [n for n, i in enumerate(ids) if i in self.silent]
+        text = [b"".join(map(self.bytes.__getitem__, ids[a:b])) for a, b in zip([0, *cuts], [*cuts, len(ids)])]
         first = next((i for i in ids if i not in self.silent), None)
-        return raw[first in self.spaced:].decode(errors="each_byte")
+        if first in self.spaced:
+            at = next(n for n, part in enumerate(text) if part)
+            text[at] = text[at][1:]
+        return "".join(part.decode(errors="each_byte") for part in text)
 
 
 _coders: dict[str, PieceCoder] = {}

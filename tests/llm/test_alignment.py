@@ -3,6 +3,8 @@ from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
@@ -40,6 +42,7 @@ def by_hand(texts):
             for groups, found in zip(all_groups, links)]
 
 
+SIDES = alignment._Sides(bpe.tokenizer_text(os.path.join(os.environ["TOKENIZER_DIR"], alignment.BYTE_TOKENIZER_FILE)), model_bytes())
 TEXTS = ["The tokenisers disagree, don't they?", "The tokenisers agree", "aaaaaaa" * 40, "日本語 テキスト\n\n\n  x", "a▁b", "<|endoftext|> <s>",
          "  two  spaces", "same words here", "same words here", "!" * 999, "naïve café 12345 — ﬁ"]
 
@@ -57,6 +60,13 @@ def test_groups_links_and_counts(spark, documents, odd_texts, monkeypatch, rows_
         assert (row.n_a, row.n_b, row.n_groups, row.n_links, row.n_best, row.count_sum, row.groups) == want, text
 
 
+@settings(max_examples=500, deadline=None)
+@given(st.lists(st.one_of(st.sampled_from(["'s", "'", "'ll", "don't", " ", "  ", "\n", "\t\n ", "!", "12", "É", "ǅ", "×", "²", "\x1c", "\x85", "\xa0", "<|endoftext|>"]),
+                          st.text(max_size=5)), max_size=12).map("".join))
+def test_words_kept_between_texts_give_the_same_ids(text):
+    assert SIDES._first([text, "other words", text])[2].tolist() == SIDES.a.encode(text, add_special_tokens=False).ids
+
+
 def test_other_columns_stay(documents, odd_texts):
     docs = documents(*odd_texts).withColumnRenamed("lang", "_block").withColumnRenamed("source", "groups")
     aligned = alignment.align(docs)

@@ -27,6 +27,10 @@ def test_any_ids_decode_as_the_library_does(ids):
     assert CODER.decode(ids) == LIBRARY.decode(ids)
 
 
+def test_a_control_id_ends_a_character():
+    assert CODER.decode([197, 1, 131]) == LIBRARY.decode([197, 1, 131]) == "\ufffd\ufffd"
+
+
 def test_every_piece_is_encoded_as_the_library_does():
     for name in CODER.ids:
         assert CODER.encode(name).tolist() == LIBRARY.encode(name)
