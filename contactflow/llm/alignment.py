@@ -36,12 +36,13 @@ from tokenizers import Tokenizer
 
 from contactflow.llm.arrow import add_columns, set_aside
 from contactflow.llm.bpe import tokenizer_text
-from contactflow.llm.pieces import KEPT, SPACE, model_bytes, piece_coder
+from contactflow.llm.pieces import SPACE, model_bytes, piece_coder
 from contactflow.session import run_dir
 
 BYTE_TOKENIZER_FILE = "byte_bpe_50k.json"
 PIECE = 1 << 16  # token ends merged at once
-TEXT_AT_ONCE = 1 << 19  # characters; tokens and links take many times the room of their text
+TEXT_AT_ONCE = 1 << 18  # characters; tokens and links take many times the room of their text
+KEPT_WORDS = 100_000  # encoded words a process keeps; it then starts afresh
 WIDE_GROUP = 1 << 12  # links from which a group's equal ids are put together first
 ID_BITS = 24  # of a token id; a pair of ids is one integer
 
@@ -163,7 +164,7 @@ class _Sides:
         """Ids of the first tokenizer. It encodes a text word by word: of texts in which the words
         are certain, each word is encoded once and kept."""
         words = [WORD.findall(t) if self.splits and CERTAIN.fullmatch(t) else [t] for t in texts]
-        if len(self.words) > KEPT:
+        if len(self.words) > KEPT_WORDS:
             self.words.clear()
         new = list(set().union(*words) - self.words.keys())
         coded = {w: array("i", c.ids).tobytes() for w, c in zip(new, self.a.encode_batch_fast(new, add_special_tokens=False))}
