@@ -174,6 +174,8 @@ class _Sides:
 
     def tokens(self, texts: list[str | None]) -> tuple[list[np.ndarray], list[np.ndarray]]:
         """Ids of both sides per text; none where one side loses or changes some of it."""
+        if len(self.b.parts) > KEPT_WORDS:
+            self.b.parts.clear()
         a, b = [], []
         spaced = [f" {t or ''}" for t in texts]
         for text, ids in zip(spaced, self._first(spaced)):
