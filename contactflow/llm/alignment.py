@@ -8,7 +8,7 @@ its own stretch of both lists and none grows with a document; a pair of equal en
 separates is put together where the pieces meet, and groups that reach over a cut are whole
 again.
 
-A pair of ids counts once for every document that links it. Texts of one batch form a block,
+A pair of ids counts once for every document that links it. About 4 MB of texts form a block,
 whose distinct pairs are counted before anything is shuffled, so a pair that nearly all documents
 have is one row per block.
 
@@ -42,6 +42,7 @@ from contactflow.session import run_dir
 BYTE_TOKENIZER_FILE = "byte_bpe_50k.json"
 PIECE = 1 << 16  # token ends merged at once
 TEXT_AT_ONCE = 1 << 18  # characters; tokens and links take many times the room of their text
+BLOCK = 1 << 22  # bytes of the rows whose pairs are counted together
 KEPT_WORDS = 100_000  # encoded words a process keeps; it then starts afresh
 WIDE_GROUP = 1 << 12  # links from which a group's equal ids are put together first
 ID_BITS = 24  # of a token id; a pair of ids is one integer
@@ -205,7 +206,7 @@ def _columns(sides: _Sides, texts: list[str | None], row: int) -> dict[str, pa.A
     """What `align` stores of a block of texts that starts at row number `row`. The distinct pairs
     of the block, each with its number of texts, stand in the first row."""
     numbers: dict[str, list[np.ndarray]] = {name: [] for name in ("n_a", "n_b", "n_groups", "n_links")}
-    groups, sizes, pairs, times = [], [], [], []
+    groups, sizes, pairs, places, times = [], [], [], [], []
     for some in _runs(texts):
         run = Run(*sides.tokens(some), sides.a_sizes, sides.b_sizes)
         for name, values in zip(numbers, (np.diff(run.a_first), np.diff(run.b_first), np.diff(run.first), run.per_text(run.n_a * run.n_b))):
@@ -213,13 +214,20 @@ def _columns(sides: _Sides, texts: list[str | None], row: int) -> dict[str, pa.A
         groups.extend(run.texts_of_groups())
         text, pair, links = run.links()
         sizes.append(np.bincount(text, minlength=len(some)))
-        pairs.append(pair)
+        seen, place, having_it = np.unique(pair, return_inverse=True, return_counts=True)
+        pairs.append((seen, having_it))
+        places.append(place.astype(np.int32))
         times.append(links)
-    known, place, having = np.unique(np.concatenate(pairs), return_inverse=True, return_counts=True)
+    known = np.unique(np.concatenate([seen for seen, _ in pairs]))
+    having = np.zeros(len(known), np.int64)
+    for n, (seen, having_it) in enumerate(pairs):
+        among_all = np.searchsorted(known, seen).astype(np.int32)
+        having[among_all] += having_it
+        places[n] = among_all[places[n]]
     at, rest = np.concatenate(([0], np.cumsum(np.concatenate(sizes)))).astype(np.int32), [None] * (len(texts) - 1)
     return {name: np.concatenate(values) for name, values in numbers.items()} | {
         "groups": groups, "_block": [row] * len(texts), "_pairs": [known, *rest], "_having": [having, *rest],
-        "_place": pa.ListArray.from_arrays(at, place.astype(np.int32)), "_times": pa.ListArray.from_arrays(at, np.concatenate(times))}
+        "_place": pa.ListArray.from_arrays(at, np.concatenate(places)), "_times": pa.ListArray.from_arrays(at, np.concatenate(times))}
 
 
 def align(docs: DataFrame, path: str | None = None, model_path: str | None = None,
@@ -247,7 +255,7 @@ def align(docs: DataFrame, path: str | None = None, model_path: str | None = Non
     longs = ArrayType(LongType())
     add_columns(rows.withColumn("_block", F.monotonically_increasing_id()), run, {
         **dict.fromkeys(("_block", "n_a", "n_b", "n_groups", "n_links"), LongType()), "groups": StringType(),
-        "_place": ArrayType(IntegerType()), **dict.fromkeys(("_times", "_pairs", "_having"), longs)}).drop("text").withColumn(
+        "_place": ArrayType(IntegerType()), **dict.fromkeys(("_times", "_pairs", "_having"), longs)}, BLOCK).drop("text").withColumn(
             "groups", keep(F.col("groups"))).write.parquet(folder)
     stored = spark.read.parquet(folder)
 

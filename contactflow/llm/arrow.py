@@ -38,8 +38,17 @@ def _typed(values: pa.Array | list, kind: pa.DataType) -> pa.Array:
     return values.cast(kind) if isinstance(values, pa.Array) else pa.array(values, kind)
 
 
-def add_columns(df: DataFrame, compute: Callable[[pa.RecordBatch], Columns], new: Mapping[str, DataType]) -> DataFrame:
-    """`df` with the columns named in `new` computed per Arrow batch by `compute`.
+def _slices(batch: pa.RecordBatch, most: int | None) -> Iterator[pa.RecordBatch]:
+    """A batch's rows in equal numbers, as many times as `most` bytes fit into it."""
+    rows = -(-batch.num_rows // max(1, -(-batch.nbytes // most))) if most else batch.num_rows
+    for start in range(0, batch.num_rows, max(1, rows)):
+        yield batch.slice(start, rows)
+
+
+def add_columns(df: DataFrame, compute: Callable[[pa.RecordBatch], Columns], new: Mapping[str, DataType],
+                most: int | None = None) -> DataFrame:
+    """`df` with the columns named in `new` computed per Arrow batch by `compute`, for results much
+    larger than their rows in slices of about `most` bytes.
 
     Columns of `df` with the same names are replaced; all others pass through unchanged."""
     kept = [f for f in df.schema.fields if f.name not in new]
@@ -48,10 +57,10 @@ def add_columns(df: DataFrame, compute: Callable[[pa.RecordBatch], Columns], new
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            if batch.num_rows:
-                made = compute(batch)
+            for part in _slices(batch, most):
+                made = compute(part)
                 yield pa.RecordBatch.from_arrays(
-                    [*(batch.column(n) for n in names), *(_typed(made[n], kinds[n]) for n in kinds)],
+                    [*(part.column(n) for n in names), *(_typed(made[n], kinds[n]) for n in kinds)],
                     names=[*names, *kinds])
 
     prepare(df.sparkSession)
