@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from datetime import date, datetime, timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from contactflow import settings as S
@@ -110,26 +110,30 @@ def sale_attribution(spark: SparkSession, tables_dir: str, as_of: date | str = S
                      run_ts: datetime = S.SAMPLE_RUN_TS) -> DataFrame:
     """Each sale with the last contact on any of its phones up to the sale, and its channel.
 
-    Contacts of the sale's own day are compared one by one; of earlier days only each
-    phone's latest counts, so a busy number meets a sale with at most one row per day."""
+    Contacts and moments of sale are merged by time for each phone and day, and the latest contact is
+    carried forward, from day to day by one row each. So a busy number with many sales and many
+    contacts takes as many rows as it has moments, and no task holds more than one of its days."""
     sales = (refreshed_sales(spark, tables_dir, as_of, run_ts)
              .where(F.col("numero_de_venta").isNotNull() & F.col("fecha_de_venta").isNotNull())
              .groupBy("campaign", "numero_de_venta").agg(F.max("fecha_de_venta").alias("sold_at")).checkpoint())
-    sold = (sales.join(sale_phones(table(spark, tables_dir, "purchase_phones")), on="numero_de_venta")
-            .withColumn("sold_day", F.to_date("sold_at")))
+    sold = sales.join(sale_phones(table(spark, tables_dir, "purchase_phones")), on="numero_de_venta")
+    moments = sold.select("phone", F.col("sold_at").alias("at")).distinct()
     # Channels by their place in the alphabet, negated: the greatest (time, place) is the latest
     # contact and, among several at that time, the first channel name.
     names = ["calls", "ivr", "sms", "whatsapp"]
     place = -F.array_position(F.array(*[F.lit(n) for n in names]), F.col("source"))
     contacts = (attempts(spark, tables_dir).where(F.col("is_contact") & F.col("phone").isNotNull() & F.col("ts").isNotNull())
-                .select("phone", F.to_date("ts").alias("day"), F.struct("ts", place.alias("place")).alias("contact")))
-    daily = contacts.groupBy("phone", "day").agg(F.max("contact").alias("contact"))
-    same_day = contacts.join(sold.withColumnRenamed("sold_day", "day"), on=["phone", "day"]).where(
-        F.col("contact.ts") <= F.col("sold_at"))
-    earlier = daily.join(sold, on="phone").where(F.col("day") < F.col("sold_day"))
-    key = ["campaign", "numero_de_venta"]
-    last = (same_day.select(*key, "contact").unionByName(earlier.select(*key, "contact"))
-            .groupBy(*key).agg(F.max("contact").alias("contact")))
+                .groupBy("phone", "ts").agg(F.max(place).alias("place")).join(moments, on="phone", how="left_semi"))
+    events = (contacts.select("phone", F.col("ts").alias("at"), F.struct("ts", "place").alias("contact"), F.lit(False).alias("is_sale"))
+              .unionByName(moments.withColumn("is_sale", F.lit(True)), allowMissingColumns=True).withColumn("day", F.to_date("at")))
+    so_far = Window.partitionBy("phone", "day").orderBy("at", "is_sale").rowsBetween(Window.unboundedPreceding, 0)
+    events = events.withColumn("contact", F.last("contact", ignorenulls=True).over(so_far))
+    days_before = Window.partitionBy("phone").orderBy("day").rowsBetween(Window.unboundedPreceding, -1)
+    daily = events.groupBy("phone", "day").agg(F.max("contact").alias("latest")).select(
+        "phone", "day", F.last("latest", ignorenulls=True).over(days_before).alias("before"))
+    reached = events.where("is_sale").join(daily, on=["phone", "day"]).select(
+        "phone", F.col("at").alias("sold_at"), F.coalesce("contact", "before").alias("contact"))
+    last = sold.join(reached, on=["phone", "sold_at"]).groupBy("campaign", "numero_de_venta").agg(F.max("contact").alias("contact"))
     channel = F.get(F.array(*[F.lit(n) for n in names]), (-F.col("contact.place") - 1).cast("int"))
     # Campaigns can be NULL, which a plain equality would leave without its contact.
     same = F.col("s.campaign").eqNullSafe(F.col("l.campaign")) & (F.col("s.numero_de_venta") == F.col("l.numero_de_venta"))

@@ -18,7 +18,7 @@ from contactflow import settings as S
 from contactflow.functions.dates import as_date, month_start, ntz
 from contactflow.operators import mail as M
 from contactflow.operators import sales as SA
-from contactflow.operators.tables import reload, upsert
+from contactflow.operators.tables import reload, upsert, upsert_parts
 from contactflow.session import shared_dir
 from contactflow.sources.files import require_new_location
 from contactflow.sources.tables import table
@@ -213,6 +213,15 @@ def run_sales_upsert(spark: SparkSession, tables_dir: str, output_path: str, as_
     return output_path
 
 
+def run_sales_upsert_parts(spark: SparkSession, tables_dir: str, sales_path: str, as_of: date | str,
+                           run_ts: datetime) -> str:
+    """Merge the day's report rows into the sales table at `sales_path` itself, which `write_parts`
+    made by SALES_KEY. Only the parts with the day's sale numbers are read and written."""
+    require_new_location(tables_dir, sales_path)
+    upsert_parts(_batch(spark, tables_dir, as_of, run_ts), sales_path, SALES_KEY, BATCH_ORDER)
+    return sales_path
+
+
 def run_sales_reload(spark: SparkSession, tables_dir: str, target_path: str, as_of: date | str,
                      run_ts: datetime) -> str:
     """Replace the whole table at `target_path` with the day's report rows, one row per key.

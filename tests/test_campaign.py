@@ -41,6 +41,14 @@ def tables_with(tables_dir, folder, replaced):
     return str(folder)
 
 
+def test_sales_and_contacts_of_one_busy_number(spark, sf0001, tmp_path):
+    # A made-up switchboard: every sale and every text message has the same number.
+    busy = tables_with(sf0001, tmp_path / "busy", {
+        "purchase_phones": "SELECT * REPLACE ('3001234567' AS phone) FROM purchase_phones",
+        "sms_log": "SELECT * REPLACE ('3001234567' AS phone) FROM sms_log"})
+    assert_same(campaign.sale_attribution(spark, busy), busy, sql.SALE_ATTRIBUTION_SQL)
+
+
 @pytest.fixture
 def day_tables(tmp_path, sf0001):
     sold = f"SELECT list_name, phone FROM suppression_entries UNION ALL SELECT list_name, phone FROM ({sql.SOLD_PHONE_LISTS_SQL})"
