@@ -1,8 +1,9 @@
 """Validation of the contact base and the activity logs before a refresh.
 
-Both produce a report and a quarantine. Repeated rows are found with an aggregate over all
-columns (NULL equal to NULL), so even a row copied millions of times is counted map-side;
-the quarantine keeps one row per distinct failing row with its number of occurrences.
+Both produce a report and a quarantine. Repeated rows of a log are equal in all columns, NULL
+equal to NULL. Only rows whose hash repeats are compared in full, so the others are not
+shuffled; a row copied millions of times is counted map-side. The quarantine keeps one row
+per distinct failing row with its number of occurrences.
 """
 
 from __future__ import annotations
@@ -15,6 +16,7 @@ from pyspark.sql import functions as F
 from contactflow import settings as S
 from contactflow.functions.phones import is_valid_phone, phone_suffix
 from contactflow.operators.validation import split_valid, with_reasons
+from contactflow.session import run_dir
 from contactflow.sources.files import require_new_location
 from contactflow.sources.tables import table
 
@@ -96,11 +98,22 @@ def _log_checks(df: DataFrame, log_name: str) -> dict[str, Column]:
     }
 
 
+def _occurrences(df: DataFrame) -> DataFrame:
+    """The distinct rows of `df` and how often each occurs. The repeated hashes are written first:
+    Spark then knows their size, and broadcasts them only if they are few."""
+    spark, hashed = df.sparkSession, df.withColumn("_hash", F.xxhash64(*df.columns))
+    folder = run_dir(spark, "repeated")
+    hashed.groupBy("_hash").count().where("count > 1").select("_hash").write.parquet(folder)
+    repeated = spark.read.schema("_hash bigint").parquet(folder)
+    once = hashed.join(repeated, "_hash", "left_anti").select(*df.columns, F.lit(1).cast("bigint").alias("occurrences"))
+    again = hashed.join(repeated, "_hash", "left_semi").groupBy(*df.columns).agg(F.count(F.lit(1)).alias("occurrences"))
+    return once.unionByName(again)
+
+
 def checked_log(spark: SparkSession, tables_dir: str, log_name: str) -> DataFrame:
     """Distinct rows of a log with their occurrence count and failed checks ('repeat' when a
     row occurs more than once)."""
-    df = table(spark, tables_dir, log_name)
-    distinct = df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("occurrences"))
+    distinct = _occurrences(table(spark, tables_dir, log_name))
     checks = {**_log_checks(distinct, log_name), "repeat": F.col("occurrences") > 1}
     return with_reasons(distinct, checks, "checks")
 
