@@ -14,8 +14,13 @@ Each text is compared with the first text of each of its keys, which joins large
 copies. Texts made of passages that many others have can share their keys with earlier texts
 that resemble them too little, so the texts of a key are also sorted by the keys that follow it
 and each is compared with the few before it: near copies share more keys than other texts and
-stand next to each other. The pairs grow with the number of texts, not with its square. Keys of
-very many texts are sorted in parts, one for each range of the key that follows.
+stand next to each other. Keys of very many texts are sorted in parts, one for each range of the
+key that follows.
+
+This joins most near copies, with pairs that grow with the number of texts. What it leaves
+apart is then made up for: any two texts with a common key that are not in one class yet are
+compared too. Word counts rule out nearly all of these pairs, many at once, and the others are
+aligned. So the classes are those of comparing all candidates.
 
 Words are runs of digits, letters and non-ASCII characters, compared without ASCII case.
 Texts without words (null, empty, punctuation) are one class. Every row is returned once,
@@ -46,6 +51,8 @@ BANDS = 32
 NEXT_TO = 3  # texts before it, in the order of a key, that a text is compared with
 COMMON_KEY = 2048  # texts from which a key is sorted in parts
 PARTS = 64
+COUNTS = 256  # word counts by which pairs are ruled out, each of the words with one remainder
+COUNTED_AT_ONCE = 1024  # texts of a key whose counts a task compares with each other
 WHOLE_WORDS = 2048  # longer texts are aligned piece by piece
 
 _PLACE = np.uint64((1 << 24) - 1)  # low bits that hold a shingle's place in its text
@@ -188,17 +195,21 @@ def near_duplicates(docs: DataFrame, min_similarity: float = MIN_SIMILARITY, ban
     stored = spark.read.parquet(folder)
 
     texts = stored.groupBy("_digest").agg(F.min("_row").alias("_text"))
-    pairs = _candidates(stored.join(texts.select("_text"), F.col("_row") == F.col("_text")).select("_text", "_keys"), bands, f"{folder}-keys")
-
+    sketches = stored.join(texts.select("_text"), F.col("_row") == F.col("_text")).select("_text", "_keys")
     words = stored.select("_row", "_words")
 
     def compare(batch: pa.RecordBatch) -> dict[str, list[float]]:
         return {"similarity": [_at_least(a, b, min_similarity, min_shingle_similarity) for a, b in zip(
             batch.column("a").to_pylist(), batch.column("b").to_pylist())]}
 
-    both = pairs.join(words.toDF("_b", "b"), "_b").join(words.toDF("_a", "a"), "_a")
-    links = add_columns(both, compare, {"similarity": DoubleType()}).where(F.col("similarity") >= min_similarity)
-    groups = connected_components(links.select(F.col("_a").alias("a"), F.col("_b").alias("b")))
+    def links(pairs: DataFrame) -> DataFrame:
+        both = pairs.join(words.toDF("_b", "b"), "_b").join(words.toDF("_a", "a"), "_a")
+        return add_columns(both, compare, {"similarity": DoubleType()}).where(F.col("similarity") >= min_similarity)
+
+    groups = connected_components(links(_candidates(sketches, bands, f"{folder}-keys")).select(F.col("_a").alias("a"), F.col("_b").alias("b")))
+    groups.write.parquet(f"{folder}-groups")
+    groups = spark.read.parquet(f"{folder}-groups")
+    groups = _joined(groups, links(_apart(sketches, words, groups, min_similarity, folder)).select("_a", "_b"))
 
     member = texts.join(groups, texts["_text"] == groups["node"], "left").select("_digest", F.coalesce("component", "_text").alias("_group"))
     placed = stored.select("_row", "_digest", "doc_id").join(member, "_digest").select("_row", "doc_id", "_group")
@@ -224,6 +235,58 @@ def _candidates(sketches: DataFrame, bands: int, folder: str) -> DataFrame:
             F.least("_text", "other").alias("_a"), F.greatest("_text", "other").alias("_b")).distinct()
 
 
+def _apart(sketches: DataFrame, words: DataFrame, groups: DataFrame, least: float, folder: str) -> DataFrame:
+    """(_a, _b): texts with a common key in different `groups` whose word counts allow a link. Up to
+    NEXT_TO + 1 texts of a key have all been compared. More are divided into parts, and each
+    two parts meet in one task."""
+    read = sketches.sparkSession.read.parquet
+    crowded = read(f"{folder}-keys").where(F.col("n") > NEXT_TO + 1).select("key", F.ceil(F.col("n") / COUNTED_AT_ONCE).cast("int").alias("parts"))
+    sketches.join(groups.toDF("_text", "component"), "_text", "left").select(
+        "_text", F.coalesce("component", "_text").alias("group"), F.explode(F.array_distinct("_keys")).alias("key")).join(
+            crowded, "key").write.parquet(f"{folder}-crowded")
+    keyed = read(f"{folder}-crowded")
+    divided = keyed.groupBy("key").agg(F.min("group").alias("low"), F.max("group").alias("high")).where("low < high").select("key")
+    keyed.join(divided, "key").groupBy("_text", "group").agg(F.collect_list(F.struct("key", "parts")).alias("keys")).write.parquet(f"{folder}-divided")
+    counted = add_columns(words.toDF("_text", "_words").join(read(f"{folder}-divided"), "_text"), _word_counts, {
+        "size": LongType(), "counts": BinaryType()})
+    part, other = F.pmod(F.xxhash64("_text"), "parts").cast("int"), F.explode(F.sequence(F.lit(0), F.col("parts") - 1))
+    met = counted.select("_text", "group", "size", "counts", F.inline("keys")).withColumn("part", part).withColumn("other", other)
+    met = met.withColumn("one", F.least("part", "other")).withColumn("two", F.greatest("part", "other")).drop("parts", "other")
+    met.groupBy("key", "one", "two").applyInArrow(lambda texts: _alike(texts, least), "_a long, _b long").distinct().write.parquet(f"{folder}-apart")
+    return read(f"{folder}-apart")
+
+
+def _word_counts(batch: pa.RecordBatch) -> dict[str, list]:
+    words = [np.frombuffer(w, "<u2") for w in batch.column("_words").to_pylist()]
+    return {"size": [len(w) for w in words],
+            "counts": [np.minimum(np.bincount(w % COUNTS, minlength=COUNTS), 255).astype(np.uint8).tobytes() for w in words]}
+
+
+def _alike(texts: pa.Table, least: float) -> pa.Table:
+    """Pairs of texts of different groups and, if there are two parts, of both. In a link at least
+    `least` of the longer text's words are common, so only the others can make counts differ."""
+    texts = texts.sort_by("size")
+    row, group, part, size = (texts[name].to_numpy() for name in ("_text", "group", "part", "size"))
+    counts = np.frombuffer(b"".join(texts["counts"].to_pylist()), np.uint8).reshape(-1, COUNTS)
+    two_parts = texts["one"][0] != texts["two"][0]
+    shortest = np.searchsorted(size, size * least - 1e-6)
+    a, b = [row[:0]], [row[:0]]
+    for i in range(1, len(row)):
+        before = slice(shortest[i], i)
+        with_ = shortest[i] + np.flatnonzero((group[before] != group[i]) & (part[before] != part[i] if two_parts else True))
+        differ = (np.maximum(counts[with_], counts[i]) - np.minimum(counts[with_], counts[i])).sum(1, dtype=np.int64)
+        with_ = with_[differ <= size[with_] + size[i] - 2 * least * size[i] + 1e-6]
+        a.append(np.minimum(row[with_], row[i]))
+        b.append(np.maximum(row[with_], row[i]))
+    return pa.table({"_a": np.concatenate(a), "_b": np.concatenate(b)})
+
+
+def _joined(groups: DataFrame, links: DataFrame) -> DataFrame:
+    """`groups` after more links between their nodes, or nodes that were in none."""
+    stars = groups.where("node != component").select(F.col("node").alias("a"), F.col("component").alias("b"))
+    return connected_components(stars.unionByName(links.toDF("a", "b")))
+
+
 def _at_least(a: bytes, b: bytes, least: float, least_shingles: float) -> float:
     """The similarity, or 0 where lengths, words or shingles rule out a link."""
     if min(len(a), len(b)) < least * max(len(a), len(b)):
