@@ -154,14 +154,16 @@ def test_near_copies_are_found_among_texts_of_common_passages(documents):
     assert [i for i in range(3_000, 3_120, 2) if group[i] != group[i + 1]] == []
 
 
-@pytest.mark.parametrize("at_once", [1024, 50])
-def test_classes_equal_comparing_all_texts_with_a_common_key(documents, monkeypatch, at_once):
-    monkeypatch.setattr(near_dedup, "COUNTED_AT_ONCE", at_once)
+def texts_of_common_passages():
     rng = random.Random(6)
     passages = [[prose(10 * i + j, 12) for j in range(3)] for i in range(10)]
-    texts = list(dict.fromkeys(" ".join(rng.choice(p) for p in passages) for _ in range(900)))
+    return list(dict.fromkeys(" ".join(rng.choice(p) for p in passages) for _ in range(900)))
+
+
+def classes_of_all_candidates(texts, bands):
+    """The first text of each text's class, from comparing all texts with a common key."""
     keys = [set(row.tolist()) for _, data, offsets in words.text_blocks(pa.array(texts))
-            for row in near_dedup.order_min_hashes(*words.shingles(words.find_words(data, offsets), 5), 4)]
+            for row in near_dedup.order_min_hashes(*words.shingles(words.find_words(data, offsets), 5), bands)]
     numbers = {w: i for i, w in enumerate(sorted(set(" ".join(texts).split())))}
     numbered = [np.array([numbers[w] for w in t.split()]) for t in texts]
     group = list(range(len(texts)))
@@ -169,6 +171,14 @@ def test_classes_equal_comparing_all_texts_with_a_common_key(documents, monkeypa
         if group[a] != group[b] and keys[a] & keys[b] and near_dedup.similarity(numbered[a], numbered[b]) >= 0.9:
             old, new = max(group[a], group[b]), min(group[a], group[b])
             group = [new if g == old else g for g in group]
+    return group
+
+
+@pytest.mark.parametrize("at_once", [1024, 50])
+def test_classes_equal_comparing_all_texts_with_a_common_key(documents, monkeypatch, at_once):
+    monkeypatch.setattr(near_dedup, "COUNTED_AT_ONCE", at_once)
+    texts = texts_of_common_passages()
+    group = classes_of_all_candidates(texts, 4)
     got = {r.doc_id: r.class_id for r in near_dedup.near_duplicates(documents(*texts), bands=4).collect()}
     assert 1 < len(set(group)) < len(texts) and got == dict(enumerate(group))
 

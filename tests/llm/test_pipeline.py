@@ -1,9 +1,13 @@
 """Every stage on made-up documents at the edges, beside columns named like the stages' own."""
 
+from functools import partial
+
 import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
+from contactflow.llm import near_dedup
+from tests.llm.test_documents import classes_of_all_candidates, texts_of_common_passages
 
 CLASHING = ["_row", "_text", "_digest", "_dropped", "_id", "_hash", "_part", "key", "band", "first", "class_id", "kept", "score",
             "kept_text", "n_words", "ids", "length", "_column0", "a.b", "TEXT_"]
@@ -58,3 +62,10 @@ def test_bad_documents_that_the_rules_keep_go_by_their_neighbours(spark, documen
     kept = corpus_pipeline.keep_by_rules(spark, rows, str(tmp_path))
     assert sorted(r.doc_id for r in kept.collect()) == [*range(40), 80]
     assert sorted(r.doc_id for r in corpus_pipeline.keep_by_neighbours(spark, kept, str(tmp_path)).collect()) == [*range(40)]
+
+
+def test_one_document_stays_of_all_near_copies_with_a_common_key(spark, documents, tables, monkeypatch):
+    monkeypatch.setattr(near_dedup, "near_duplicates", partial(near_dedup.near_duplicates, bands=4))
+    texts = texts_of_common_passages()
+    kept = corpus_pipeline.keep_one_of_each(spark, documents(*texts), tables).collect()
+    assert sorted(r.doc_id for r in kept) == sorted(set(classes_of_all_candidates(texts, 4)))
