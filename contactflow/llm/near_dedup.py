@@ -19,8 +19,9 @@ key that follows.
 
 This joins most near copies, with pairs that grow with the number of texts. What it leaves
 apart is then made up for: any two texts with a common key that are not in one class yet are
-compared too. Word counts rule out nearly all of these pairs, many at once, and the others are
-aligned. So the classes are those of comparing all candidates.
+compared too, where they meet. Word counts rule out nearly all of these pairs, many at once, and
+the others are aligned until a link puts their classes together, so there are fewer links than
+texts however many pairs a large group has. The classes are those of comparing all candidates.
 
 Words are runs of digits, letters and non-ASCII characters, compared without ASCII case.
 Texts without words (null, empty, punctuation) are one class. Every row is returned once,
@@ -53,6 +54,7 @@ COMMON_KEY = 2048  # texts from which a key is sorted in parts
 PARTS = 64
 COUNTS = 256  # word counts by which pairs are ruled out, each of the words with one remainder
 COUNTED_AT_ONCE = 1024  # texts of a key whose counts a task compares with each other
+WORDS_AT_ONCE = 1 << 23  # their words, for long texts
 WHOLE_WORDS = 2048  # longer texts are aligned piece by piece
 
 _PLACE = np.uint64((1 << 24) - 1)  # low bits that hold a shingle's place in its text
@@ -90,15 +92,16 @@ def order_min_hashes(hashes: np.ndarray, at: np.ndarray, bands: int = BANDS) ->
 
 
 def _sketch(batch: pa.RecordBatch, bands: int) -> dict[str, list]:
-    digests, keys, words = [], [], []
+    digests, keys, words, sizes = [], [], [], []
     for _, data, offsets in text_blocks(batch.column("text")):
         found = find_words(data, offsets)
         keys.extend(order_min_hashes(*shingles(found, SHINGLE_WORDS), bands).view(np.int64))
         short = (found.hashes >> np.uint64(48)).astype("<u2")
+        sizes.extend(found.counts.tolist())
         for a, b in zip(found.first[:-1].tolist(), found.first[1:].tolist()):
             digests.append(xxh3_128_digest(found.hashes[a:b].tobytes()))
             words.append(short[a:b].tobytes())
-    return {"_digest": digests, "_keys": keys, "_words": words}
+    return {"_digest": digests, "_keys": keys, "_words": words, "_size": sizes}
 
 
 # ---- alignment ----
@@ -191,25 +194,23 @@ def near_duplicates(docs: DataFrame, min_similarity: float = MIN_SIMILARITY, ban
     docs, given = set_aside(docs, "doc_id", "text")
     rows = docs.withColumn("_row", F.monotonically_increasing_id())
     add_columns(rows, lambda batch: _sketch(batch, bands), {
-        "_digest": BinaryType(), "_keys": ArrayType(LongType()), "_words": BinaryType()}).write.parquet(folder)
+        "_digest": BinaryType(), "_keys": ArrayType(LongType()), "_words": BinaryType(), "_size": LongType()}).write.parquet(folder)
     stored = spark.read.parquet(folder)
 
     texts = stored.groupBy("_digest").agg(F.min("_row").alias("_text"))
-    sketches = stored.join(texts.select("_text"), F.col("_row") == F.col("_text")).select("_text", "_keys")
+    sketches = stored.join(texts.select("_text"), F.col("_row") == F.col("_text")).select("_text", "_keys", "_size")
     words = stored.select("_row", "_words")
 
     def compare(batch: pa.RecordBatch) -> dict[str, list[float]]:
         return {"similarity": [_at_least(a, b, min_similarity, min_shingle_similarity) for a, b in zip(
             batch.column("a").to_pylist(), batch.column("b").to_pylist())]}
 
-    def links(pairs: DataFrame) -> DataFrame:
-        both = pairs.join(words.toDF("_b", "b"), "_b").join(words.toDF("_a", "a"), "_a")
-        return add_columns(both, compare, {"similarity": DoubleType()}).where(F.col("similarity") >= min_similarity)
-
-    groups = connected_components(links(_candidates(sketches, bands, f"{folder}-keys")).select(F.col("_a").alias("a"), F.col("_b").alias("b")))
+    pairs = _candidates(sketches, bands, f"{folder}-keys").join(words.toDF("_b", "b"), "_b").join(words.toDF("_a", "a"), "_a")
+    links = add_columns(pairs, compare, {"similarity": DoubleType()}).where(F.col("similarity") >= min_similarity)
+    groups = connected_components(links.select(F.col("_a").alias("a"), F.col("_b").alias("b")))
     groups.write.parquet(f"{folder}-groups")
     groups = spark.read.parquet(f"{folder}-groups")
-    groups = _joined(groups, links(_apart(sketches, words, groups, min_similarity, folder)).select("_a", "_b"))
+    groups = _joined(groups, _links_between(sketches, words, groups, min_similarity, min_shingle_similarity, folder))
 
     member = texts.join(groups, texts["_text"] == groups["node"], "left").select("_digest", F.coalesce("component", "_text").alias("_group"))
     placed = stored.select("_row", "_digest", "doc_id").join(member, "_digest").select("_row", "doc_id", "_group")
@@ -235,50 +236,75 @@ def _candidates(sketches: DataFrame, bands: int, folder: str) -> DataFrame:
             F.least("_text", "other").alias("_a"), F.greatest("_text", "other").alias("_b")).distinct()
 
 
-def _apart(sketches: DataFrame, words: DataFrame, groups: DataFrame, least: float, folder: str) -> DataFrame:
-    """(_a, _b): texts with a common key in different `groups` whose word counts allow a link. Up to
+def _links_between(sketches: DataFrame, words: DataFrame, groups: DataFrame, least: float, least_shingles: float, folder: str) -> DataFrame:
+    """(_a, _b): links that put together all `groups` with a link between texts of a common key. Up to
     NEXT_TO + 1 texts of a key have all been compared. More are divided into parts, and each
     two parts meet in one task."""
     read = sketches.sparkSession.read.parquet
-    crowded = read(f"{folder}-keys").where(F.col("n") > NEXT_TO + 1).select("key", F.ceil(F.col("n") / COUNTED_AT_ONCE).cast("int").alias("parts"))
+    crowded = read(f"{folder}-keys").where(F.col("n") > NEXT_TO + 1).select("key")
     sketches.join(groups.toDF("_text", "component"), "_text", "left").select(
-        "_text", F.coalesce("component", "_text").alias("group"), F.explode(F.array_distinct("_keys")).alias("key")).join(
+        "_text", "_size", F.coalesce("component", "_text").alias("group"), F.explode(F.array_distinct("_keys")).alias("key")).join(
             crowded, "key").write.parquet(f"{folder}-crowded")
     keyed = read(f"{folder}-crowded")
-    divided = keyed.groupBy("key").agg(F.min("group").alias("low"), F.max("group").alias("high")).where("low < high").select("key")
-    keyed.join(divided, "key").groupBy("_text", "group").agg(F.collect_list(F.struct("key", "parts")).alias("keys")).write.parquet(f"{folder}-divided")
-    counted = add_columns(words.toDF("_text", "_words").join(read(f"{folder}-divided"), "_text"), _word_counts, {
-        "size": LongType(), "counts": BinaryType()})
+    parts = F.greatest(F.ceil(F.count("*") / COUNTED_AT_ONCE), F.ceil(F.sum("_size") / WORDS_AT_ONCE)).cast("int")
+    divided = keyed.groupBy("key").agg(F.min("group").alias("low"), F.max("group").alias("high"), parts.alias("parts")).where(
+        "low < high").select("key", "parts")
+    keyed.join(divided, "key").groupBy("_text", "group").agg(F.collect_list(F.struct("key", "parts")).alias("of")).write.parquet(f"{folder}-divided")
     part, other = F.pmod(F.xxhash64("_text"), "parts").cast("int"), F.explode(F.sequence(F.lit(0), F.col("parts") - 1))
-    met = counted.select("_text", "group", "size", "counts", F.inline("keys")).withColumn("part", part).withColumn("other", other)
+    met = words.toDF("_text", "words").join(read(f"{folder}-divided"), "_text").select(
+        "_text", "group", "words", F.col("of.key").alias("keys"), F.inline("of")).withColumn("part", part).withColumn("other", other)
     met = met.withColumn("one", F.least("part", "other")).withColumn("two", F.greatest("part", "other")).drop("parts", "other")
-    met.groupBy("key", "one", "two").applyInArrow(lambda texts: _alike(texts, least), "_a long, _b long").distinct().write.parquet(f"{folder}-apart")
-    return read(f"{folder}-apart")
-
-
-def _word_counts(batch: pa.RecordBatch) -> dict[str, list]:
-    words = [np.frombuffer(w, "<u2") for w in batch.column("_words").to_pylist()]
-    return {"size": [len(w) for w in words],
-            "counts": [np.minimum(np.bincount(w % COUNTS, minlength=COUNTS), 255).astype(np.uint8).tobytes() for w in words]}
-
-
-def _alike(texts: pa.Table, least: float) -> pa.Table:
-    """Pairs of texts of different groups and, if there are two parts, of both. In a link at least
-    `least` of the longer text's words are common, so only the others can make counts differ."""
-    texts = texts.sort_by("size")
-    row, group, part, size = (texts[name].to_numpy() for name in ("_text", "group", "part", "size"))
-    counts = np.frombuffer(b"".join(texts["counts"].to_pylist()), np.uint8).reshape(-1, COUNTS)
+    met.groupBy("key", "one", "two").applyInArrow(lambda texts: _link(texts, least, least_shingles), "_a long, _b long").write.parquet(f"{folder}-between")
+    return read(f"{folder}-between")
+
+
+def _word_counts(words: list[bytes]) -> np.ndarray:
+    counts = np.empty((len(words), COUNTS), np.uint8)
+    for i, w in enumerate(words):
+        counts[i] = np.minimum(np.bincount(np.frombuffer(w, "<u2") % COUNTS, minlength=COUNTS), 255)
+    return counts
+
+
+def _meet_here(row: np.ndarray, keys: np.ndarray, i: int, with_: np.ndarray, key: np.uint64) -> np.ndarray:
+    """Whether `key` is the one of their common keys under which text i and each of `with_` are compared."""
+    common = (keys[with_][:, :, None] == keys[i][keys[i] != 0]).any(2)
+    turn = mix(keys[with_] + mix(row[with_] ^ row[i])[:, None])  # spreads the pairs of a group over its keys
+    first = np.where(common, turn, _LAST).argmin(1)
+    return keys[with_, first] == key
+
+
+def _link(texts: pa.Table, least: float, least_shingles: float) -> pa.Table:
+    """Links between texts of different groups and, if there are two parts, of both, until no more
+    would put groups together. In a link at least `least` of the longer text's words are common,
+    so only the others can make counts differ."""
+    words = texts["words"].to_pylist()
+    size = np.array([len(w) // 2 for w in words])
+    order = np.argsort(size, kind="stable")
+    size, words = size[order], [words[i] for i in order]
+    row, group, part = (texts[name].to_numpy()[order] for name in ("_text", "group", "part"))
+    of = texts["keys"].to_pylist()
+    keys = np.zeros((len(row), max(map(len, of))), np.int64)
+    for i, n in enumerate(order):
+        keys[i, :len(of[n])] = of[n]
+    keys, key, number = keys.view(np.uint64), np.int64(texts["key"][0].as_py()).view(np.uint64), row.view(np.uint64)
+    counts, group = _word_counts(words), group.copy()
     two_parts = texts["one"][0] != texts["two"][0]
     shortest = np.searchsorted(size, size * least - 1e-6)
-    a, b = [row[:0]], [row[:0]]
+    links = []
     for i in range(1, len(row)):
         before = slice(shortest[i], i)
         with_ = shortest[i] + np.flatnonzero((group[before] != group[i]) & (part[before] != part[i] if two_parts else True))
         differ = (np.maximum(counts[with_], counts[i]) - np.minimum(counts[with_], counts[i])).sum(1, dtype=np.int64)
-        with_ = with_[differ <= size[with_] + size[i] - 2 * least * size[i] + 1e-6]
-        a.append(np.minimum(row[with_], row[i]))
-        b.append(np.maximum(row[with_], row[i]))
-    return pa.table({"_a": np.concatenate(a), "_b": np.concatenate(b)})
+        near = differ <= size[with_] + size[i] - 2 * least * size[i] + 1e-6
+        with_, differ = with_[near], differ[near]
+        here = _meet_here(number, keys, i, with_, key)
+        for j in with_[here][np.argsort(differ[here], kind="stable")].tolist():
+            a, b = (i, j) if row[i] < row[j] else (j, i)
+            if group[a] != group[b] and _at_least(words[a], words[b], least, least_shingles) >= least:
+                links.append((row[a], row[b]))
+                group[group == group[j]] = group[i]
+    a, b = zip(*links) if links else ((), ())
+    return pa.table({"_a": pa.array(a, pa.int64()), "_b": pa.array(b, pa.int64())})
 
 
 def _joined(groups: DataFrame, links: DataFrame) -> DataFrame:

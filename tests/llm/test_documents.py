@@ -183,6 +183,30 @@ def test_classes_equal_comparing_all_texts_with_a_common_key(documents, monkeypa
     assert 1 < len(set(group)) < len(texts) and got == dict(enumerate(group))
 
 
+def test_a_large_group_of_near_copies_has_fewer_links_than_texts():
+    rng = np.random.default_rng(7)
+    copies = np.repeat(rng.integers(0, 3_000, (1, 200)), 80, axis=0)
+    copies[np.arange(80), rng.integers(0, 200, 80)] = 5_000 + np.arange(80)
+    group, rows = np.arange(80), {"_text": range(80), "group": range(80), "words": [c.astype("<u2").tobytes() for c in copies],
+                                  "keys": [[3, -4]] * 80, "part": [0] * 80, "one": [0] * 80, "two": [0] * 80}
+    for key in (3, -4):
+        links = near_dedup._link(pa.table(rows | {"key": [key] * 80}), 0.9, 0.0).to_pylist()
+        assert 0 < len(links) < 80
+        for link in links:
+            group[group == group[link["_a"]]] = group[link["_b"]]
+    assert len(set(group.tolist())) == 1
+
+
+def test_two_texts_are_compared_under_one_of_their_common_keys():
+    rng = np.random.default_rng(8)
+    row, keys = np.arange(40, dtype=np.uint64), np.array([[*rng.permutation(np.arange(1, 7))[:4], 0] for _ in range(40)], np.uint64)
+    for i in range(1, 40):
+        with_ = np.arange(i)
+        having = [keys[with_] == key for key in keys[i][:4]]
+        met = [near_dedup._meet_here(row, keys, i, with_, key) for key in keys[i][:4]]
+        assert (np.sum(met, 0) == 1).all() and not any((m & ~h.any(1)).any() for m, h in zip(met, having))
+
+
 def test_alignment_equals_the_longest_common_subsequence():
     rng = random.Random(5)
     for n in (0, 1, 30, 300):
