@@ -141,6 +141,8 @@ _written = _Written()
 _LETTERS = "A-Za-zÀ-ÖØ-öø-ɏ"
 CERTAIN = re.compile(rf"[\t\n\r -~{_LETTERS}]*")
 WORD = re.compile(rf"'(?:s|t|re|ve|m|ll|d)| ?[{_LETTERS}]+| ?[0-9]+| ?[^\s{_LETTERS}0-9]+|\s+(?!\S)|\s+")
+SPACED = re.compile(rf" [{_LETTERS}]+")  # such words stay words when they follow one another
+ENCODED_AT_ONCE = 512  # of these words, as one text
 LONG_WORD = 256  # characters from which a word, or a text encoded whole, is not kept
 
 
@@ -154,36 +156,52 @@ class _Sides:
         self.a.no_truncation()
         self.a.no_padding()
         self.b = piece_coder(model)
-        split = json.loads(spec)["pre_tokenizer"]
+        file = json.loads(spec)
+        split = file["pre_tokenizer"]
+        self.joins = not file.get("normalizer")  # tokens have all bytes of their words
         self.splits = split["type"] == "ByteLevel" and split.get("use_regex", True) and not split["add_prefix_space"]
         self.words: dict[str, bytes] = {}
         added = self.a.get_added_tokens_decoder()  # all others are written with one character per byte
         self.a_sizes = np.array([len(added[i].content.encode() if i in added else self.a.id_to_token(i)) for i in range(self.a.get_vocab_size())])
         self.b_sizes = np.array([len(t) for t in self.b.bytes])
 
+    def _coded(self, words: set[str]) -> dict[str, bytes]:
+        """Ids of words by the first tokenizer, many at once where it finds the same words in a row of them."""
+        spaced = list(filter(SPACED.fullmatch, words)) if self.splits and self.joins else []
+        single = list(words.difference(spaced))
+        coded = {w: array("i", c.ids).tobytes() for w, c in zip(single, self.a.encode_batch_fast(single, add_special_tokens=False))}
+        for start in range(0, len(spaced), ENCODED_AT_ONCE):
+            some = spaced[start:start + ENCODED_AT_ONCE]
+            ids = np.array(self.a.encode_batch_fast(["".join(some)], add_special_tokens=False)[0].ids, np.int32)
+            ends = np.searchsorted(np.cumsum(self.a_sizes[ids]), np.cumsum([len(w.encode()) for w in some])) + 1
+            raw, ends = ids.tobytes(), (ends * ids.itemsize).tolist()
+            coded.update((w, raw[a:b]) for w, a, b in zip(some, [0, *ends], ends))
+        return coded
+
     def _first(self, texts: list[str]) -> list[np.ndarray]:
         """Ids of the first tokenizer. It encodes a text word by word: of texts in which the words
         are certain, each word is encoded once and kept."""
         words = [WORD.findall(t) if self.splits and CERTAIN.fullmatch(t) else [t] for t in texts]
         if len(self.words) > KEPT_WORDS:
             self.words.clear()
-        new = list(set().union(*words) - self.words.keys())
-        coded = {w: array("i", c.ids).tobytes() for w, c in zip(new, self.a.encode_batch_fast(new, add_special_tokens=False))}
+        coded = self._coded(set().union(*words) - self.words.keys())
         self.words |= {w: ids for w, ids in coded.items() if len(w) < LONG_WORD}
-        known = ChainMap(coded, self.words) if any(len(w) >= LONG_WORD for w in new) else self.words
+        known = ChainMap(coded, self.words) if any(len(w) >= LONG_WORD for w in coded) else self.words
         return [np.frombuffer(b"".join(map(known.__getitem__, some)), np.int32) for some in words]
 
+    def _second(self, text: str) -> np.ndarray:
+        """Ids of the second tokenizer for a text as its normaliser leaves it, which puts a space in front."""
+        return np.array([i for part in self.b.slices(text) for i in self.b.model.encode(part[1:].replace(SPACE, " "))], np.int32)
+
     def tokens(self, texts: list[str | None]) -> tuple[list[np.ndarray], list[np.ndarray]]:
         """Ids of both sides per text; none where one side loses or changes some of it."""
-        if len(self.b.parts) > KEPT_WORDS:
-            self.b.parts.clear()
         a, b = [], []
         spaced = [f" {t or ''}" for t in texts]
         for text, ids in zip(spaced, self._first(spaced)):
             normal = self.b.model.normalize(text[1:])
             same = len(text) > 1 and normal.replace(SPACE, " ") == text and self.a_sizes[ids].sum() == len(text.encode())
             a.append(ids if same else ids[:0])
-            b.append(self.b.encode_normal(normal if same else ""))
+            b.append(self._second(normal) if same else ids[:0])
         return a, b
 
 

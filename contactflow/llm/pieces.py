@@ -159,7 +159,8 @@ class PieceCoder:
             at = before[at]
         return ids[::-1]
 
-    def _slices(self, text: str) -> Iterator[str]:
+    def slices(self, text: str) -> Iterator[str]:
+        """A text in parts that are encoded alike by themselves; all but the first begin with a space."""
         start = 0
         while self.border and len(text) - start > SLICE and (border := self.border.search(text, start + SLICE)):
             yield text[start:border.start()]
@@ -172,7 +173,7 @@ class PieceCoder:
     def encode_normal(self, text: str) -> np.ndarray:
         """Ids of a text as the model's normaliser leaves it."""
         return np.frombuffer(b"".join(
-            b"".join(map(self.parts.__getitem__, self.part.findall(piece))) for piece in self._slices(text)), "<i4")
+            b"".join(map(self.parts.__getitem__, self.part.findall(piece))) for piece in self.slices(text)), "<i4")
 
     # ---- decoding ----
 

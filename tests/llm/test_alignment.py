@@ -8,7 +8,7 @@ from hypothesis import strategies as st
 from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
-from contactflow.llm import alignment, bpe
+from contactflow.llm import alignment, bpe, pieces
 from contactflow.llm.pieces import model_bytes
 
 
@@ -67,6 +67,27 @@ def test_words_kept_between_texts_give_the_same_ids(text):
     assert SIDES._first([text, "other words", text])[2].tolist() == SIDES.a.encode(text, add_special_tokens=False).ids
 
 
+def test_many_new_words_are_encoded_at_once(monkeypatch):
+    sides = alignment._Sides(SIDES.a.to_str(), model_bytes())
+    text = " ".join(f"{a}{b}é{c}" for a in "abcdefghij" for b in "klmnopqrst" for c in "uvwxyzabcd") + " 12 don't!"
+    asked = []
+
+    class Counting:
+        def encode_batch_fast(self, texts, **how):
+            asked.extend(texts)
+            return SIDES.a.encode_batch_fast(texts, **how)
+
+    monkeypatch.setattr(sides, "a", Counting())
+    assert sides._first([text])[0].tolist() == SIDES.a.encode(text, add_special_tokens=False).ids
+    assert len(asked) < 10
+
+
+def test_long_texts_are_encoded_in_parts(monkeypatch):
+    monkeypatch.setattr(pieces, "SLICE", 20)
+    text = "words of a longer text, \n in   parts — 12 " * 20 + "end"
+    assert SIDES._second(SIDES.b.model.normalize(text)).tolist() == SIDES.b.model.encode(text)
+
+
 def test_other_columns_stay(documents, odd_texts):
     docs = documents(*odd_texts).withColumnRenamed("lang", "_block").withColumnRenamed("source", "groups")
     aligned = alignment.align(docs)
